@@ -358,11 +358,11 @@ def land_variable_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-LAND_VARIABLE_STATS_SQL = """
+LAND_VARIABLE_STATS_SQL = f"""
 WITH u AS (
-  UNPIVOT INCLUDE NULLS
-    (SELECT year, month, COLUMNS(* EXCLUDE (time, lon, lat, granule_id, year, month)) FROM land_surface)
-  ON COLUMNS(* EXCLUDE (year, month)) INTO NAME variable VALUE value
+  SELECT year, month, variable, value
+  FROM (SELECT year, month, {", ".join(schemas.LAND_VARIABLES)} FROM land_surface)
+  UNPIVOT INCLUDE NULLS (value FOR variable IN ({", ".join(schemas.LAND_VARIABLES)}))
 ), ok AS (
   SELECT variable, year, month,
          CASE WHEN CAST(value AS VARCHAR) <> 'nan' THEN CAST(value AS DOUBLE) END AS v

@@ -264,17 +264,8 @@ def _wb_select_list() -> str:
     )
 
 
-WATER_BALANCE_CTES = f"""
-land_best AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY lon, lat, year, month
-                                 ORDER BY granule_id DESC, Evap_tavg ASC) AS rn
-    FROM land_surface
-    WHERE Evap_tavg IS NOT NULL AND CAST(Evap_tavg AS VARCHAR) <> 'nan'
-      AND lon BETWEEN -73.99 AND -34.79 AND lat BETWEEN -33.75 AND 5.27
-  ) WHERE rn = 1
-),
-precip_best AS (
+# The precipitation side of the water balance as a DuckDB CTE.
+PRECIP_BEST_CTE = """precip_best AS (
   SELECT lon, lat, year, month, precipitation FROM (
     SELECT round(CAST(lon AS DOUBLE), 2) AS lon, round(CAST(lat AS DOUBLE), 2) AS lat,
            year, month, precipitation,
@@ -286,7 +277,38 @@ precip_best AS (
       AND CAST(lon AS DOUBLE) BETWEEN -73.99 AND -34.79
       AND CAST(lat AS DOUBLE) BETWEEN -33.75 AND 5.27
   ) WHERE rn = 1
+)
+"""
+
+# The extracted precipitation side, fill values masked, as a DuckDB CTE.
+EXTRACT_BEST_CTE = """precip_best AS (
+  SELECT lon, lat, year, month, precipitation FROM (
+    SELECT round(CAST(longitude AS DOUBLE), 2) AS lon, round(CAST(latitude AS DOUBLE), 2) AS lat,
+           CAST(year(time_bnds) AS INT) AS year, CAST(month(time_bnds) AS INT) AS month, precipitation,
+           row_number() OVER (PARTITION BY round(CAST(longitude AS DOUBLE), 2),
+                                           round(CAST(latitude AS DOUBLE), 2),
+                                           year(time_bnds), month(time_bnds)
+                              ORDER BY granule_id DESC, precipitation ASC) AS rn
+    FROM precip_extract
+    WHERE precipitation IS NOT NULL AND CAST(precipitation AS VARCHAR) <> 'nan'
+      AND precipitation <> CAST(-9999.9 AS FLOAT)
+      AND CAST(longitude AS DOUBLE) BETWEEN -73.99 AND -34.79
+      AND CAST(latitude AS DOUBLE) BETWEEN -33.75 AND 5.27
+  ) WHERE rn = 1
+)
+"""
+
+WATER_BALANCE_CTES = f"""
+land_best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY lon, lat, year, month
+                                 ORDER BY granule_id DESC, Evap_tavg ASC) AS rn
+    FROM land_surface
+    WHERE Evap_tavg IS NOT NULL AND CAST(Evap_tavg AS VARCHAR) <> 'nan'
+      AND lon BETWEEN -73.99 AND -34.79 AND lat BETWEEN -33.75 AND 5.27
+  ) WHERE rn = 1
 ),
+{PRECIP_BEST_CTE},
 wb_joined AS (
   SELECT l.*, CAST(p.precipitation AS DOUBLE) * 1000 AS p_d,
          CAST(l.Evap_tavg AS DOUBLE) * 2592000 AS e_d,
@@ -355,29 +377,13 @@ FROM j JOIN r ON j.lon = r.lon AND j.lat = r.lat AND j.n = r.n
 
 
 WATER_BALANCE_CALENDAR_UNITS_SQL = _doubles_sql(
-    WATER_BALANCE_CTES.split("wb_joined AS")[0].split("),\nprecip_best AS", 1)[1].join(
-        ["precip_best AS", ""]
-    ).rstrip().rstrip(","),
+    PRECIP_BEST_CTE,
     "24 * day(last_day(make_date(l.year, l.month, 1)))",
     "86400 * day(last_day(make_date(l.year, l.month, 1)))",
 )
 
 WATER_BALANCE_FROM_EXTRACT_SQL = _doubles_sql(
-    """precip_best AS (
-  SELECT lon, lat, year, month, precipitation FROM (
-    SELECT round(CAST(longitude AS DOUBLE), 2) AS lon, round(CAST(latitude AS DOUBLE), 2) AS lat,
-           CAST(year(time_bnds) AS INT) AS year, CAST(month(time_bnds) AS INT) AS month, precipitation,
-           row_number() OVER (PARTITION BY round(CAST(longitude AS DOUBLE), 2),
-                                           round(CAST(latitude AS DOUBLE), 2),
-                                           year(time_bnds), month(time_bnds)
-                              ORDER BY granule_id DESC, precipitation ASC) AS rn
-    FROM precip_extract
-    WHERE precipitation IS NOT NULL AND CAST(precipitation AS VARCHAR) <> 'nan'
-      AND precipitation <> CAST(-9999.9 AS FLOAT)
-      AND CAST(longitude AS DOUBLE) BETWEEN -73.99 AND -34.79
-      AND CAST(latitude AS DOUBLE) BETWEEN -33.75 AND 5.27
-  ) WHERE rn = 1
-)""",
+    EXTRACT_BEST_CTE,
     "1000",
     "2592000",
 )
