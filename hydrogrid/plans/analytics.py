@@ -64,8 +64,8 @@ MONTHLY_BOX_SUMMARY_SQL = over_water_balance("""
 SELECT year, month, count(*) AS cells, avg(precipitation) AS precip_mean,
        avg(evapotranspiracao) AS evap_mean, avg(balanco_hidrico) AS balance_mean,
        avg(disponibilidade_hidrica) AS availability_mean,
-       count_if(disponibilidade_hidrica = 100) AS at_cap,
-       count_if(disponibilidade_hidrica < 0) AS below_zero
+       count_if(coalesce(disponibilidade_hidrica = 100, false)) AS at_cap,
+       count_if(coalesce(disponibilidade_hidrica < 0, false)) AS below_zero
 FROM wb GROUP BY year, month
 """)
 

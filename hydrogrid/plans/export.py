@@ -83,7 +83,7 @@ SELECT year, month, count(*) AS cells,
        avg(evapotranspiracao) AS evap_mean,
        avg(balanco_hidrico) AS balance_mean,
        avg(disponibilidade_hidrica) AS availability_mean,
-       count_if(disponibilidade_hidrica < 0) AS cells_in_deficit
+       count_if(coalesce(disponibilidade_hidrica < 0, false)) AS cells_in_deficit
 FROM water_balance
 GROUP BY year, month
 """

@@ -115,8 +115,8 @@ def granule_row_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 GRANULE_ROW_PROFILE_SQL = """
 SELECT granule_id, count(*) AS rows, count(DISTINCT (lon, lat)) AS cells,
-       count(DISTINCT (year, month)) AS months, count_if(Evap_tavg IS NULL) AS evap_null,
-       count_if(CAST(Evap_tavg AS VARCHAR) = 'nan') AS evap_nan,
+       count(DISTINCT (year, month)) AS months, count_if(coalesce(Evap_tavg IS NULL, false)) AS evap_null,
+       count_if(coalesce(CAST(Evap_tavg AS VARCHAR) = 'nan', false)) AS evap_nan,
        min(time) AS first_time, max(time) AS last_time
 FROM land_surface GROUP BY granule_id
 """
@@ -149,8 +149,8 @@ WITH j AS (
            / 1e6 / 86400.0 AS late
   FROM land_surface l LEFT JOIN granule_catalog c USING (granule_id)
 )
-SELECT year, month, count(*) AS rows, count_if(updated IS NULL) AS unknown,
-       count_if(late > 90) AS late_rows, max(late) AS max_late_days
+SELECT year, month, count(*) AS rows, count_if(coalesce(updated IS NULL, false)) AS unknown,
+       count_if(coalesce(late > 90, false)) AS late_rows, max(late) AS max_late_days
 FROM j GROUP BY year, month
 """
 
@@ -266,7 +266,7 @@ def snow_months_per_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 SNOW_MONTHS_PER_YEAR_SQL = _LATEST_LAND_SQL + """
 SELECT lon, lat, year, count(*) AS months,
-       count_if(SnowCover_inst > 0 AND CAST(SnowCover_inst AS VARCHAR) <> 'nan') AS snow_months,
+       count_if(coalesce(SnowCover_inst > 0 AND CAST(SnowCover_inst AS VARCHAR) <> 'nan', false)) AS snow_months,
        max(SWE_inst) FILTER (WHERE CAST(SWE_inst AS VARCHAR) <> 'nan') AS max_swe
 FROM ll GROUP BY lon, lat, year
 """

@@ -105,9 +105,9 @@ WITH l AS (
 """
 
 COVERAGE_REPORT_SQL = _SIDES_SQL + """
-SELECT year, month, count_if(in_l) AS land_cells, count_if(in_p) AS precip_cells,
-       count_if(in_l AND in_p) AS joined, count_if(in_l AND NOT in_p) AS land_only,
-       count_if(in_p AND NOT in_l) AS precip_only
+SELECT year, month, count_if(coalesce(in_l, false)) AS land_cells, count_if(coalesce(in_p, false)) AS precip_cells,
+       count_if(coalesce(in_l AND in_p, false)) AS joined, count_if(coalesce(in_l AND NOT in_p, false)) AS land_only,
+       count_if(coalesce(in_p AND NOT in_l, false)) AS precip_only
 FROM f GROUP BY year, month
 """
 
@@ -438,10 +438,10 @@ def extract_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 EXTRACT_QUALITY_SUMMARY_SQL = f"""
 SELECT granule_id, count(*) AS rows,
-       count_if({_valid_sql('precipitation')}) AS precip_valid,
-       count_if(precipitation = CAST(-9999.9 AS FLOAT)) AS precip_fill,
-       count_if(CAST(precipitation AS VARCHAR) = 'nan') AS precip_nan,
-       count_if(precipitation IS NULL) AS precip_null,
+       count_if(coalesce({_valid_sql('precipitation')}, false)) AS precip_valid,
+       count_if(coalesce(precipitation = CAST(-9999.9 AS FLOAT), false)) AS precip_fill,
+       count_if(coalesce(CAST(precipitation AS VARCHAR) = 'nan', false)) AS precip_nan,
+       count_if(coalesce(precipitation IS NULL, false)) AS precip_null,
        avg(CAST(precipitation AS DOUBLE)) FILTER (WHERE {_valid_sql('precipitation')}) AS precip_mean,
        avg(CAST(precipitationQualityIndex AS DOUBLE)) FILTER (WHERE {_valid_sql('precipitationQualityIndex')}) AS qi_mean,
        count(randomError) = 0 AS lacks_error
