@@ -383,18 +383,26 @@ FROM runs
 
 def dry_spell_longest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per cell, the longest run of consecutive months with a negative
-    balance and the first month of the earliest such longest run."""
-    wb = analysis_input(spark, base_dir)
-    runs = consecutive_runs(wb, CELL, F.col(B) < 0)
+    balance and the first month of the earliest such longest run.
+
+    Runs are numbered within each cell (gaps and islands), so every step
+    groups by keys that start with the cell and reuses the cell
+    partitioning; rows outside any run keep their cell present with a null
+    run, so cells without a dry month need no join.
+    """
+    wb = with_month_index(analysis_input(spark, base_dir))
+    dry = F.col(B) < 0
+    w = Window.partitionBy("cx", "cy", dry.alias("_dry")).orderBy("_mi")
+    runs = wb.select(
+        "cx", "cy", "_mi", F.when(dry, F.col("_mi") - F.row_number().over(w)).alias("_run")
+    )
     spells = runs.groupBy("cx", "cy", "_run").agg(
         F.count(F.lit(1)).alias("_len"), F.min("_mi").alias("_s")
     )
     best = spells.groupBy("cx", "cy").agg(
-        F.max(F.struct(F.col("_len"), (-F.col("_s")).alias("_ns"))).alias("_b")
+        F.max(F.when(F.col("_run").isNotNull(), F.struct(F.col("_len"), (-F.col("_s")).alias("_ns")))).alias("_b")
     )
-    cells = wb.select("cx", "cy").distinct()
-    out = cells.join(best, ["cx", "cy"], "left")
-    return _coords(out).select(
+    return _coords(best).select(
         "lon",
         "lat",
         F.coalesce(F.col("_b._len"), F.lit(0)).cast("int").alias("longest"),

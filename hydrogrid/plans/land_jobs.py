@@ -376,9 +376,10 @@ FROM ok GROUP BY variable, year, month
 def quarantine_invalid_land(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land values that are NaN or outside their valid range, with a reason."""
     land, units = _tables(spark, base_dir, "land_surface", "variable_units")
-    checked = quality.with_ranges(land, units, LAND)
     return quality.failures(
-        checked,
+        land,
+        units,
+        LAND,
         schemas.LAND_VARIABLES,
         ["time", "lon", "lat", "granule_id"],
         check_fill=False,
@@ -390,7 +391,7 @@ def quarantine_invalid_land(spark: SparkSession, base_dir: str) -> DataFrame:
 def split_valid_land(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """(validated rows without any failure, quarantined failures)."""
     land, units = _tables(spark, base_dir, "land_surface", "variable_units")
-    checked = quality.with_ranges(land, units, LAND)
+    checked = quality.with_ranges(land, units, LAND, schemas.LAND_VARIABLES)
     bad = quality.any_failure(schemas.LAND_VARIABLES, check_fill=False, require_entry=True)
     validated = checked.where(~bad).select(*land.columns)
     return validated, quarantine_invalid_land(spark, base_dir)

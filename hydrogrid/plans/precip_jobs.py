@@ -161,28 +161,23 @@ def gap_filled_precipitation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each cell's precipitation series with missing months between its first
     and last present month filled by linear interpolation."""
     (precip,) = _tables(spark, base_dir, "precip_monthly")
-    series = with_month_index(precip_cell_months(precip, STUDY_BOX)).withColumn(
+    series = with_month_index(precip_cell_months(precip, STUDY_BOX, cluster_by_cell=True)).withColumn(
         "value", F.col("value").cast("double")
     )
     w = Window.partitionBy(*CELL).orderBy("_mi")
     staged = series.withColumns({"_nmi": F.lead("_mi").over(w), "_nv": F.lead("value").over(w)})
-    present = staged.select(
-        *CELL, "year", "month", F.col("value").alias("precipitation"), F.lit(False).alias("filled")
+    v, mi, nmi, nv = F.col("value"), F.col("_mi"), F.col("_nmi"), F.col("_nv")
+    present = F.array(F.struct(mi.alias("m"), v.alias("p"), F.lit(False).alias("filled")))
+    gap = F.transform(
+        F.sequence(mi + 1, nmi - 1),
+        lambda m: F.struct(
+            m.alias("m"), (v + (nv - v) * (m - mi) / (nmi - mi)).alias("p"), F.lit(True).alias("filled")
+        ),
     )
-    gaps = staged.where(F.col("_nmi") - F.col("_mi") > 1).select(
-        *CELL,
-        "_mi",
-        "_nmi",
-        "value",
-        "_nv",
-        F.explode(F.sequence(F.col("_mi") + 1, F.col("_nmi") - 1)).alias("_m"),
-    )
-    interp = F.col("value") + (F.col("_nv") - F.col("value")) * (F.col("_m") - F.col("_mi")) / (
-        F.col("_nmi") - F.col("_mi")
-    )
-    filled = gaps.select(*CELL, *_month_of_index(F.col("_m")), interp.alias("precipitation"), F.lit(True).alias("filled"))
-    return with_coordinates(present.unionByName(filled)).select(
-        "lon", "lat", "year", "month", "precipitation", "filled"
+    rows = F.when(nmi - mi > 1, F.concat(present, gap)).otherwise(present)
+    out = staged.select(*CELL, F.inline(rows))
+    return with_coordinates(out).select(
+        "lon", "lat", *_month_of_index(F.col("m")), F.col("p").alias("precipitation"), "filled"
     )
 
 
@@ -312,7 +307,9 @@ def spi_gamma_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     spread are left null.
     """
     (precip,) = _tables(spark, base_dir, "precip_monthly")
-    rows = precip_cell_months(precip, STUDY_BOX).withColumn("value", F.col("value").cast("double"))
+    rows = precip_cell_months(precip, STUDY_BOX, cluster_by_cell=True).withColumn(
+        "value", F.col("value").cast("double")
+    )
     w = Window.partitionBy("cx", "cy", "month")
     pos = F.when(F.col("value") > 0, F.col("value"))
     staged = rows.select(
@@ -380,9 +377,10 @@ WHERE {_valid_sql('precipitation')} AND {_valid_sql('probabilityLiquidPrecipitat
 def quarantine_invalid_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Extracted layer values that are fill values, NaN or out of range."""
     extract, units = _tables(spark, base_dir, "precip_extract", "variable_units")
-    checked = quality.with_ranges(extract, units, PRECIP)
     return quality.failures(
-        checked,
+        extract,
+        units,
+        PRECIP,
         schemas.PRECIP_LAYERS,
         ["time_bnds", "latitude", "longitude", "granule_id"],
         check_fill=True,
@@ -394,7 +392,7 @@ def quarantine_invalid_extract(spark: SparkSession, base_dir: str) -> DataFrame:
 def split_valid_extract(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """(validated rows without any failure, quarantined failures)."""
     extract, units = _tables(spark, base_dir, "precip_extract", "variable_units")
-    checked = quality.with_ranges(extract, units, PRECIP)
+    checked = quality.with_ranges(extract, units, PRECIP, schemas.PRECIP_LAYERS)
     bad = quality.any_failure(schemas.PRECIP_LAYERS, check_fill=True, require_entry=False)
     return checked.where(~bad).select(*extract.columns), quarantine_invalid_extract(spark, base_dir)
 

@@ -3,8 +3,8 @@
 Two streaming queries over the same source, each with Spark's exactly-once
 file sink: failures (one row per failing layer value, with its reason) go to
 the quarantine table, rows without any failure to the validated table. The
-valid ranges come from the variable dictionary, folded into one row and
-joined to the stream as a static broadcast.
+valid ranges come from the variable dictionary, joined to the stream as a
+static broadcast.
 """
 
 from __future__ import annotations
@@ -35,9 +35,10 @@ class ExtractChecksStream:
     def run_available(self, spark: SparkSession, location: str, units: DataFrame,
                       glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
         stream = table_stream(spark, location, schemas.PRECIP_EXTRACT, glob, max_files_per_trigger)
-        checked = quality.with_ranges(stream, units, schemas.PRECIP_PRODUCT)
+        checked = quality.with_ranges(stream, units, schemas.PRECIP_PRODUCT, schemas.PRECIP_LAYERS)
         failures = quality.failures(
-            checked, schemas.PRECIP_LAYERS, KEEP, check_fill=True, require_entry=False, with_value=False
+            stream, units, schemas.PRECIP_PRODUCT, schemas.PRECIP_LAYERS, KEEP,
+            check_fill=True, require_entry=False, with_value=False,
         )
         bad = quality.any_failure(schemas.PRECIP_LAYERS, check_fill=True, require_entry=False)
         clean = checked.where(~bad).select(*schemas.PRECIP_EXTRACT.names)
