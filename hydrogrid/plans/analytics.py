@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hydrogrid.functions.coords import from_hundredths
-from hydrogrid.functions.timefn import month_index
 from hydrogrid.operators.cells import CELL
 from hydrogrid.operators.joins import within_boxes
 from hydrogrid.operators.ranking import interpolated_percentile, ranked_within

@@ -13,7 +13,7 @@ all run on that one partitioning, so the whole job has a single shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrogrid import schemas, session
@@ -87,7 +87,9 @@ def align_cell_months(
 
 
 def _land_rows(land: DataFrame, box: Box, fields=LAND_FIELDS) -> DataFrame:
-    return with_cell_keys(usable_land(land, box).select("lon", "lat", "year", "month", "granule_id", *dict.fromkeys(fields)))
+    """Usable land rows inside the box with integer cell keys."""
+    cols = ["lon", "lat", "year", "month", "granule_id", *dict.fromkeys(fields)]
+    return with_cell_keys(usable_land(land, box).select(*cols))
 
 
 def water_balance(
@@ -298,8 +300,8 @@ EXTRACT_BEST_CTE = """precip_best AS (
 )
 """
 
-WATER_BALANCE_CTES = f"""
-land_best AS (
+# The land side of the water balance as a DuckDB CTE.
+LAND_BEST_CTE = """land_best AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY lon, lat, year, month
                                  ORDER BY granule_id DESC, Evap_tavg ASC) AS rn
@@ -307,7 +309,11 @@ land_best AS (
     WHERE Evap_tavg IS NOT NULL AND CAST(Evap_tavg AS VARCHAR) <> 'nan'
       AND lon BETWEEN -73.99 AND -34.79 AND lat BETWEEN -33.75 AND 5.27
   ) WHERE rn = 1
-),
+)
+"""
+
+WATER_BALANCE_CTES = f"""
+{LAND_BEST_CTE},
 {PRECIP_BEST_CTE},
 wb_joined AS (
   SELECT l.*, CAST(p.precipitation AS DOUBLE) * 1000 AS p_d,
@@ -349,8 +355,7 @@ def over_water_balance(sql_body: str) -> str:
 
 
 def _doubles_sql(precip_source_cte: str, precip_factor: str, evap_factor: str) -> str:
-    land_best = WATER_BALANCE_CTES.split("precip_best AS")[0]
-    return f"""WITH RECURSIVE {land_best}
+    return f"""WITH RECURSIVE {LAND_BEST_CTE},
 {precip_source_cte},
 j0 AS (
   SELECT l.lon, l.lat, l.year, l.month,

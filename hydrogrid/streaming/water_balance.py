@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from hydrogrid import schemas
 from hydrogrid.functions.coords import STUDY_BOX, hundredths, snap
-from hydrogrid.operators.cells import one_per_key, usable_land, usable_precip
+from hydrogrid.operators.cells import one_per_key, usable_land
 from hydrogrid.plans.water_balance import water_balance
 from hydrogrid.streaming.common import (
     bounded_values,

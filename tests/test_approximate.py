@@ -20,12 +20,9 @@ def test_approx_quantiles_rank_error(spark, sf001):
 
 def test_approx_distinct_cells_within_five_percent(spark, sf001):
     got = {(r.year, r.month): r.cells for r in land_jobs.approx_distinct_cells(spark, sf001).collect()}
-    exact = spark.read.parquet(f"{sf001}/land_surface.parquet").groupBy("year", "month").agg(
-        {"*": "count"}
-    )
     land = spark.read.parquet(f"{sf001}/land_surface.parquet").select("year", "month", "lon", "lat").distinct()
     counts = {(r.year, r.month): r["count"] for r in land.groupBy("year", "month").count().collect()}
-    assert set(got) == set(counts) and exact.count() == len(counts)
+    assert set(got) == set(counts)
     for k, n in counts.items():
         assert abs(got[k] - n) <= 0.05 * n
 
