@@ -55,3 +55,13 @@ def day_start(date) -> Column:
 def day_end(date) -> Column:
     """23:59:59 UTC of a date as a timestamp, the end of a day-inclusive window."""
     return day_start(date) + F.expr("INTERVAL 86399 SECONDS")
+
+
+def to_millis(ts) -> Column:
+    """A timestamp truncated to millisecond precision."""
+    return F.date_trunc("millisecond", _col(ts))
+
+
+def from_unix_millis(n) -> Column:
+    """Integer milliseconds since 1970 as a timestamp."""
+    return F.timestamp_millis(_col(n).cast("long"))

@@ -146,3 +146,12 @@ def flatten_granules(
     return rows.select(
         "granule_id", "short_name", from_epoch_offset("_t").alias("time"), "lon", "lat", *variables
     )
+
+
+def combine_granules(*grids: DataFrame) -> DataFrame:
+    """One dense-grid table from several sources; a layer missing from one
+    source is null for its granules."""
+    out = grids[0]
+    for g in grids[1:]:
+        out = out.unionByName(g, allowMissingColumns=True)
+    return out

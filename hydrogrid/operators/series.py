@@ -53,6 +53,12 @@ def capped_running_sum(
     return staged.withColumn(out, capped).drop(f"{prefix}p", f"{prefix}m", f"{prefix}bad")
 
 
+def series_order(df: DataFrame, by: Sequence[str], order: Sequence[str], out: str = "step") -> DataFrame:
+    """Number each series' rows from 0 in ``order`` (no global sort)."""
+    w = Window.partitionBy(*by).orderBy(*order)
+    return df.withColumn(out, F.row_number().over(w) - 1)
+
+
 def with_month_index(df: DataFrame, year: str = "year", month: str = "month") -> DataFrame:
     return df.withColumn("_mi", month_index(F.col(year), F.col(month)))
 

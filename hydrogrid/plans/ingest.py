@@ -169,18 +169,10 @@ class IngestReport:
     missing_months: DataFrame | None = None
 
 
-def _land_entries(catalog: DataFrame, start: date, end: date) -> DataFrame:
-    lo = day_start(F.lit(start.isoformat()).cast("date"))
-    hi = day_end(F.lit(end.isoformat()).cast("date"))
-    return cat.with_link(catalog).where(
-        (F.col("short_name") == LAND) & (F.col("time_start") <= hi) & (F.col("time_end") >= lo)
-    )
-
-
 def ingest_land_rows(
     catalog: DataFrame, dense: DataFrame, start: date, end: date
 ) -> tuple[DataFrame, IngestReport]:
-    entries = _land_entries(catalog, start, end)
+    entries = cat.search(catalog, LAND, start, end)
     usable = bounded_broadcast(entries.where(F.col("link").isNotNull()).select("granule_id"))
     staged = dense.join(usable, "granule_id", "left_semi")
     flat = flatten_granules(staged, ["Evap_tavg", "Tair_f_tavg"])
