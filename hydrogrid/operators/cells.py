@@ -51,17 +51,11 @@ def usable_land(land: DataFrame, box: Box | None = STUDY_BOX) -> DataFrame:
     return clip(out, box) if box is not None else out
 
 
-def latest_land(land: DataFrame, box: Box | None = STUDY_BOX, cluster_by_cell: bool = False) -> DataFrame:
+def latest_land(land: DataFrame, box: Box | None = STUDY_BOX) -> DataFrame:
     """One land row per cell-month: the largest granule_id, then the smallest
-    evapotranspiration. Rows without a usable evapotranspiration never win.
-
-    ``cluster_by_cell`` partitions by (lon, lat) first, so later per-cell
-    work reuses the partitioning instead of shuffling again."""
-    rows = usable_land(land, box)
-    if cluster_by_cell:
-        rows = rows.repartition("lon", "lat")
+    evapotranspiration. Rows without a usable evapotranspiration never win."""
     return one_per_key(
-        rows,
+        usable_land(land, box),
         ["lon", "lat", "year", "month"],
         [F.col("granule_id").desc(), F.col("Evap_tavg").asc()],
     )
@@ -94,26 +88,21 @@ def usable_precip(
     )
 
 
-def best_value_per_cell_month(rows: DataFrame, cluster_by_cell: bool = False) -> DataFrame:
+def best_value_per_cell_month(rows: DataFrame) -> DataFrame:
     """One value per cell-month: the largest granule_id, then the smallest value.
 
     ``rows`` has ``cx, cy, year, month, value, granule_id``. Aggregated with a
-    partial step before the shuffle; with ``cluster_by_cell`` the rows are
-    hash-partitioned by cell instead, so per-cell windows after it need no
-    second shuffle.
+    partial step before the shuffle, so repeated deliveries collapse on the
+    map side.
     """
-    if cluster_by_cell:
-        rows = rows.repartition(*CELL)
     return rows.groupBy(*CELL_MONTH).agg(
         F.min_by("value", F.struct(-F.col("granule_id"), F.col("value"))).alias("value")
     )
 
 
-def precip_cell_months(
-    precip: DataFrame, box: Box | None = STUDY_BOX, cluster_by_cell: bool = False, **kwargs
-) -> DataFrame:
+def precip_cell_months(precip: DataFrame, box: Box | None = STUDY_BOX, **kwargs) -> DataFrame:
     """The precipitation side of the water balance: ``cx, cy, year, month, value``."""
-    return best_value_per_cell_month(usable_precip(precip, box, **kwargs), cluster_by_cell)
+    return best_value_per_cell_month(usable_precip(precip, box, **kwargs))
 
 
 # Columns that never reach processed outputs: bounds dimensions and bounds

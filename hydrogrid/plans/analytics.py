@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hydrogrid.functions.coords import from_hundredths
 from hydrogrid.operators.cells import CELL
 from hydrogrid.operators.joins import within_boxes
-from hydrogrid.operators.ranking import interpolated_percentile, ranked_within
+from hydrogrid.operators.ranking import interpolated_percentile, percent_rank_column, value_positions
 from hydrogrid.operators.series import apply_per_cell, consecutive_runs, with_month_index
 from hydrogrid.operators.spatial import grid_components, neighbourhood_stats
 from hydrogrid.plans.water_balance import analysis_input, over_water_balance
@@ -481,11 +481,16 @@ SELECT lon, lat, n, CASE WHEN n >= 3 AND vx > 0 AND vy > 0 THEN r END AS r FROM
 
 
 def precip_rank_percentile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Percentile rank of each cell's precipitation within its month."""
+    """Percentile rank of each cell's precipitation within its month.
+
+    Ranks are computed once per distinct (month, value) by
+    :func:`hydrogrid.operators.ranking.value_positions` and joined back to
+    the rows, so neither a large month nor a repeated value gathers in one task.
+    """
     wb = analysis_input(spark, base_dir).select("lon", "lat", "year", "month", P)
-    ranked = ranked_within(wb, ["year", "month"], [P])
-    n = F.col("_group_rows")
-    pct = F.when(n == 1, F.lit(0.0)).otherwise((F.col("_rank") - 1) / (n - 1))
+    positions = value_positions(wb, ["year", "month"], P)
+    ranked = wb.join(positions, ["year", "month", P])
+    pct = percent_rank_column(F.col("_start"), F.col("_group_rows"))
     return ranked.select("lon", "lat", "year", "month", P, pct.alias("pct"))
 
 
@@ -497,13 +502,14 @@ FROM wb
 
 
 def availability_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exact interpolated median and 90th percentile of availability per month."""
+    """Exact interpolated median and 90th percentile of availability per month.
+
+    Only the distinct values holding the needed positions are read; rows are
+    never gathered per month."""
     wb = analysis_input(spark, base_dir).select("year", "month", A)
-    ranked = ranked_within(wb, ["year", "month"], [A])
-    pos, n, v = F.col("_position"), F.col("_group_rows"), F.col(A)
-    return ranked.groupBy("year", "month").agg(
-        interpolated_percentile(pos, v, n, 0.5).alias("p50"),
-        interpolated_percentile(pos, v, n, 0.9).alias("p90"),
+    positions = value_positions(wb, ["year", "month"], A)
+    return positions.groupBy("year", "month").agg(
+        interpolated_percentile(A, 0.5).alias("p50"), interpolated_percentile(A, 0.9).alias("p90")
     )
 
 

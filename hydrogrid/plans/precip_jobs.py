@@ -161,7 +161,7 @@ def gap_filled_precipitation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each cell's precipitation series with missing months between its first
     and last present month filled by linear interpolation."""
     (precip,) = _tables(spark, base_dir, "precip_monthly")
-    series = with_month_index(precip_cell_months(precip, STUDY_BOX, cluster_by_cell=True)).withColumn(
+    series = with_month_index(precip_cell_months(precip, STUDY_BOX)).withColumn(
         "value", F.col("value").cast("double")
     )
     w = Window.partitionBy(*CELL).orderBy("_mi")
@@ -307,7 +307,7 @@ def spi_gamma_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     spread are left null.
     """
     (precip,) = _tables(spark, base_dir, "precip_monthly")
-    rows = precip_cell_months(precip, STUDY_BOX, cluster_by_cell=True).withColumn(
+    rows = precip_cell_months(precip, STUDY_BOX).withColumn(
         "value", F.col("value").cast("double")
     )
     w = Window.partitionBy("cx", "cy", "month")

@@ -5,10 +5,13 @@ one land-surface delivery and one precipitation value, joins them, converts
 units and accumulates precipitation minus evapotranspiration into a running
 water availability capped at 100 (overflow is lost, there is no floor).
 
-Physical plan: both products are projected, filtered at the scan, unioned and
-hash-partitioned once by integer cell key. Keeping one delivery per
-cell-month, aligning the two products and the per-cell running window then
-all run on that one partitioning, so the whole job has a single shuffle.
+Physical plan: both products are projected and filtered at the scan (the
+box reaches the Parquet reader) and unioned. Keeping one delivery per
+cell-month and aligning the two products is a single aggregation keyed by
+integer cell and month, aggregated partially before its shuffle, so repeated
+deliveries of a cell-month collapse on the map side however many there are.
+The aligned rows (one per cell-month) are then shuffled once more, by cell,
+for the running window. No other shuffle and no Python run.
 """
 
 from __future__ import annotations
@@ -52,8 +55,9 @@ def align_cell_months(
     and ``land_fields``. ``precip_rows``: ``cx, cy, year, month, value,
     granule_id``. Each side keeps its largest granule_id, then its smallest
     value (evapotranspiration for land). Only cell-months present on both
-    sides are returned, as ``cx, cy, year, month, land (struct), value``,
-    hash-partitioned by cell so per-cell windows need no further shuffle.
+    sides are returned, as ``cx, cy, year, month, land (struct), value``.
+    The aggregation runs partially before its shuffle, so copies of a
+    cell-month never gather in one task.
     """
     land_part = land_rows.select(
         *CELL_MONTH,
@@ -76,7 +80,6 @@ def align_cell_months(
     )
     return (
         land_part.unionByName(precip_part)
-        .repartition(*CELL)
         .groupBy(*CELL_MONTH)
         .agg(
             F.min_by("land", "land_order").alias("land"),
@@ -172,7 +175,7 @@ def write_water_balance(df: DataFrame, path: str) -> None:
 def analysis_input(spark: SparkSession, base_dir: str) -> DataFrame:
     """Water-balance rows with float columns widened to double, as the
     analysis queries read them. Keeps the integer cell keys ``cx``/``cy``,
-    on which the rows are already partitioned."""
+    by which the rows are already hash-partitioned."""
     land, precip = read_inputs(spark, base_dir)
     wb = water_balance(land, precip, keep_cell_keys=True)
     return wb.select(

@@ -7,10 +7,13 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_single_shuffle_no_python_and_pushed_box(spark, sf001):
+def test_two_shuffles_partial_aggregation_no_python_and_pushed_box(spark, sf001):
     df = water_balance.water_balance_table(spark, sf001)
-    plan = df._jdf.queryExecution().sparkPlan().toString()
-    assert plan.count("Exchange") == 1
+    plan = _plan(df)
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2
+    assert "partial_min_by" in plan
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"):
         assert python_node not in plan
-    assert "PushedFilters" in plan and "-73.99" in plan and "5.27" in plan
+    scan = df._jdf.queryExecution().sparkPlan().toString()
+    assert "PushedFilters" in scan and "-73.99" in scan and "5.27" in scan
