@@ -71,3 +71,17 @@ def test_catalog_feed(spark, sf001, tmp_path):
     assert [f.pos for f in feed] == list(range(50))
     assert [f.title for f in feed] == [e["title"] for e in entries[:50]]
     assert feed[0].time_start is not None and feed[0].short_name == "X"
+
+
+def test_page_limit_small_pages_match_brute_force(spark, sf001):
+    from hydrogrid.plans import catalog_jobs
+
+    matches = catalog_jobs.request_granules(spark, sf001).toPandas()
+    matches = matches.sort_values(["request_id", "pos", "granule_id"])
+    matches["rank"] = matches.groupby("request_id").cumcount() + 1
+    expected = matches[matches["rank"] <= 3][["request_id", "granule_id", "rank"]]
+    got = catalog_jobs.catalog_page_limit(spark, sf001, page_size=3).toPandas()
+    key = ["request_id", "granule_id"]
+    got = got.sort_values(key).reset_index(drop=True)
+    expected = expected.sort_values(key).reset_index(drop=True)
+    assert got[key + ["rank"]].values.tolist() == expected[key + ["rank"]].values.tolist()
