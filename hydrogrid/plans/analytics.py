@@ -683,3 +683,70 @@ bucket AS (
 SELECT j.lon, j.lat, j.year, j.month, j.balanco_hidrico, b.s AS storage
 FROM j JOIN bucket b ON j.lon = b.lon AND j.lat = b.lat AND j.n = b.n
 """)
+
+
+# --- Surplus and aridity -----------------------------------------------------
+
+
+def annual_cap_spill(spark: SparkSession, base_dir: str, cap: float = 100.0) -> DataFrame:
+    """Per cell and year, the water lost above the availability cap (the
+    surplus that leaves the store) and the months in which it spilled.
+
+    A month spills max(0, previous availability + balance - cap) (the first
+    month: max(0, balance - cap)). With the running balance sum P and its
+    running maximum M, the total lost up to a month is max(0, M - cap), so a
+    month's spill is the increase of that total; two window passes per cell,
+    on the cell partitioning the water-balance rows already have.
+    """
+    wb = with_month_index(analysis_input(spark, base_dir))
+    w = Window.partitionBy(*CELL).orderBy("_mi").rowsBetween(Window.unboundedPreceding, 0)
+    lost = F.greatest(F.lit(0.0), F.max("_p").over(w) - F.lit(cap))
+    staged = wb.withColumn("_p", F.sum(B).over(w)).withColumn("_lost", lost)
+    spill = F.col("_lost") - F.coalesce(F.lag("_lost").over(Window.partitionBy(*CELL).orderBy("_mi")), F.lit(0.0))
+    per_month = staged.withColumn("_spill", F.greatest(spill, F.lit(0.0)))
+    out = per_month.groupBy("cx", "cy", "year").agg(
+        F.sum("_spill").alias("spill_total"),
+        F.count_if(F.col("_spill") > 1e-9).alias("spill_months"),
+        F.count(F.lit(1)).alias("months"),
+    )
+    return _coords(out).select("lon", "lat", "year", "months", "spill_months", "spill_total")
+
+
+ANNUAL_CAP_SPILL_SQL = over_water_balance("""
+, j AS (
+  SELECT lon, lat, year, month, balanco_hidrico AS b,
+         row_number() OVER (PARTITION BY lon, lat ORDER BY year, month) AS n
+  FROM wb
+),
+f AS (
+  SELECT lon, lat, n, greatest(b - 100.0, 0.0) AS spill, least(b, 100.0) AS s FROM j WHERE n = 1
+  UNION ALL
+  SELECT j.lon, j.lat, j.n, greatest(f.s + j.b - 100.0, 0.0), least(f.s + j.b, 100.0)
+  FROM f JOIN j ON j.lon = f.lon AND j.lat = f.lat AND j.n = f.n + 1
+)
+SELECT j.lon, j.lat, j.year, count(*) AS months, count_if(coalesce(f.spill > 1e-9, false)) AS spill_months,
+       sum(f.spill) AS spill_total
+FROM j JOIN f ON j.lon = f.lon AND j.lat = f.lat AND j.n = f.n
+GROUP BY j.lon, j.lat, j.year
+""")
+
+
+def aridity_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per cell and year, evapotranspiration over precipitation (the ratio of
+    water used to water received); null when the year had no precipitation."""
+    wb = analysis_input(spark, base_dir)
+    out = wb.groupBy("cx", "cy", "year").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.sum(P).alias("precip_total"),
+        F.sum(E).alias("evap_total"),
+    )
+    ratio = F.when(F.col("precip_total") > 0, F.col("evap_total") / F.col("precip_total"))
+    return _coords(out).select("lon", "lat", "year", "months", "precip_total", "evap_total", ratio.alias("aridity"))
+
+
+ARIDITY_INDEX_SQL = over_water_balance("""
+SELECT lon, lat, year, count(*) AS months, sum(precipitation) AS precip_total,
+       sum(evapotranspiracao) AS evap_total,
+       CASE WHEN sum(precipitation) > 0 THEN sum(evapotranspiracao) / sum(precipitation) END AS aridity
+FROM wb GROUP BY lon, lat, year
+""")

@@ -35,6 +35,8 @@ WITH_SQL = {
     "neighbour_smoothing": (an.neighbour_smoothing, an.NEIGHBOUR_SMOOTHING_SQL),
     "dry_region_components": (an.dry_region_components, an.DRY_REGION_COMPONENTS_SQL),
     "per_cell_custom_recurrence": (an.per_cell_custom_recurrence, an.PER_CELL_CUSTOM_RECURRENCE_SQL),
+    "annual_cap_spill": (an.annual_cap_spill, an.ANNUAL_CAP_SPILL_SQL),
+    "aridity_index": (an.aridity_index, an.ARIDITY_INDEX_SQL),
     "request_validation": (cj.request_validation, cj.REQUEST_VALIDATION_SQL),
     "request_month_ranges": (cj.request_month_ranges, cj.REQUEST_MONTH_RANGES_SQL),
     "request_granules": (cj.request_granules, cj.REQUEST_GRANULES_SQL),
