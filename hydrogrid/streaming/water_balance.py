@@ -211,6 +211,6 @@ class WaterBalanceStream:
         query.awaitTermination()
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """The stored water-balance table, columns in contract order."""
+        """The stored water-balance table, columns in their declared order."""
         cols = [f.name for f in schemas.WATER_BALANCE.fields]
         return read_or_empty(spark, self.output, schemas.WATER_BALANCE).select(*cols)
