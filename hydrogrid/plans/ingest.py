@@ -304,7 +304,8 @@ def run_ingest_precipitation(
     return report
 
 
-INGEST_PRECIPITATION_SQL = """
+# Requested precipitation months and the granule chosen for each (DuckDB).
+_CHOSEN_PRECIP_CTES = """
 WITH RECURSIVE n AS (
   SELECT request_id, upper(trim(short_name)) AS short_name,
          CASE WHEN regexp_full_match(start_date, '\\d{4}-\\d{2}-\\d{2}')
@@ -339,7 +340,7 @@ def _ingest_precip_sql() -> str:
         "short_name = 'PRECIP_M_V7' AND granule_id IN (SELECT granule_id FROM chosen)", ("precipitation",)
     )
     body = flat.strip()[len("WITH "):]
-    return INGEST_PRECIPITATION_SQL + ", " + body + """
+    return _CHOSEN_PRECIP_CTES + ", " + body + """
 SELECT time, round_even(lon, 2) AS lon, round_even(lat, 2) AS lat, precipitation,
        CAST(year(time AT TIME ZONE 'UTC') AS INT) AS year, CAST(month(time AT TIME ZONE 'UTC') AS INT) AS month,
        granule_id
