@@ -1,7 +1,7 @@
 """Command-line entry points for the jobs that write outputs.
 
-    spark-submit -m hydrogrid.cli water-balance --tables /data/tables --out /data/processed/wb
-    python -m hydrogrid.cli ingest-precipitation --tables /data/tables --out /data/precip
+    spark-submit --py-files hydrogrid.zip hydrogrid/cli.py water-balance --tables /data/tables --out /data/wb
+    python -m hydrogrid ingest-precipitation --tables /data/tables --out /data/precip
 
 Each subcommand reads the tables folder, runs one job and writes its
 outputs; stateful subcommands keep their state under ``--state``.

@@ -58,20 +58,33 @@ def encode_npz(row: dict) -> bytes:
     return buf.getvalue()
 
 
-def _to_row(decoded: Decoded, variables: Sequence[str]) -> dict:
-    row = {
-        "granule_id": int(np.asarray(decoded["granule_id"]).item()),
-        "short_name": str(np.asarray(decoded["short_name"]).item()),
-        "axis_order": str(np.asarray(decoded["axis_order"]).item()),
-        "time_start_sec": np.asarray(decoded["time_start_sec"], dtype=np.int64).ravel().tolist(),
-        "lon": np.asarray(decoded["lon"], dtype=np.float64).ravel().tolist(),
-        "lat": np.asarray(decoded["lat"], dtype=np.float64).ravel().tolist(),
-        "fill_value": float(np.asarray(decoded["fill_value"], dtype=np.float32).item()),
-    }
-    for v in variables:
-        arr = decoded.get(v)
-        row[v] = None if arr is None else np.asarray(arr, dtype=np.float32).ravel().tolist()
-    return row
+def _list_column(arrays: list, dtype, pa_type) -> pa.Array:
+    """An Arrow list column built from NumPy buffers (None for a missing layer)."""
+    lengths = [0 if a is None else int(np.asarray(a).size) for a in arrays]
+    offsets = np.zeros(len(arrays) + 1, dtype=np.int32)
+    np.cumsum(lengths, out=offsets[1:])
+    present = [np.asarray(a, dtype=dtype).ravel() for a in arrays if a is not None]
+    values = np.concatenate(present) if present else np.zeros(0, dtype=dtype)
+    mask = pa.array([a is None for a in arrays])
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, type=pa_type), mask=mask)
+
+
+def _batch(decoded: list[Decoded], variables: Sequence[str], schema: pa.Schema) -> pa.RecordBatch:
+    """One Arrow batch of dense-grid rows from decoded granules."""
+    def scalar(key, cast):
+        return [cast(np.asarray(d[key]).item()) for d in decoded]
+
+    columns = [
+        pa.array(scalar("granule_id", int), pa.int64()),
+        pa.array(scalar("short_name", str), pa.string()),
+        pa.array(scalar("axis_order", str), pa.string()),
+        _list_column([d["time_start_sec"] for d in decoded], np.int64, pa.int64()),
+        _list_column([d["lon"] for d in decoded], np.float64, pa.float64()),
+        _list_column([d["lat"] for d in decoded], np.float64, pa.float64()),
+        pa.array(np.array(scalar("fill_value", float), dtype=np.float32), pa.float32()),
+    ]
+    columns += [_list_column([d.get(v) for d in decoded], np.float32, pa.float32()) for v in variables]
+    return pa.RecordBatch.from_arrays(columns, schema=schema)
 
 
 def read_granules(
@@ -112,7 +125,7 @@ def read_granules(
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [_to_row(decoder(c.as_py()), variables) for c in batch.column("content")]
-            yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
+            for content in batch.column("content"):
+                yield _batch([decoder(content.as_py())], variables, arrow_schema)
 
     return files.mapInArrow(decode, out_schema)
