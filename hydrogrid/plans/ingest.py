@@ -297,9 +297,13 @@ def run_ingest_precipitation(
     granule, unless ``fail_on_missing`` is false."""
     requests, catalog, dense = _tables(spark, base_dir, "fetch_requests", "granule_catalog", "dense_granules")
     rows, report = ingest_precipitation_rows(requests, catalog, dense)
-    missing = [r.first_day.isoformat() for r in report.missing_months.orderBy("first_day").collect()]
-    if missing and fail_on_missing:
-        raise MissingMonthsError("no usable granule for months: " + ", ".join(missing))
+    if fail_on_missing:
+        named = report.missing_months.orderBy("first_day").limit(100).collect()
+        if named:
+            total = report.missing_months.count()
+            listed = ", ".join(r.first_day.isoformat() for r in named)
+            more = f" and {total - len(named)} more" if total > len(named) else ""
+            raise MissingMonthsError(f"no usable granule for {total} months: {listed}{more}")
     sinks.write_partitioned(rows, out_path)
     return report
 
