@@ -384,17 +384,18 @@ def dry_spell_longest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per cell, the longest run of consecutive months with a negative
     balance and the first month of the earliest such longest run.
 
-    Runs are numbered within each cell (gaps and islands), so every step
-    groups by keys that start with the cell and reuses the cell
-    partitioning; rows outside any run keep their cell present with a null
-    run, so cells without a dry month need no join.
+    A dry month's run id is its month index minus the number of dry months
+    so far in the cell (constant along consecutive dry months), computed by
+    a window partitioned by cell alone; the aggregations after it group by
+    keys that start with the cell and reuse that partitioning. Rows outside
+    any run keep their cell present with a null run, so cells without a dry
+    month need no join.
     """
     wb = with_month_index(analysis_input(spark, base_dir))
     dry = F.col(B) < 0
-    w = Window.partitionBy("cx", "cy", dry.alias("_dry")).orderBy("_mi")
-    runs = wb.select(
-        "cx", "cy", "_mi", F.when(dry, F.col("_mi") - F.row_number().over(w)).alias("_run")
-    )
+    so_far = Window.partitionBy(*CELL).orderBy("_mi").rowsBetween(Window.unboundedPreceding, 0)
+    dry_so_far = F.sum(dry.cast("int")).over(so_far)
+    runs = wb.select("cx", "cy", "_mi", F.when(dry, F.col("_mi") - dry_so_far).alias("_run"))
     spells = runs.groupBy("cx", "cy", "_run").agg(
         F.count(F.lit(1)).alias("_len"), F.min("_mi").alias("_s")
     )
