@@ -6,6 +6,7 @@ from hydrogrid.plans import export as ex
 from hydrogrid.plans import ingest as ig
 from hydrogrid.plans import land_jobs as lj
 from hydrogrid.plans import precip_jobs as pj
+from hydrogrid.plans import streaming_jobs as sj
 from hydrogrid.plans import water_balance as wb
 
 WITH_SQL = {
@@ -72,4 +73,10 @@ WITH_SQL = {
     "ingest_precipitation": (ig.ingest_precipitation, ig.INGEST_PRECIPITATION_SQL),
     "slim_export_land": (ex.slim_export_land, ex.SLIM_EXPORT_LAND_SQL),
     "slim_export_precip": (ex.slim_export_precip, ex.SLIM_EXPORT_PRECIP_SQL),
+    "water_balance_incremental": (sj.water_balance_incremental, sj.WATER_BALANCE_INCREMENTAL_SQL),
+    "stream_water_balance": (sj.stream_water_balance, sj.STREAM_WATER_BALANCE_SQL),
+    "stream_precip_monthly_totals": (sj.stream_precip_monthly_totals, sj.STREAM_PRECIP_MONTHLY_TOTALS_SQL),
+    "stream_catalog_upsert": (sj.stream_catalog_upsert, sj.STREAM_CATALOG_UPSERT_SQL),
+    "stream_extract_quarantine": (sj.stream_extract_quarantine, sj.STREAM_EXTRACT_QUARANTINE_SQL),
+    "stream_granule_ingest": (sj.stream_granule_ingest, sj.STREAM_GRANULE_INGEST_SQL),
 }
