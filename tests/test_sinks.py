@@ -60,3 +60,25 @@ def test_millisecond_timestamps(spark, tmp_path):
     sinks.write_parquet(df, path, millis=True)
     back = pd.read_parquet(path)
     assert back.t.iloc[0].microsecond == 123000
+
+
+def test_sql_views_dashboard_matches_pandas(spark, sf001):
+    from hydrogrid.plans.water_balance import water_balance_table
+
+    got = export.sql_views(spark, sf001).toPandas()
+    rows = water_balance_table(spark, sf001).toPandas()
+    for c in ("precipitation", "evapotranspiracao", "balanco_hidrico"):
+        rows[c] = rows[c].astype("float64")
+    g = rows.groupby(["year", "month"])
+    expected = pd.DataFrame(
+        {
+            "cells": g.size(),
+            "precip_mean": g["precipitation"].mean(),
+            "evap_mean": g["evapotranspiracao"].mean(),
+            "balance_mean": g["balanco_hidrico"].mean(),
+            "availability_mean": g["disponibilidade_hidrica"].mean(),
+            "cells_in_deficit": g["disponibilidade_hidrica"].apply(lambda s: int((s < 0).sum())),
+        }
+    ).reset_index()
+    assert_same_rows(got, expected[list(got.columns)], rtol=1e-9, atol=1e-9, key=["year", "month"])
+    assert "water_balance" in {t.name for t in spark.catalog.listTables()}

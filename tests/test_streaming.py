@@ -112,3 +112,34 @@ def test_granule_ingest_stream(spark, sf001, tmp_path):
 def test_split_helper_keeps_rows(spark, sf001, tmp_path, name):
     parts = _split(f"{sf001}/{name}.parquet", str(tmp_path / name), 3)
     assert sum(pq.read_metadata(p).num_rows for p in parts) == pq.read_metadata(f"{sf001}/{name}.parquet").num_rows
+
+
+class _FailsOnce(WaterBalanceStream):
+    """Made-up failure for the test: the first attempt of batch 1 stops after
+    the state merge, before the output is rebuilt, as a lost driver would."""
+
+    failed = False
+
+    def _rebuild(self, spark, touched_cells):
+        if not _FailsOnce.failed and self._batch == 1:
+            _FailsOnce.failed = True
+            raise RuntimeError("simulated failure")
+        super()._rebuild(spark, touched_cells)
+
+    def process(self, batch, batch_id):
+        self._batch = batch_id
+        super().process(batch, batch_id)
+
+
+def test_water_balance_stream_survives_failure_mid_batch(spark, sf001, tmp_path):
+    land_dir = str(tmp_path / "land")
+    precip_dir = str(tmp_path / "precip")
+    _split(f"{sf001}/land_surface.parquet", land_dir, 3)
+    _split(f"{sf001}/precip_monthly.parquet", precip_dir, 3)
+    root = str(tmp_path / "wb")
+    with pytest.raises(Exception):
+        _FailsOnce(root, buckets=8).run_available(spark, land_dir, precip_dir, max_files_per_trigger=1)
+    resumed = WaterBalanceStream(root, buckets=8)
+    resumed.run_available(spark, land_dir, precip_dir, max_files_per_trigger=1)
+    expected = water_balance.water_balance_table(spark, sf001).toPandas()
+    assert_same_rows(resumed.table(spark).toPandas(), expected, rtol=1e-7, atol=1e-7, key=["lon", "lat", "year", "month"])
