@@ -75,3 +75,14 @@ def test_staged_npz_files_decode_to_the_same_grid(spark, tmp_path):
     assert got[0].lat == pytest.approx([-5.05, -4.95])
     flat = flatten_granules(decoded, ["precipitation"])
     assert flat.count() == 24
+
+
+def test_hdf5_decoder_needs_h5py():
+    from hydrogrid.sources.granules import hdf5_decoder
+
+    import importlib.util
+
+    decode = hdf5_decoder()
+    if importlib.util.find_spec("h5py") is None:
+        with pytest.raises(ImportError, match="h5py"):
+            decode(b"not a granule")
