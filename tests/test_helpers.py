@@ -85,3 +85,26 @@ def test_page_limit_small_pages_match_brute_force(spark, sf001):
     got = got.sort_values(key).reset_index(drop=True)
     expected = expected.sort_values(key).reset_index(drop=True)
     assert got[key + ["rank"]].values.tolist() == expected[key + ["rank"]].values.tolist()
+
+
+def test_grid_components_on_a_long_path(spark):
+    from hydrogrid.operators.spatial import grid_components
+
+    # A made-up serpentine region: ten rows of 20 cells, 20 hundredths
+    # apart, joined by one connector cell at alternating ends (209 cells in
+    # one component with a long diameter), plus a separate pair and two cells
+    # touching only diagonally.
+    path = []
+    for row in range(10):
+        xs = range(0, 200, 10) if row % 2 == 0 else range(190, -10, -10)
+        path += [(x, row * 20) for x in xs]
+        if row < 9:
+            path.append((190 if row % 2 == 0 else 0, row * 20 + 10))
+    rows = [(cx, cy, 2020, 1) for cx, cy in path]
+    rows += [(5000, 5000, 2020, 1), (5010, 5000, 2020, 1), (7000, 7000, 2020, 1), (7010, 7010, 2020, 1)]
+    df = spark.createDataFrame(rows, "cx int, cy int, year int, month int")
+    got = {(r.cx, r.cy): (r.comp_cx, r.comp_cy, r.comp_size) for r in grid_components(df).collect()}
+    first = min(path)
+    assert all(got[c] == (first[0], first[1], len(path)) for c in path)
+    assert got[(5010, 5000)] == (5000, 5000, 2)
+    assert got[(7000, 7000)] == (7000, 7000, 1) and got[(7010, 7010)] == (7010, 7010, 1)
