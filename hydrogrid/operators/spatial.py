@@ -61,16 +61,39 @@ def _decode_cy(node):
     return (node.bitwiseAND(0xFFFF) - 32768).cast("int")
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every neighbour larger than a node to the node's smallest
+    neighbourhood member (itself included)."""
+    m = edges.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    out = edges.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return _both_ways(out)
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    smaller = edges.where(F.col("v") < F.col("u"))
+    m = smaller.groupBy("u").agg(F.min("v").alias("m"))
+    spokes = smaller.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    own = m.select(F.col("u"), F.col("m").alias("v"))
+    out = spokes.unionByName(own).where(F.col("u") != F.col("v"))
+    return _both_ways(out)
+
+
 def grid_components(df: DataFrame, step: int = 10) -> DataFrame:
     """Connected components of grid cells per (year, month) under 4-adjacency
     (same cx and cy differing by ``step``, or the reverse).
 
     Node ids order cells of a month by (cx, cy), so each component's label is
-    its smallest (lon, then lat) cell. Labels are found by iterative min-label
-    propagation with pointer jumping (each node adopts its label's label),
-    which needs a number of rounds logarithmic in the component diameter in
-    practice. Each round is checkpointed to the shared checkpoint folder to
-    cut lineage; the loop ends when no label changes.
+    its smallest (lon, then lat) cell. Components are found by alternating
+    large-star and small-star rounds (Kiveris et al., "Connected Components
+    in MapReduce and Beyond", 2014), which turn every component into a star
+    around its smallest node in a number of rounds logarithmic in its size,
+    whatever its shape. Each round is checkpointed to the shared checkpoint
+    folder to cut lineage; the loop ends when a round changes no edge.
 
     Returns ``cx, cy, year, month, comp_cx, comp_cy, comp_size``.
     """
@@ -86,41 +109,21 @@ def grid_components(df: DataFrame, step: int = 10) -> DataFrame:
     up = nodes.select(
         "year", "month", "cx", (F.col("cy") - step).alias("cy"), F.col("id").alias("nid")
     )
-    one_way = a.join(right, ["year", "month", "cx", "cy"]).select("id", "nid").unionByName(
-        a.join(up, ["year", "month", "cx", "cy"]).select("id", "nid")
+    one_way = a.join(right, ["year", "month", "cx", "cy"]).select(F.col("id").alias("u"), F.col("nid").alias("v"))
+    one_way = one_way.unionByName(
+        a.join(up, ["year", "month", "cx", "cy"]).select(F.col("id").alias("u"), F.col("nid").alias("v"))
     )
-    edges = (
-        one_way.unionByName(one_way.select(F.col("nid").alias("id"), F.col("id").alias("nid")))
-        .repartition("nid")
-        .checkpoint()
-    )
-    labels = nodes.select("id", F.col("id").alias("label")).repartition("id").checkpoint()
+    edges = _both_ways(one_way).checkpoint()
     while True:
-        incoming = (
-            edges.join(labels.withColumnRenamed("id", "nid"), "nid")
-            .groupBy("id")
-            .agg(F.min("label").alias("cand"))
-        )
-        stepped = labels.join(incoming, "id", "left").select(
-            "id", F.least("label", F.coalesce("cand", "label")).alias("label")
-        )
-        jumped = (
-            stepped.alias("s")
-            .join(stepped.alias("t"), F.col("s.label") == F.col("t.id"))
-            .select(F.col("s.id").alias("id"), F.least("s.label", "t.label").alias("label"))
-            .repartition("id")
-            .checkpoint()
-        )
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "id")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
+        nxt = _small_star(_large_star(edges)).checkpoint()
+        changed = nxt.exceptAll(edges).limit(1).count() + edges.exceptAll(nxt).limit(1).count()
+        edges = nxt
         if changed == 0:
             break
+    centre = edges.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("label"))
+    labels = nodes.select("id").join(centre.withColumnRenamed("u", "id"), "id", "left").select(
+        "id", F.coalesce("label", "id").alias("label")
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("comp_size"))
     return (
         nodes.join(labels, "id")
