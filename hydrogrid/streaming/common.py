@@ -61,18 +61,16 @@ def bounded_values(df: DataFrame, cols: Sequence[str], limit: int) -> list[tuple
 
 
 def partition_filter(cols: Sequence[str], values: list[tuple]):
-    """A filter selecting the listed partitions (prunes the Parquet scan)."""
+    """A filter selecting the listed partitions (prunes the Parquet scan).
+
+    Several partition columns are compared as one joined text key, so the
+    filter stays a single set lookup however many partitions are listed."""
     if not values:
         return F.lit(False)
     if len(cols) == 1:
         return F.col(cols[0]).isin([v[0] for v in values])
-    cond = F.lit(False)
-    for v in values:
-        one = F.lit(True)
-        for c, x in zip(cols, v):
-            one = one & (F.col(c) == F.lit(x))
-        cond = cond | one
-    return cond
+    key = F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
+    return key.isin(["|".join(str(x) for x in v) for v in values])
 
 
 def replace_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
