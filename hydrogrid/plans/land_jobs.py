@@ -325,36 +325,18 @@ FROM u LEFT JOIN (SELECT * FROM variable_units WHERE short_name = 'LANDSFC_M_V1'
 
 
 def land_variable_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per land variable and month: count, min, max and mean of usable values.
+    """Per land variable and month: count, minimum, maximum and mean of usable values.
 
-    All 28 variables are aggregated in one pass per month, and only the
-    aggregated rows are turned into one row per variable.
+    Rows are unpivoted into (variable, value) pairs inside the scan stage
+    and aggregated partially before the shuffle, so each task sends one row
+    per variable and month; this also keeps the generated code small,
+    unlike one aggregate with four functions for each of the 28 variables.
     """
     (land,) = _tables(spark, base_dir, "land_surface")
-    aggs = []
-    for v in schemas.LAND_VARIABLES:
-        ok = F.when(is_usable(v), F.col(v).cast("double"))
-        aggs += [
-            F.count(ok).alias(f"{v}__n"),
-            F.min(ok).alias(f"{v}__min"),
-            F.max(ok).alias(f"{v}__max"),
-            F.avg(ok).alias(f"{v}__mean"),
-        ]
-    wide = land.groupBy("year", "month").agg(*aggs)
-    per_var = F.array(
-        *[
-            F.struct(
-                F.lit(v).alias("variable"),
-                F.col(f"{v}__n").alias("n"),
-                F.col(f"{v}__min").alias("min"),
-                F.col(f"{v}__max").alias("max"),
-                F.col(f"{v}__mean").alias("mean"),
-            )
-            for v in schemas.LAND_VARIABLES
-        ]
-    )
-    return wide.select("year", "month", F.explode(per_var).alias("_s")).select(
-        "_s.variable", "year", "month", "_s.n", "_s.min", "_s.max", "_s.mean"
+    long = land.unpivot(["year", "month"], list(schemas.LAND_VARIABLES), "variable", "value")
+    ok = F.when(is_usable("value"), F.col("value").cast("double"))
+    return long.groupBy("variable", "year", "month").agg(
+        F.count(ok).alias("n"), F.min(ok).alias("min"), F.max(ok).alias("max"), F.avg(ok).alias("mean")
     )
 
 
