@@ -87,10 +87,33 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         sinks.write_partitioned(land_jobs.land_latest_version(spark, t), out, replace_all=True)
 
 
+# Session settings for jobs started from the command line. Adaptive
+# execution starts from many shuffle partitions and coalesces them to about
+# 256 MB each, splits skewed join partitions, and scans read 256 MB splits;
+# settings given on the command line (--conf) take precedence.
+SESSION_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def session(app: str) -> SparkSession:
+    """The job's session: command-line settings first, then the defaults."""
+    spark = SparkSession.builder.appName(app).getOrCreate()
+    for key, value in SESSION_DEFAULTS.items():
+        if spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
+    return spark
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"hydrogrid-{args.job}").getOrCreate()
-    run(args, spark)
+    run(args, session(f"hydrogrid-{args.job}"))
     return 0
 
 
