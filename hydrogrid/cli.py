@@ -105,8 +105,9 @@ SESSION_DEFAULTS = {
 def session(app: str) -> SparkSession:
     """The job's session: command-line settings first, then the defaults."""
     spark = SparkSession.builder.appName(app).getOrCreate()
+    given = spark.sparkContext.getConf()
     for key, value in SESSION_DEFAULTS.items():
-        if spark.conf.get(key, None) in (None, ""):
+        if not given.contains(key):
             spark.conf.set(key, value)
     return spark
 
