@@ -57,6 +57,8 @@ def _body(*hrefs):
     return '{"links":[%s]}' % links
 
 
+# Catalog bodies made up for the test, including deliberately truncated and
+# non-object JSON.
 @pytest.mark.parametrize(
     "body, link, cls",
     [
@@ -93,6 +95,7 @@ def test_month_ranges(spark):
 
 
 def test_request_status_values(spark):
+    # Requests made up for the test, with malformed names and dates.
     rows = [
         (1, " landsfc_m_v1", "2023-01-01", "2023-02-01"),
         (2, "OTHER", "2023-01-01", "2023-02-01"),

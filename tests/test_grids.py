@@ -13,6 +13,7 @@ JAN, FEB = 1356566400, 1359244800  # 2023-01-01 and 2023-02-01 in granule second
 
 
 def _granule(order, values, gid=1, randoms=None, fill=-9999.9):
+    """A small granule made up for the test (2 times x 3 lons x 2 lats)."""
     return {
         "granule_id": gid,
         "short_name": schemas.PRECIP_PRODUCT,
