@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hydrogrid import schemas
 from hydrogrid.operators import quality
-from hydrogrid.streaming.common import read_or_empty, table_stream
+from hydrogrid.streaming.common import launch, read_or_empty, table_stream
 
 KEEP = ["time_bnds", "latitude", "longitude", "granule_id"]
 
@@ -33,7 +33,8 @@ class ExtractChecksStream:
         return f"{self.root}/validated"
 
     def run_available(self, spark: SparkSession, location: str, units: DataFrame,
-                      glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
+                      glob: str | None = None, max_files_per_trigger: int | None = None,
+                      trigger: dict | None = None):
         stream = table_stream(spark, location, schemas.PRECIP_EXTRACT, glob, max_files_per_trigger)
         checked = quality.with_ranges(stream, units, schemas.PRECIP_PRODUCT, schemas.PRECIP_LAYERS)
         failures = quality.failures(
@@ -42,16 +43,13 @@ class ExtractChecksStream:
         )
         bad = quality.any_failure(schemas.PRECIP_LAYERS, check_fill=True, require_entry=False)
         clean = checked.where(~bad).select(*schemas.PRECIP_EXTRACT.names)
-        queries = [
+        writers = [
             failures.writeStream.format("parquet").option("path", self.quarantine)
-            .option("checkpointLocation", f"{self.root}/checkpoint/quarantine")
-            .trigger(availableNow=True).start(),
+            .option("checkpointLocation", f"{self.root}/checkpoint/quarantine"),
             clean.writeStream.format("parquet").option("path", self.validated)
-            .option("checkpointLocation", f"{self.root}/checkpoint/validated")
-            .trigger(availableNow=True).start(),
+            .option("checkpointLocation", f"{self.root}/checkpoint/validated"),
         ]
-        for q in queries:
-            q.awaitTermination()
+        return launch(writers, trigger)
 
     def quarantine_table(self, spark: SparkSession) -> DataFrame:
         from pyspark.sql import types as T

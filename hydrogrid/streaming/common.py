@@ -38,6 +38,18 @@ def table_stream(
     return reader.parquet(location)
 
 
+def launch(writers, trigger: dict | None = None):
+    """Start stream writers. With no ``trigger`` every file available now is
+    processed and the call returns when done; with a trigger such as
+    ``{"processingTime": "5 minutes"}`` the queries keep running and are
+    returned for the caller to manage."""
+    queries = [w.trigger(**(trigger or {"availableNow": True})).start() for w in writers]
+    if trigger is None:
+        for q in queries:
+            q.awaitTermination()
+    return queries
+
+
 def table_file_stream(spark: SparkSession, base_dir: str, name: str, schema, **kwargs) -> DataFrame:
     """Stream the table file ``<base_dir>/<name>.parquet``."""
     return table_stream(spark, base_dir, schema, file_glob=f"{name}.parquet", **kwargs)

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from hydrogrid import schemas
 from hydrogrid.functions.coords import snap_even
 from hydrogrid.operators.grids import flatten_granules, validate_granules
-from hydrogrid.streaming.common import read_or_empty, table_stream
+from hydrogrid.streaming.common import launch, read_or_empty, table_stream
 
 LAYERS = ("precipitation", "Evap_tavg")
 
@@ -68,21 +68,18 @@ class GranuleIngestStream:
         return f"{self.root}/quarantine"
 
     def run_available(self, spark: SparkSession, location: str, glob: str | None = None,
-                      max_files_per_trigger: int | None = None) -> None:
+                      max_files_per_trigger: int | None = None, trigger: dict | None = None):
         stream = table_stream(spark, location, schemas.DENSE_GRANULES, glob, max_files_per_trigger)
         rows = long_values(stream)
         bad = validate_granules(stream, list(LAYERS)).where(F.col("status") != "ok")
-        queries = [
+        writers = [
             rows.writeStream.format("parquet").option("path", self.output)
             .option("checkpointLocation", f"{self.root}/checkpoint/rows")
-            .partitionBy("short_name", "year", "month")
-            .trigger(availableNow=True).start(),
+            .partitionBy("short_name", "year", "month"),
             bad.writeStream.format("parquet").option("path", self.quarantine)
-            .option("checkpointLocation", f"{self.root}/checkpoint/quarantine")
-            .trigger(availableNow=True).start(),
+            .option("checkpointLocation", f"{self.root}/checkpoint/quarantine"),
         ]
-        for q in queries:
-            q.awaitTermination()
+        return launch(writers, trigger)
 
     def table(self, spark: SparkSession) -> DataFrame:
         return read_or_empty(spark, self.output, OUTPUT).select(

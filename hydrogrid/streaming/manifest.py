@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from hydrogrid import schemas
 from hydrogrid.streaming.common import (
+    launch,
     bounded_values,
     partition_filter,
     read_or_empty,
@@ -83,17 +84,15 @@ class CatalogManifestStream:
             rows.unpersist()
 
     def run_available(self, spark: SparkSession, location: str, glob: str | None = None,
-                      max_files_per_trigger: int | None = None) -> None:
+                      max_files_per_trigger: int | None = None, trigger: dict | None = None):
         stream = table_stream(spark, location, schemas.GRANULE_CATALOG, glob, max_files_per_trigger)
-        query = (
+        writer = (
             self.latest_by_title(stream)
             .writeStream.outputMode("update")
             .foreachBatch(self.process)
             .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
-            .start()
         )
-        query.awaitTermination()
+        return launch([writer], trigger)
 
     def table(self, spark: SparkSession) -> DataFrame:
         return read_or_empty(spark, self.output, MANIFEST).select(

@@ -19,6 +19,7 @@ from hydrogrid import schemas
 from hydrogrid.functions.coords import STUDY_BOX
 from hydrogrid.operators.cells import best_value_per_cell_month, usable_precip
 from hydrogrid.streaming.common import (
+    launch,
     bounded_values,
     partition_filter,
     read_or_empty,
@@ -93,15 +94,10 @@ class PrecipTotalsStream:
             rows.unpersist()
 
     def run_available(self, spark: SparkSession, location: str, glob: str | None = None,
-                      max_files_per_trigger: int | None = None) -> None:
+                      max_files_per_trigger: int | None = None, trigger: dict | None = None):
         stream = table_stream(spark, location, schemas.PRECIP_MONTHLY, glob, max_files_per_trigger)
-        query = (
-            stream.writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint)
+        return launch([writer], trigger)
 
     def table(self, spark: SparkSession) -> DataFrame:
         return read_or_empty(spark, self.output, TOTALS).select(

@@ -32,6 +32,7 @@ from hydrogrid.functions.coords import STUDY_BOX, hundredths, snap
 from hydrogrid.operators.cells import one_per_key, usable_land
 from hydrogrid.plans.water_balance import water_balance
 from hydrogrid.streaming.common import (
+    launch,
     bounded_values,
     partition_filter,
     read_or_empty,
@@ -195,20 +196,20 @@ class WaterBalanceStream:
         land_glob: str | None = None,
         precip_glob: str | None = None,
         max_files_per_trigger: int | None = None,
-    ) -> None:
-        """Process every file available now, then stop (resumable)."""
+        trigger: dict | None = None,
+    ):
+        """Process every file available now, then stop (resumable); with a
+        ``trigger`` keep running and return the query."""
         land = table_stream(spark, land_location, schemas.LAND_SURFACE, land_glob, max_files_per_trigger)
         precip = table_stream(
             spark, precip_location, schemas.PRECIP_MONTHLY, precip_glob, max_files_per_trigger
         )
-        query = (
+        writer = (
             self.tagged_stream(spark, land, precip)
             .writeStream.foreachBatch(self.process)
             .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
-            .start()
         )
-        query.awaitTermination()
+        return launch([writer], trigger)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The stored water-balance table, columns in their declared order."""

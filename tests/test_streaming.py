@@ -143,3 +143,19 @@ def test_water_balance_stream_survives_failure_mid_batch(spark, sf001, tmp_path)
     resumed.run_available(spark, land_dir, precip_dir, max_files_per_trigger=1)
     expected = water_balance.water_balance_table(spark, sf001).toPandas()
     assert_same_rows(resumed.table(spark).toPandas(), expected, rtol=1e-7, atol=1e-7, key=["lon", "lat", "year", "month"])
+
+
+def test_continuous_trigger_returns_running_queries(spark, sf001, tmp_path):
+    parts_dir = str(tmp_path / "all")
+    _split(f"{sf001}/granule_catalog.parquet", parts_dir, 2)
+    job = CatalogManifestStream(str(tmp_path / "manifest"), buckets=4)
+    queries = job.run_available(spark, parts_dir, trigger={"processingTime": "1 second"})
+    try:
+        for q in queries:
+            assert q.isActive
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    expected = catalog_jobs.catalog_latest_version(spark, sf001).toPandas()
+    assert_same_rows(job.table(spark).toPandas(), expected, key=["title"])
