@@ -31,6 +31,13 @@ B = "balanco_hidrico"
 A = "disponibilidade_hidrica"
 
 
+def _rows(spark: SparkSession, base_dir: str, wb: DataFrame | None) -> DataFrame:
+    """The water-balance rows to analyse: ``wb`` when given (for example a
+    stored table read with :func:`hydrogrid.plans.water_balance.processed_input`),
+    else computed from the tables in ``base_dir``."""
+    return wb if wb is not None else analysis_input(spark, base_dir)
+
+
 def _coords(df: DataFrame) -> DataFrame:
     return df.withColumns({"lon": from_hundredths("cx"), "lat": from_hundredths("cy")})
 
@@ -45,9 +52,13 @@ def _first_day_of_index(mi) -> F.Column:
 # --- Box-wide monthly series -------------------------------------------------
 
 
-def monthly_box_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def monthly_box_summary(
+    spark: SparkSession,
+    base_dir: str,
+    wb: DataFrame | None = None,
+) -> DataFrame:
     """Per month: cells, box-wide means and counts at the cap and below zero."""
-    wb = analysis_input(spark, base_dir)
+    wb = _rows(spark, base_dir, wb)
     return wb.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("cells"),
         F.avg(P).alias("precip_mean"),
@@ -69,9 +80,13 @@ FROM wb GROUP BY year, month
 """)
 
 
-def area_weighted_box_mean(spark: SparkSession, base_dir: str) -> DataFrame:
+def area_weighted_box_mean(
+    spark: SparkSession,
+    base_dir: str,
+    wb: DataFrame | None = None,
+) -> DataFrame:
     """Monthly means weighted by the cosine of latitude (cell area)."""
-    wb = analysis_input(spark, base_dir).withColumn("_w", F.cos(F.radians("lat")))
+    wb = _rows(spark, base_dir, wb).withColumn("_w", F.cos(F.radians("lat")))
     return wb.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("cells"),
         (F.sum(F.col("_w") * F.col(P)) / F.sum("_w")).alias("precip_wmean"),
@@ -87,9 +102,14 @@ FROM wb GROUP BY year, month
 """)
 
 
-def balance_histogram(spark: SparkSession, base_dir: str, width: float = 25.0) -> DataFrame:
+def balance_histogram(
+    spark: SparkSession,
+    base_dir: str,
+    width: float = 25.0,
+    wb: DataFrame | None = None,
+) -> DataFrame:
     """Monthly histogram of the balance in fixed-width buckets (lower edges)."""
-    wb = analysis_input(spark, base_dir)
+    wb = _rows(spark, base_dir, wb)
     bucket = (F.floor(F.col(B) / width) * width).cast("double")
     return wb.groupBy("year", "month", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("rows"))
 
@@ -100,9 +120,13 @@ FROM wb GROUP BY 1, 2, 3
 """)
 
 
-def coarse_grid_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
+def coarse_grid_aggregate(
+    spark: SparkSession,
+    base_dir: str,
+    wb: DataFrame | None = None,
+) -> DataFrame:
     """The 0.1-degree balance aggregated to 1-degree blocks per month."""
-    wb = analysis_input(spark, base_dir)
+    wb = _rows(spark, base_dir, wb)
     return wb.groupBy(
         F.floor("lon").cast("int").alias("block_lon"),
         F.floor("lat").cast("int").alias("block_lat"),
@@ -126,9 +150,13 @@ FROM wb GROUP BY 1, 2, 3, 4
 # --- Named region boxes ------------------------------------------------------
 
 
-def multi_box_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def multi_box_summary(
+    spark: SparkSession,
+    base_dir: str,
+    wb: DataFrame | None = None,
+) -> DataFrame:
     """Per region box and month: cells, mean precipitation and balance."""
-    wb = analysis_input(spark, base_dir).select("lon", "lat", "year", "month", P, B)
+    wb = _rows(spark, base_dir, wb).select("lon", "lat", "year", "month", P, B)
     boxes = read_table(spark, base_dir, "clip_boxes")
     return (
         within_boxes(wb, boxes)
@@ -150,10 +178,14 @@ GROUP BY 1, 2, 3, 4
 """)
 
 
-def seasonal_cycle_by_box(spark: SparkSession, base_dir: str) -> DataFrame:
+def seasonal_cycle_by_box(
+    spark: SparkSession,
+    base_dir: str,
+    wb: DataFrame | None = None,
+) -> DataFrame:
     """Per region box and calendar month: rows and mean precipitation and
     evapotranspiration over all years."""
-    wb = analysis_input(spark, base_dir).select("lon", "lat", "month", P, E)
+    wb = _rows(spark, base_dir, wb).select("lon", "lat", "month", P, E)
     boxes = read_table(spark, base_dir, "clip_boxes")
     return (
         within_boxes(wb, boxes)
@@ -178,9 +210,9 @@ GROUP BY 1, 2
 # --- Per cell ----------------------------------------------------------------
 
 
-def cell_climatology(spark: SparkSession, base_dir: str) -> DataFrame:
+def cell_climatology(spark: SparkSession, base_dir: str, wb: DataFrame | None = None) -> DataFrame:
     """Per cell and calendar month: long-term means across years."""
-    wb = analysis_input(spark, base_dir)
+    wb = _rows(spark, base_dir, wb)
     out = wb.groupBy("cx", "cy", "month").agg(
         F.count(F.lit(1)).alias("years"),
         F.avg(P).alias("precip_mean"),
@@ -197,10 +229,10 @@ FROM wb GROUP BY lon, lat, month
 """)
 
 
-def monthly_anomaly(spark: SparkSession, base_dir: str) -> DataFrame:
+def monthly_anomaly(spark: SparkSession, base_dir: str, wb: DataFrame | None = None) -> DataFrame:
     """Precipitation anomaly and standardised anomaly against the cell's
     calendar-month climatology (sample standard deviation)."""
-    wb = analysis_input(spark, base_dir)
+    wb = _rows(spark, base_dir, wb)
     w = Window.partitionBy("cx", "cy", "month")
     staged = wb.select(
         "lon",
@@ -229,9 +261,13 @@ FROM s
 """)
 
 
-def annual_cell_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+def annual_cell_balance(
+    spark: SparkSession,
+    base_dir: str,
+    wb: DataFrame | None = None,
+) -> DataFrame:
     """Yearly totals per cell and the availability at the year's last month."""
-    wb = analysis_input(spark, base_dir)
+    wb = _rows(spark, base_dir, wb)
     out = wb.groupBy("cx", "cy", "year").agg(
         F.count(F.lit(1)).alias("months"),
         F.sum(P).alias("precip_total"),
@@ -252,9 +288,13 @@ FROM wb GROUP BY lon, lat, year
 """)
 
 
-def wettest_month_per_cell(spark: SparkSession, base_dir: str) -> DataFrame:
+def wettest_month_per_cell(
+    spark: SparkSession,
+    base_dir: str,
+    wb: DataFrame | None = None,
+) -> DataFrame:
     """Per cell and year, the month of largest precipitation (earliest on ties)."""
-    wb = analysis_input(spark, base_dir)
+    wb = _rows(spark, base_dir, wb)
     best = wb.groupBy("cx", "cy", "year").agg(
         F.max_by(F.struct("month", P), F.struct(F.col(P), -F.col("month"))).alias("_b")
     )
@@ -270,10 +310,14 @@ SELECT lon, lat, year, month, precipitation FROM (
 
 
 def latest_availability(
-    spark: SparkSession, base_dir: str, as_of_year: int = 2024, as_of_month: int = 12
+    spark: SparkSession,
+    base_dir: str,
+    as_of_year: int = 2024,
+    as_of_month: int = 12,
+    wb: DataFrame | None = None,
 ) -> DataFrame:
     """Each cell's most recent availability at or before the chosen month."""
-    wb = with_month_index(analysis_input(spark, base_dir))
+    wb = with_month_index(_rows(spark, base_dir, wb))
     limit = as_of_year * 12 + as_of_month
     best = (
         wb.where(F.col("_mi") <= limit)
@@ -291,9 +335,13 @@ SELECT lon, lat, year, month, disponibilidade_hidrica FROM (
 """)
 
 
-def month_over_month_change(spark: SparkSession, base_dir: str) -> DataFrame:
+def month_over_month_change(
+    spark: SparkSession,
+    base_dir: str,
+    wb: DataFrame | None = None,
+) -> DataFrame:
     """Change in availability since the cell's previous available month."""
-    wb = with_month_index(analysis_input(spark, base_dir))
+    wb = with_month_index(_rows(spark, base_dir, wb))
     w = Window.partitionBy(*CELL).orderBy("_mi")
     return wb.select(
         "lon",
@@ -313,10 +361,14 @@ FROM wb WINDOW w AS (PARTITION BY lon, lat ORDER BY year, month)
 """)
 
 
-def rolling_12m_precipitation(spark: SparkSession, base_dir: str) -> DataFrame:
+def rolling_12m_precipitation(
+    spark: SparkSession,
+    base_dir: str,
+    wb: DataFrame | None = None,
+) -> DataFrame:
     """Trailing twelve-calendar-month precipitation per cell-month; missing
     months contribute nothing."""
-    wb = with_month_index(analysis_input(spark, base_dir))
+    wb = with_month_index(_rows(spark, base_dir, wb))
     w = Window.partitionBy(*CELL).orderBy("_mi").rangeBetween(-11, 0)
     return wb.select(
         "lon",
@@ -336,9 +388,9 @@ FROM wb WINDOW w AS (PARTITION BY lon, lat ORDER BY year * 12 + month
 """)
 
 
-def deficit_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+def deficit_episodes(spark: SparkSession, base_dir: str, wb: DataFrame | None = None) -> DataFrame:
     """Maximal runs of negative availability in consecutive months per cell."""
-    wb = analysis_input(spark, base_dir)
+    wb = _rows(spark, base_dir, wb)
     runs = consecutive_runs(wb, CELL, F.col(A) < 0)
     episodes = runs.groupBy("cx", "cy", "_run").agg(
         F.min("_mi").alias("_s"),
@@ -380,7 +432,11 @@ FROM runs
 )
 
 
-def dry_spell_longest(spark: SparkSession, base_dir: str) -> DataFrame:
+def dry_spell_longest(
+    spark: SparkSession,
+    base_dir: str,
+    wb: DataFrame | None = None,
+) -> DataFrame:
     """Per cell, the longest run of consecutive months with a negative
     balance and the first month of the earliest such longest run.
 
@@ -391,7 +447,7 @@ def dry_spell_longest(spark: SparkSession, base_dir: str) -> DataFrame:
     any run keep their cell present with a null run, so cells without a dry
     month need no join.
     """
-    wb = with_month_index(analysis_input(spark, base_dir))
+    wb = with_month_index(_rows(spark, base_dir, wb))
     dry = F.col(B) < 0
     so_far = Window.partitionBy(*CELL).orderBy("_mi").rowsBetween(Window.unboundedPreceding, 0)
     dry_so_far = F.sum(dry.cast("int")).over(so_far)
@@ -425,10 +481,14 @@ FROM cells c LEFT JOIN best b ON c.lon = b.lon AND c.lat = b.lat
 )
 
 
-def precip_trend_per_cell(spark: SparkSession, base_dir: str) -> DataFrame:
+def precip_trend_per_cell(
+    spark: SparkSession,
+    base_dir: str,
+    wb: DataFrame | None = None,
+) -> DataFrame:
     """Least-squares slope of annual mean precipitation on year, per cell
     with at least three years."""
-    wb = analysis_input(spark, base_dir)
+    wb = _rows(spark, base_dir, wb)
     annual = wb.groupBy("cx", "cy", "year").agg(F.avg(P).alias("_annual"))
     trend = (
         annual.groupBy("cx", "cy")
@@ -448,10 +508,14 @@ FROM annual GROUP BY lon, lat HAVING count(*) >= 3
 """)
 
 
-def forcing_vs_satellite_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+def forcing_vs_satellite_correlation(
+    spark: SparkSession,
+    base_dir: str,
+    wb: DataFrame | None = None,
+) -> DataFrame:
     """Per cell, Pearson correlation of the land model's rainfall forcing and
     the satellite precipitation across months."""
-    wb = analysis_input(spark, base_dir)
+    wb = _rows(spark, base_dir, wb)
     ok = F.col("Rainf_f_tavg").isNotNull() & ~F.isnan("Rainf_f_tavg")
     x = F.when(ok, F.col("Rainf_f_tavg"))
     y = F.when(ok, F.col(P))
@@ -481,14 +545,18 @@ SELECT lon, lat, n, CASE WHEN n >= 3 AND vx > 0 AND vy > 0 THEN r END AS r FROM
 # --- Ranks, percentiles and samples within a month ---------------------------
 
 
-def precip_rank_percentile(spark: SparkSession, base_dir: str) -> DataFrame:
+def precip_rank_percentile(
+    spark: SparkSession,
+    base_dir: str,
+    wb: DataFrame | None = None,
+) -> DataFrame:
     """Percentile rank of each cell's precipitation within its month.
 
     Ranks are computed once per distinct (month, value) by
     :func:`hydrogrid.operators.ranking.value_positions` and joined back to
     the rows, so neither a large month nor a repeated value gathers in one task.
     """
-    wb = analysis_input(spark, base_dir).select("lon", "lat", "year", "month", P)
+    wb = _rows(spark, base_dir, wb).select("lon", "lat", "year", "month", P)
     positions = value_positions(wb, ["year", "month"], P)
     ranked = wb.join(positions, ["year", "month", P])
     pct = percent_rank_column(F.col("_start"), F.col("_group_rows"))
@@ -502,12 +570,16 @@ FROM wb
 """)
 
 
-def availability_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+def availability_percentiles(
+    spark: SparkSession,
+    base_dir: str,
+    wb: DataFrame | None = None,
+) -> DataFrame:
     """Exact interpolated median and 90th percentile of availability per month.
 
     Only the distinct values holding the needed positions are read; rows are
     never gathered per month."""
-    wb = analysis_input(spark, base_dir).select("year", "month", A)
+    wb = _rows(spark, base_dir, wb).select("year", "month", A)
     positions = value_positions(wb, ["year", "month"], A)
     return positions.groupBy("year", "month").agg(
         interpolated_percentile(A, 0.5).alias("p50"), interpolated_percentile(A, 0.9).alias("p90")
@@ -522,7 +594,10 @@ FROM wb GROUP BY year, month
 
 
 def approx_availability_quantiles(
-    spark: SparkSession, base_dir: str, accuracy: int = 10_000
+    spark: SparkSession,
+    base_dir: str,
+    accuracy: int = 10_000,
+    wb: DataFrame | None = None,
 ) -> DataFrame:
     """Approximate median and 90th percentile of availability per month.
 
@@ -530,20 +605,25 @@ def approx_availability_quantiles(
     1 / ``accuracy`` (well inside 1%); it aggregates partially before the
     shuffle, so a huge month costs no more than a small one.
     """
-    wb = analysis_input(spark, base_dir)
+    wb = _rows(spark, base_dir, wb)
     q = F.percentile_approx(A, [0.5, 0.9], accuracy)
     return wb.groupBy("year", "month").agg(q.alias("_q")).select(
         "year", "month", F.col("_q")[0].alias("q50"), F.col("_q")[1].alias("q90")
     )
 
 
-def top_driest_cells(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+def top_driest_cells(
+    spark: SparkSession,
+    base_dir: str,
+    k: int = 10,
+    wb: DataFrame | None = None,
+) -> DataFrame:
     """Per year, the k cells with the lowest total balance (ties by lon, lat).
 
     The ranked filter plans as a group limit, so each task forwards at most k
     rows per year to the final ranking.
     """
-    wb = analysis_input(spark, base_dir)
+    wb = _rows(spark, base_dir, wb)
     totals = wb.groupBy("cx", "cy", "year").agg(F.sum(B).alias("balance_total"))
     w = Window.partitionBy("year").orderBy("balance_total", "cx", "cy")
     top = totals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -559,7 +639,11 @@ SELECT year, CAST(rank AS INT) AS rank, lon, lat, balance_total FROM (
 
 
 def stratified_cell_sample(
-    spark: SparkSession, base_dir: str, k: int = 5, seed: int = 42
+    spark: SparkSession,
+    base_dir: str,
+    k: int = 5,
+    seed: int = 42,
+    wb: DataFrame | None = None,
 ) -> DataFrame:
     """A uniform random sample of min(k, n) cells per month, fixed by ``seed``.
 
@@ -567,7 +651,7 @@ def stratified_cell_sample(
     key); the k smallest keys of a month form a uniform sample without
     replacement. Planned as a group limit, so no month is gathered whole.
     """
-    wb = analysis_input(spark, base_dir)
+    wb = _rows(spark, base_dir, wb)
     r = F.xxhash64(F.lit(seed), "cx", "cy", "year", "month")
     w = Window.partitionBy("year", "month").orderBy(r, "cx", "cy")
     return (
@@ -580,9 +664,13 @@ def stratified_cell_sample(
 # --- Spatial -----------------------------------------------------------------
 
 
-def neighbour_smoothing(spark: SparkSession, base_dir: str) -> DataFrame:
+def neighbour_smoothing(
+    spark: SparkSession,
+    base_dir: str,
+    wb: DataFrame | None = None,
+) -> DataFrame:
     """Mean balance over each cell's 3 x 3 neighbourhood in the same month."""
-    wb = analysis_input(spark, base_dir)
+    wb = _rows(spark, base_dir, wb)
     stats = neighbourhood_stats(wb, B, radius=10)
     return _coords(stats).select(
         "lon", "lat", "year", "month", "neighbours", F.col("mean").alias("balance_smooth")
@@ -599,9 +687,13 @@ GROUP BY a.lon, a.lat, a.year, a.month
 """)
 
 
-def dry_region_components(spark: SparkSession, base_dir: str) -> DataFrame:
+def dry_region_components(
+    spark: SparkSession,
+    base_dir: str,
+    wb: DataFrame | None = None,
+) -> DataFrame:
     """Per month, connected regions of adjacent cells with a negative balance."""
-    wb = analysis_input(spark, base_dir)
+    wb = _rows(spark, base_dir, wb)
     dry = wb.where(F.col(B) < 0).select("cx", "cy", "year", "month")
     comps = grid_components(dry, step=10)
     return _coords(comps).select(
@@ -661,9 +753,13 @@ def soil_bucket(pdf: pd.DataFrame, capacity: float = 100.0) -> pd.DataFrame:
     return out
 
 
-def per_cell_custom_recurrence(spark: SparkSession, base_dir: str) -> DataFrame:
+def per_cell_custom_recurrence(
+    spark: SparkSession,
+    base_dir: str,
+    wb: DataFrame | None = None,
+) -> DataFrame:
     """Run a user-supplied pandas recurrence over each cell's ordered series."""
-    wb = analysis_input(spark, base_dir).select("cx", "cy", "lon", "lat", "year", "month", B)
+    wb = _rows(spark, base_dir, wb).select("cx", "cy", "lon", "lat", "year", "month", B)
     return apply_per_cell(wb, soil_bucket, BUCKET_SCHEMA, by=CELL).select(
         "lon", "lat", "year", "month", B, "storage"
     )
@@ -689,7 +785,12 @@ FROM j JOIN bucket b ON j.lon = b.lon AND j.lat = b.lat AND j.n = b.n
 # --- Surplus and aridity -----------------------------------------------------
 
 
-def annual_cap_spill(spark: SparkSession, base_dir: str, cap: float = 100.0) -> DataFrame:
+def annual_cap_spill(
+    spark: SparkSession,
+    base_dir: str,
+    cap: float = 100.0,
+    wb: DataFrame | None = None,
+) -> DataFrame:
     """Per cell and year, the water lost above the availability cap (the
     surplus that leaves the store) and the months in which it spilled.
 
@@ -699,7 +800,7 @@ def annual_cap_spill(spark: SparkSession, base_dir: str, cap: float = 100.0) ->
     month's spill is the increase of that total; two window passes per cell,
     on the cell partitioning the water-balance rows already have.
     """
-    wb = with_month_index(analysis_input(spark, base_dir))
+    wb = with_month_index(_rows(spark, base_dir, wb))
     w = Window.partitionBy(*CELL).orderBy("_mi").rowsBetween(Window.unboundedPreceding, 0)
     lost = F.greatest(F.lit(0.0), F.max("_p").over(w) - F.lit(cap))
     staged = wb.withColumn("_p", F.sum(B).over(w)).withColumn("_lost", lost)
@@ -732,10 +833,10 @@ GROUP BY j.lon, j.lat, j.year
 """)
 
 
-def aridity_index(spark: SparkSession, base_dir: str) -> DataFrame:
+def aridity_index(spark: SparkSession, base_dir: str, wb: DataFrame | None = None) -> DataFrame:
     """Per cell and year, evapotranspiration over precipitation (the ratio of
     water used to water received); null when the year had no precipitation."""
-    wb = analysis_input(spark, base_dir)
+    wb = _rows(spark, base_dir, wb)
     out = wb.groupBy("cx", "cy", "year").agg(
         F.count(F.lit(1)).alias("months"),
         F.sum(P).alias("precip_total"),

@@ -188,6 +188,24 @@ def analysis_input(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def processed_input(spark: SparkSession, path: str) -> DataFrame:
+    """A stored water-balance table (as written by :func:`write_water_balance`)
+    in the shape the analyses read: floats widened to double and integer cell
+    keys added. Lets many analyses run on one computed table; filters on
+    year and month prune its partitions."""
+    session.prepare(spark)
+    stored = spark.read.schema(schemas.WATER_BALANCE).parquet(path)
+    widened = stored.select(
+        *(
+            F.col(f.name).cast("double").alias(f.name)
+            if f.dataType.simpleString() == "float"
+            else F.col(f.name)
+            for f in schemas.WATER_BALANCE.fields
+        )
+    )
+    return with_cell_keys(widened).select("cx", "cy", *schemas.WATER_BALANCE.names)
+
+
 def _water_balance_doubles(aligned: DataFrame, precip_factor, evap_factor, cap: float) -> DataFrame:
     staged = aligned.select(
         *CELL_MONTH,

@@ -71,3 +71,19 @@ def test_cli_runs_a_job(spark, sf0001, tmp_path):
     cli.run(args, spark)
     total = spark.read.parquet(f"{out}/valid").count() + spark.read.parquet(f"{out}/quarantine").count()
     assert total == read_table(spark, sf0001, "fetch_requests").count()
+
+
+def test_analyses_on_a_stored_table(spark, sf001, tmp_path):
+    from hydrogrid.plans import analytics
+
+    out = str(tmp_path / "wb")
+    water_balance.write_water_balance(water_balance.water_balance_table(spark, sf001), out)
+    stored = water_balance.processed_input(spark, out)
+    for fn, key in (
+        (analytics.monthly_box_summary, ["year", "month"]),
+        (analytics.deficit_episodes, ["lon", "lat", "start_month"]),
+        (analytics.precip_rank_percentile, ["lon", "lat", "year", "month"]),
+    ):
+        direct = fn(spark, sf001).toPandas()
+        from_table = fn(spark, sf001, wb=stored).toPandas()
+        assert_same_rows(from_table, direct, rtol=1e-12, atol=1e-12, key=key)
