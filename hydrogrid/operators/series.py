@@ -25,15 +25,58 @@ def capped_running_sum(
 ) -> DataFrame:
     """Per group in order: ``S[0] = min(b[0], cap)``, ``S[t] = min(S[t-1] + b[t], cap)``.
 
-    Overflow above the cap is lost for good and there is no floor. With the
-    running sum ``P`` and its running maximum ``M``, the recurrence has the
-    closed form ``S[t] = P[t] - max(0, M[t] - cap)``: the amount lost to the
-    cap so far is the largest excess of any prefix sum. A row sits exactly at
-    the cap when its prefix sum is the running maximum and at least the cap.
+    Overflow above the cap is lost for good and there is no floor. The
+    recurrence is folded exactly, in order, by Spark's ``aggregate`` over the
+    group's rows sorted by ``order``, so results equal a sequential
+    computation to the last bit. Groups are series with one row per month,
+    so each group is small however large the table; the fold is one shuffle
+    by group and runs in the JVM.
 
     A null or NaN value makes its row and every later row of the group null,
     as a sequential fold would.
     """
+    by, order = list(by), list(order)
+    rest = [c for c in df.columns if c not in by and c not in order]
+    items = F.sort_array(F.collect_list(F.struct(*order, *rest)))
+    grouped = df.groupBy(*by).agg(items.alias("_items"))
+    cap_col = F.lit(float(cap))
+
+    def step(acc, x):
+        b = x[value].cast("double")
+        bad = acc["bad"] | b.isNull() | F.isnan(b)
+        s = (
+            F.when(bad, F.lit(None).cast("double"))
+            .when(F.size(acc["out"]) == 0, F.least(b, cap_col))
+            .otherwise(F.least(acc["s"] + b, cap_col))
+        )
+        return F.struct(s.alias("s"), bad.alias("bad"), F.concat(acc["out"], F.array(s)).alias("out"))
+
+    init = F.struct(
+        F.lit(None).cast("double").alias("s"),
+        F.lit(False).alias("bad"),
+        F.array().cast("array<double>").alias("out"),
+    )
+    folded = grouped.select(*by, "_items", F.aggregate("_items", init, step)["out"].alias("_s"))
+    zipped = folded.select(*by, F.explode(F.arrays_zip("_items", "_s")).alias("_z"))
+    return zipped.select(*by, "_z._items.*", F.col("_z._s").alias(out))
+
+
+def capped_running_sum_window(
+    df: DataFrame,
+    value: str,
+    by: Sequence[str],
+    order: Sequence[str],
+    cap: float = 100.0,
+    out: str = "capped",
+) -> DataFrame:
+    """The same recurrence as :func:`capped_running_sum` in closed form over
+    two window passes, for groups too long to fold as one array.
+
+    With the running sum ``P`` and its running maximum ``M``,
+    ``S[t] = P[t] - max(0, M[t] - cap)``: the amount lost to the cap so far
+    is the largest excess of any prefix sum. Equal to the fold up to
+    floating-point rounding of the running sum (about 1e-13 relative).
+    """
     w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     b = F.col(value).cast("double")
     missing = (b.isNull() | F.isnan(b)).cast("int")
@@ -53,12 +96,6 @@ def capped_running_sum(
     return staged.withColumn(out, capped).drop(f"{prefix}p", f"{prefix}m", f"{prefix}bad")
 
 
-def series_order(df: DataFrame, by: Sequence[str], order: Sequence[str], out: str = "step") -> DataFrame:
-    """Number each series' rows from 0 in ``order`` (no global sort)."""
-    w = Window.partitionBy(*by).orderBy(*order)
-    return df.withColumn(out, F.row_number().over(w) - 1)
-
-
 def with_month_index(df: DataFrame, year: str = "year", month: str = "month") -> DataFrame:
     return df.withColumn("_mi", month_index(F.col(year), F.col(month)))
 

@@ -11,7 +11,8 @@ cell-month and aligning the two products is a single aggregation keyed by
 integer cell and month, aggregated partially before its shuffle, so repeated
 deliveries of a cell-month collapse on the map side however many there are.
 The aligned rows (one per cell-month) are then shuffled once more, by cell,
-for the running window. No other shuffle and no Python run.
+and each cell's months are folded in order into the running availability.
+No other shuffle and no Python run.
 """
 
 from __future__ import annotations
