@@ -7,13 +7,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from hydrogrid.operators.series import capped_running_sum, consecutive_runs
+from hydrogrid.operators.series import capped_running_sum, capped_running_sum_window, consecutive_runs
 
 
-def _run(spark, values, cap=100.0):
+def _run(spark, values, cap=100.0, fn=capped_running_sum):
     rows = [(1, i + 1, v) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "cell int, step int, b double")
-    out = capped_running_sum(df, "b", ["cell"], ["step"], cap=cap, out="s")
+    out = fn(df, "b", ["cell"], ["step"], cap=cap, out="s")
     return [r.s for r in out.orderBy("step").collect()]
 
 
@@ -50,14 +50,24 @@ def test_exactly_at_cap_is_the_cap(spark):
 
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.floats(min_value=-300, max_value=300, allow_nan=False), min_size=1, max_size=40))
-def test_window_form_equals_sequential_fold(spark, values):
-    got = _run(spark, values)
-    want = _fold(values)
-    for g, w in zip(got, want):
+def test_fold_equals_sequential_definition_exactly(spark, values):
+    assert _run(spark, values) == _fold(values)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.floats(min_value=-300, max_value=300, allow_nan=False), min_size=1, max_size=40))
+def test_window_form_is_close_to_the_fold(spark, values):
+    got = _run(spark, values, fn=capped_running_sum_window)
+    for g, w in zip(got, _fold(values)):
         assert g <= 100.0
         assert math.isclose(g, w, rel_tol=1e-9, abs_tol=1e-9)
 
 
+def test_window_form_hand_cases(spark):
+    assert _run(spark, [150.0, -30.0, 50.0, -120.0], fn=capped_running_sum_window) == pytest.approx([100, 70, 100, -20])
+    assert _run(spark, [10.0, None, 5.0], fn=capped_running_sum_window) == [10.0, None, None]
+
+
 def test_gap_across_year_end_is_skipped(spark):
     df = spark.createDataFrame([(1, 2023, 11, 30.0), (1, 2024, 2, 20.0)], "cell int, year int, month int, b double")
     out = capped_running_sum(df, "b", ["cell"], ["year", "month"], out="s")
