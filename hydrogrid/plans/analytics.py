@@ -20,7 +20,7 @@ from hydrogrid.functions.coords import from_hundredths
 from hydrogrid.operators.cells import CELL
 from hydrogrid.operators.joins import within_boxes
 from hydrogrid.operators.ranking import interpolated_percentile, percent_rank_column, value_positions
-from hydrogrid.operators.series import apply_per_cell, consecutive_runs, with_month_index
+from hydrogrid.operators.series import apply_per_cell, capped_running_sum, consecutive_runs, with_month_index
 from hydrogrid.operators.spatial import grid_components, neighbourhood_stats
 from hydrogrid.plans.water_balance import analysis_input, over_water_balance
 from hydrogrid.sources.tables import read_table
@@ -794,21 +794,18 @@ def annual_cap_spill(
     """Per cell and year, the water lost above the availability cap (the
     surplus that leaves the store) and the months in which it spilled.
 
-    A month spills max(0, previous availability + balance - cap) (the first
-    month: max(0, balance - cap)). With the running balance sum P and its
-    running maximum M, the total lost up to a month is max(0, M - cap), so a
-    month's spill is the increase of that total; two window passes per cell,
-    on the cell partitioning the water-balance rows already have.
+    The store is folded exactly over each cell's months from the stored
+    balance; a month's level before capping is the previous level plus its
+    balance, and it spills max(0, that level - cap).
     """
-    wb = with_month_index(_rows(spark, base_dir, wb))
-    w = Window.partitionBy(*CELL).orderBy("_mi").rowsBetween(Window.unboundedPreceding, 0)
-    lost = F.greatest(F.lit(0.0), F.max("_p").over(w) - F.lit(cap))
-    staged = wb.withColumn("_p", F.sum(B).over(w)).withColumn("_lost", lost)
-    spill = F.col("_lost") - F.coalesce(F.lag("_lost").over(Window.partitionBy(*CELL).orderBy("_mi")), F.lit(0.0))
-    per_month = staged.withColumn("_spill", F.greatest(spill, F.lit(0.0)))
+    rows = _rows(spark, base_dir, wb).select("cx", "cy", "year", "month", B)
+    store = capped_running_sum(rows, B, CELL, ["year", "month"], cap=cap, out="_s")
+    w = Window.partitionBy(*CELL).orderBy("year", "month")
+    level = F.coalesce(F.lag("_s").over(w), F.lit(0.0)) + F.col(B)
+    per_month = store.withColumn("_spill", F.greatest(level - F.lit(cap), F.lit(0.0)))
     out = per_month.groupBy("cx", "cy", "year").agg(
         F.sum("_spill").alias("spill_total"),
-        F.count_if(F.col("_spill") > 1e-9).alias("spill_months"),
+        F.count_if(F.col("_spill") > 0).alias("spill_months"),
         F.count(F.lit(1)).alias("months"),
     )
     return _coords(out).select("lon", "lat", "year", "months", "spill_months", "spill_total")
@@ -826,7 +823,7 @@ f AS (
   SELECT j.lon, j.lat, j.n, greatest(f.s + j.b - 100.0, 0.0), least(f.s + j.b, 100.0)
   FROM f JOIN j ON j.lon = f.lon AND j.lat = f.lat AND j.n = f.n + 1
 )
-SELECT j.lon, j.lat, j.year, count(*) AS months, count_if(coalesce(f.spill > 1e-9, false)) AS spill_months,
+SELECT j.lon, j.lat, j.year, count(*) AS months, count_if(coalesce(f.spill > 0, false)) AS spill_months,
        sum(f.spill) AS spill_total
 FROM j JOIN f ON j.lon = f.lon AND j.lat = f.lat AND j.n = f.n
 GROUP BY j.lon, j.lat, j.year
