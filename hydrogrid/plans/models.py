@@ -42,15 +42,23 @@ def seasonal_profiles(wb: DataFrame) -> DataFrame:
     )
 
 
-def kmeans_climate_zones(spark: SparkSession, base_dir: str, k: int = 6, seed: int = 7) -> DataFrame:
+def kmeans_climate_zones(
+    spark: SparkSession,
+    base_dir: str,
+    k: int = 6,
+    seed: int = 7,
+    wb: DataFrame | None = None,
+) -> DataFrame:
     """Climate zone of every cell of the water-balance table.
 
     Months a cell never observed are imputed with the mean over cells, the
     24 seasonal features are standardised, and k-means (k-means|| start,
-    fixed seed) assigns each cell a zone. Also returns the cell's annual
+    fixed seed) assigns each cell a zone. ``wb`` may be a stored water-balance
+    table read with :func:`hydrogrid.plans.water_balance.processed_input`. Also returns the cell's annual
     mean precipitation and evapotranspiration for reading the zones.
     """
-    profiles = seasonal_profiles(analysis_input(spark, base_dir))
+    rows = wb if wb is not None else analysis_input(spark, base_dir)
+    profiles = seasonal_profiles(rows)
     feats = [f"p_{m}" for m in MONTHS] + [f"e_{m}" for m in MONTHS]
     filled = [f"{c}_f" for c in feats]
     pipeline = Pipeline(
