@@ -53,9 +53,10 @@ def kmeans_climate_zones(
 
     Months a cell never observed are imputed with the mean over cells, the
     24 seasonal features are standardised, and k-means (k-means|| start,
-    fixed seed) assigns each cell a zone. ``wb`` may be a stored water-balance
-    table read with :func:`hydrogrid.plans.water_balance.processed_input`. Also returns the cell's annual
-    mean precipitation and evapotranspiration for reading the zones.
+    fixed seed) assigns each cell a zone. Also returns the cell's annual
+    mean precipitation and evapotranspiration for reading the zones. ``wb``
+    may be a stored water-balance table read with
+    :func:`hydrogrid.plans.water_balance.processed_input`.
     """
     rows = wb if wb is not None else analysis_input(spark, base_dir)
     profiles = seasonal_profiles(rows)
