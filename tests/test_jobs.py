@@ -87,3 +87,14 @@ def test_analyses_on_a_stored_table(spark, sf001, tmp_path):
         direct = fn(spark, sf001).toPandas()
         from_table = fn(spark, sf001, wb=stored).toPandas()
         assert_same_rows(from_table, direct, rtol=1e-12, atol=1e-12, key=key)
+
+
+def test_water_balance_partitioned_round_trip_is_lossless(spark, sf001, tmp_path):
+    from hydrogrid import schemas
+
+    out = str(tmp_path / "wb")
+    df = water_balance.water_balance_table(spark, sf001)
+    water_balance.write_water_balance(df, out)
+    back = spark.read.schema(schemas.WATER_BALANCE).parquet(out).select(*schemas.WATER_BALANCE.names)
+    assert back.schema == df.schema or [f.dataType for f in back.schema] == [f.dataType for f in df.schema]
+    assert_same_rows(back.toPandas(), df.toPandas(), rtol=0, atol=0, key=["lon", "lat", "year", "month"])
