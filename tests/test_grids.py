@@ -4,6 +4,8 @@ decoding staged granule files."""
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from hydrogrid import schemas
 from hydrogrid.operators.grids import flatten_granules, validate_granules
@@ -87,3 +89,31 @@ def test_hdf5_decoder_needs_h5py():
     if importlib.util.find_spec("h5py") is None:
         with pytest.raises(ImportError, match="h5py"):
             decode(b"not a granule")
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    nt=st.integers(1, 2),
+    nx=st.integers(1, 5),
+    ny=st.integers(1, 4),
+    order=st.sampled_from(["time,lat,lon", "time,lon,lat"]),
+    tile=st.sampled_from([3, 7, 65536]),
+)
+def test_flattening_places_every_value(spark, nt, nx, ny, order, tile):
+    import numpy as np
+
+    values = np.arange(nt * nx * ny, dtype=np.float32)
+    lon = [10.05 + 0.1 * i for i in range(nx)]
+    lat = [-5.05 + 0.1 * j for j in range(ny)]
+    row = _granule(order, values.tolist())
+    row.update({"time_start_sec": [JAN, FEB][:nt], "lon": lon, "lat": lat})
+    got = flatten_granules(_frame(spark, [row]), ["precipitation"], tile_size=tile).collect()
+    assert len(got) == nt * nx * ny
+    assert len({(r.time, r.lon, r.lat) for r in got}) == nt * nx * ny
+    shape = (nt, ny, nx) if order == "time,lat,lon" else (nt, nx, ny)
+    cube = values.reshape(shape)
+    times = [dt.datetime(2023, 1, 1), dt.datetime(2023, 2, 1)]
+    for r in got:
+        t, i, j = times.index(r.time), lon.index(r.lon), lat.index(r.lat)
+        expected = cube[t, j, i] if order == "time,lat,lon" else cube[t, i, j]
+        assert r.precipitation == expected
