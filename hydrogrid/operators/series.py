@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hydrogrid import session
 from hydrogrid.functions.timefn import month_index
 
 
@@ -149,6 +150,7 @@ def apply_per_cell(
     is small (one row per month), so a group always fits one Python worker.
     """
     order = list(order)
+    session.ship_package(df.sparkSession)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return fn(pdf.sort_values(order, kind="stable").reset_index(drop=True))

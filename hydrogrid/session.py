@@ -9,16 +9,42 @@ refreshes) store it under the shared folder the cluster names in
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (pandas functions and
+    granule decoders run there), once per application.
+
+    The package is zipped on the driver and added with ``addPyFile``, which
+    Spark distributes to every executor; jobs submitted with the package in
+    ``--py-files`` are unaffected.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="hydrogrid-package-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "hydrogrid"), "zip",
+        root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir),
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC, which all month arithmetic assumes."""
+    """Pin the session time zone to UTC, which all month arithmetic assumes,
+    and make the package importable in Python workers."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
     return spark
 
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from hydrogrid import schemas
+from hydrogrid import schemas, session
 
 Decoded = dict
 
@@ -146,6 +146,7 @@ def read_granules(
     null for that granule. Each file is decoded whole by one task, so granule
     files should stay well below the 2 GB ``binaryFile`` limit.
     """
+    session.ship_package(spark)
     reader = spark.read.format("binaryFile")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
