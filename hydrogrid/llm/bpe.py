@@ -36,11 +36,7 @@ def merge(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) ->
     n = len(symbols)
     after = [*range(1, n + 1)]
     before = [*range(-1, n - 1)]
-    queue = []
-    for i in range(n - 1):
-        found = merges.get((symbols[i], symbols[i + 1]))
-        if found:
-            queue.append((found[0], i, found[1], symbols[i], symbols[i + 1]))
+    queue = [(found[0], i, found[1], *pair) for i, pair in enumerate(zip(symbols, symbols[1:])) if (found := merges.get(pair))]
     heapify(queue)
     while queue:
         _, i, merged, left, right = heappop(queue)
@@ -51,14 +47,14 @@ def merge(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) ->
         k = after[i] = after[j]
         if k < n:
             before[k] = i
-            found = merges.get((merged, symbols[k]))
-            if found:
-                heappush(queue, (found[0], i, found[1], merged, symbols[k]))
+            pair = merged, symbols[k]
+            if found := merges.get(pair):
+                heappush(queue, (found[0], i, found[1], *pair))
         h = before[i]
         if h >= 0:
-            found = merges.get((symbols[h], merged))
-            if found:
-                heappush(queue, (found[0], h, found[1], symbols[h], merged))
+            pair = symbols[h], merged
+            if found := merges.get(pair):
+                heappush(queue, (found[0], h, found[1], *pair))
     return [s for s in symbols if s >= 0]
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrogrid.llm import bpe, html_text, mixing, quality_rules, substring_dedup, token_counts
+from hydrogrid.llm import bpe, html_text, jaccard_join, mixing, quality_rules, substring_dedup, token_counts
 from hydrogrid.llm.storage import table
 from hydrogrid.llm.vocabulary import tokenizer_path
 
@@ -51,3 +51,8 @@ def page_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main text of every page."""
     out = html_text.extract_text(table(spark, base_dir, "pages").select("page_id", "url", "html"))
     return out.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group of near-duplicates of each document, named by its smallest id."""
+    return jaccard_join.near_duplicates(table(spark, base_dir, "documents"))

@@ -36,6 +36,7 @@ CHUNK_BYTES = 2 << 20
 BUCKET_BYTES = 16 << 20
 
 SEEN_SCHEMA = "chunk long, hashes binary"
+SENT_SCHEMA = "bucket long, chunk long, hashes binary, docs binary, counts binary"
 _SENT = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), ("hashes", pa.binary()), ("docs", pa.binary()), ("counts", pa.binary())])
 
 
@@ -52,33 +53,45 @@ def sorted_rows(chunk: pa.Table) -> tuple[np.ndarray, list[bytes | None]]:
     return chunk.column("id").to_numpy(), ta.binary_rows(chunk.column("text"))
 
 
-def sent_hashes(chunk: int, hashes: np.ndarray, ids: np.ndarray, buckets: int) -> pa.Table:
-    """One row per bucket with a chunk's distinct hashes and the smallest id of each.
+def packed(chunk: int, hashes: np.ndarray, ids: np.ndarray, buckets: int) -> pa.Table:
+    """One row per bucket with hashes and their ids, where equal ids follow each other.
 
-    ``hashes`` and ``ids`` must be in ascending order of the id. Hashes are
-    sent in that order too, so that an id is written once with a count.
+    An id is written once with a count, so a hash takes about eight bytes.
     """
-    _, first = ta.first_of_each(hashes)
-    first.sort()
-    hashes, ids = hashes[first], ids[first]
     bucket = (hashes % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     hashes, ids, bucket = hashes[order], ids[order], bucket[order]
     edges = np.concatenate([np.flatnonzero(np.diff(bucket, prepend=-1)), [len(bucket)]])
     rows = []
     for a, b in zip(edges[:-1], edges[1:]):
-        new = np.flatnonzero(np.diff(ids[a:b], prepend=ids[a] - 1))
+        new = np.flatnonzero(np.concatenate([[True], ids[a + 1 : b] != ids[a : b - 1]]))
         counts = np.diff(np.append(new, b - a)).astype(np.int32)
         rows.append((int(bucket[a]), chunk, hashes[a:b].tobytes(), ids[a:b][new].tobytes(), counts.tobytes()))
     return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, _SENT.types)], schema=_SENT)
 
 
+def unpacked(bucket: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    """Hashes of each row of a bucket, and the ids of all of them."""
+    sent = [np.frombuffer(x, np.uint64) for x in bucket.column("hashes").to_pylist()]
+    ids = [np.repeat(np.frombuffer(d, np.int64), np.frombuffer(n, np.int32)) for d, n in zip(bucket.column("docs").to_pylist(), bucket.column("counts").to_pylist())]
+    return sent, np.concatenate(ids)
+
+
+def sent_hashes(chunk: int, hashes: np.ndarray, ids: np.ndarray, buckets: int) -> pa.Table:
+    """A chunk's distinct hashes with the smallest id of each, packed by bucket.
+
+    ``hashes`` and ``ids`` must be in ascending order of the id.
+    """
+    _, first = ta.first_of_each(hashes)
+    first.sort()
+    return packed(chunk, hashes[first], ids[first], buckets)
+
+
 def seen_earlier(bucket: pa.Table) -> pa.Table:
     """Per chunk, the hashes of a bucket for which another chunk has a smaller id."""
     chunks = bucket.column("chunk").to_numpy()
-    sent = [np.frombuffer(x, np.uint64) for x in bucket.column("hashes").to_pylist()]
-    ids = [np.repeat(np.frombuffer(d, np.int64), np.frombuffer(n, np.int32)) for d, n in zip(bucket.column("docs").to_pylist(), bucket.column("counts").to_pylist())]
-    hashes, ids = np.concatenate(sent), np.concatenate(ids)
+    sent, ids = unpacked(bucket)
+    hashes = np.concatenate(sent)
     order = np.argsort(hashes)
     ordered = hashes[order]
     starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
@@ -172,7 +185,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     """
     prepare(docs.sparkSession)
     chunks, total = in_chunks(docs, id_column, text_column)
-    sent = chunks.groupBy("chunk").applyInArrow(_chunk_hashes(size, storage.parts(total, BUCKET_BYTES)), "bucket long, chunk long, hashes binary, docs binary, counts binary")
+    sent = chunks.groupBy("chunk").applyInArrow(_chunk_hashes(size, storage.parts(total, BUCKET_BYTES)), SENT_SCHEMA)
     seen = sent.groupBy("bucket").applyInArrow(seen_earlier, SEEN_SCHEMA)
     out = chunks.groupBy("chunk").cogroup(seen.groupBy("chunk")).applyInArrow(_cut(size), "id long, n_words long, n_removed long, removed array<int>, kept string")
     return out.withColumnRenamed("id", id_column)
