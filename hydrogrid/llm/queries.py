@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrogrid.llm import bpe, html_text, jaccard_join, mixing, quality_rules, substring_dedup, token_counts
+from hydrogrid.llm import bpe, html_text, jaccard_join, mixing, quality_rules, substring_dedup, suffix_dedup, token_counts
 from hydrogrid.llm.storage import table
 from hydrogrid.llm.vocabulary import tokenizer_path
 
@@ -56,3 +56,9 @@ def page_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group of near-duplicates of each document, named by its smallest id."""
     return jaccard_join.near_duplicates(table(spark, base_dir, "documents"))
+
+
+def suffix_dedup_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes that each document loses because an earlier document holds the same 50-byte string."""
+    out = suffix_dedup.remove_repeated_strings(table(spark, base_dir, "documents"))
+    return out.select("doc_id", "n_bytes", "n_removed", (F.size("removed") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -28,7 +28,7 @@ _SEPARATOR[[0x20, 9, 10, 11, 12, 13]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 #: A fixed random code for each byte value, so that texts differing in few bits hash far apart.
-_BYTE_CODE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * U64(2) + U64(1)
+BYTE_CODE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * U64(2) + U64(1)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -100,7 +100,7 @@ def word_codes(t: Texts) -> np.ndarray:
     """A 64-bit code for each word that depends on its bytes alone."""
     sums = np.empty(len(t.data) + 1, dtype=U64)
     sums[0] = 0
-    np.cumsum(_BYTE_CODE[t.data] * powers(BASE, len(t.data)), dtype=U64, out=sums[1:])
+    np.cumsum(BYTE_CODE[t.data] * powers(BASE, len(t.data)), dtype=U64, out=sums[1:])
     codes = (sums[t.ends] - sums[t.starts]) * powers(BASE_INVERSE, len(t.data) + 1)[t.starts]
     return mix(codes ^ (t.ends - t.starts).astype(U64))
 
