@@ -120,10 +120,9 @@ def encode(df: DataFrame, path: str, text_column: str = "text", ids_column: str
 
     ``path`` names a byte-level vocabulary file on the machine that plans the
     query. Null and empty texts have no ids and decode to the empty string.
-    All other columns stay, in place; the new ones must not exist yet.
+    Other columns stay; those named like a new one are replaced.
     """
-    if {ids_column, decoded_column} & set(df.columns):
-        raise ValueError("the new columns exist already")
+    df = df.drop(*filter(None, (ids_column, decoded_column)))
     prepare(df.sparkSession)
     shared, at = vocabulary.share(df.sparkSession, path), df.columns.index(text_column)
     names = [ids_column, *([decoded_column] if decoded_column else [])]
@@ -143,6 +142,7 @@ def encode(df: DataFrame, path: str, text_column: str = "text", ids_column: str
 
 def decode(df: DataFrame, path: str, ids_column: str = "token_ids", text_column: str = "decoded") -> DataFrame:
     """Append the text that an array of token ids stands for (null: the empty string)."""
+    df = df.drop(text_column)
     prepare(df.sparkSession)
     shared, at = vocabulary.share(df.sparkSession, path), df.columns.index(ids_column)
 

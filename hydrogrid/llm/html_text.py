@@ -167,11 +167,11 @@ def extract_text(pages: DataFrame, html_column: str = "html", text_column: str =
     """Replace the html column by the page's main text.
 
     Null, empty and text-free pages give the empty string. Unclosed and stray
-    tags are accepted. Other columns stay.
+    tags are accepted. Other columns stay; one named like ``text_column`` is
+    replaced.
     """
     prepare(pages.sparkSession)
-    if text_column != html_column and text_column in pages.columns:
-        raise ValueError(f"{text_column} exists already")
+    pages = pages if text_column == html_column else pages.drop(text_column)
     at = pages.columns.index(html_column)
     names = [text_column if i == at else c for i, c in enumerate(pages.columns)]
 

@@ -90,5 +90,7 @@ def copies(docs: DataFrame, id_column: str = "doc_id", source_column: str = "sou
 
 def mix_sources(docs: DataFrame, id_column: str = "doc_id", source_column: str = "source", **options: object) -> DataFrame:
     """The documents of the mix, each as often as it is taken, with their own columns."""
-    taken = copies(docs, id_column, source_column, **options).where("copies > 0").select(F.col(id_column).alias("_taken_id"), "copies")
-    return docs.join(taken, docs[id_column] == taken["_taken_id"]).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*[docs[c] for c in docs.columns])
+    taken = copies(docs, id_column, source_column, **options).where("copies > 0").select(F.col(id_column).alias("id"), "copies")
+    rows = docs.select(F.col(id_column).alias("id"), F.struct(*[F.col(c) for c in docs.columns]).alias("row"))
+    each = rows.join(taken, "id").select("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
+    return each.select("row.*")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrogrid.llm import bpe, html_text, jaccard_join, mixing, quality_rules, substring_dedup, suffix_dedup, token_counts
+from hydrogrid.llm import bpe, embedding_dedup, html_text, jaccard_join, line_dedup, mixing, quality_rules, substring_dedup, suffix_dedup, token_counts
 from hydrogrid.llm.storage import table
 from hydrogrid.llm.vocabulary import tokenizer_path
 
@@ -62,3 +62,15 @@ def suffix_dedup_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bytes that each document loses because an earlier document holds the same 50-byte string."""
     out = suffix_dedup.remove_repeated_strings(table(spark, base_dir, "documents"))
     return out.select("doc_id", "n_bytes", "n_removed", (F.size("removed") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and group of each embedding, and whether it stays when one vector of a group is kept."""
+    out = embedding_dedup.link_vectors(table(spark, base_dir, "embeddings"))
+    return out.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def line_dedup_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document without the runs of lines that an earlier one already has."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs).select("doc_id", "n_removed_lines", "text")

@@ -119,13 +119,13 @@ def count_tokens(df: DataFrame, path: str, text_column: str = "text", count_colu
     """Replace the text column by the number of its tokens.
 
     ``path`` names a vocabulary file with word ends on the machine that plans
-    the query. Null and empty texts have no tokens. Other columns stay.
+    the query. Null and empty texts have no tokens. Other columns
+    stay; one named like ``count_column`` is replaced.
     """
+    df = df if text_column == count_column else df.drop(count_column)
     prepare(df.sparkSession)
     shared, at = vocabulary.share(df.sparkSession, path), df.columns.index(text_column)
     names = [count_column if c == text_column else c for c in df.columns]
-    if len(set(names)) < len(names):
-        raise ValueError(f"{count_column} exists already")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         c = counter(shared.value)
