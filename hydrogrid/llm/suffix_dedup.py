@@ -35,6 +35,9 @@ GRAM = 20
 #: Depth in bytes of the quicksort; strings that agree so far go to blind tries.
 SHALLOW = 32
 
+#: Bytes of text behind the pieces of one bucket; sorting takes about a hundred bytes of memory for each byte of a piece.
+BUCKET_BYTES = 4 << 20
+
 PIECES_SCHEMA = "bucket long, chunk long, ids binary, starts binary, lengths binary, data binary"
 SPANS_SCHEMA = "chunk long, spans binary"
 
@@ -278,7 +281,7 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
     """
     prepare(docs.sparkSession)
     chunks, total = passages.in_chunks(docs, id_column, text_column)
-    buckets = storage.parts(total, passages.BUCKET_BYTES)
+    buckets = storage.parts(total, BUCKET_BYTES)
     dealt = chunks.groupBy("chunk")
     shared = dealt.applyInArrow(_anchors_sent(buckets), passages.SENT_SCHEMA).groupBy("bucket").applyInArrow(_shared_anchors, passages.SEEN_SCHEMA)
     pieces = dealt.cogroup(shared.groupBy("chunk")).applyInArrow(_pieces_sent(buckets), PIECES_SCHEMA)
