@@ -257,10 +257,12 @@ def _verified(bucket: pa.Table) -> pa.Table:
     return pa.table({"a": np.concatenate(out_a), "b": np.concatenate(out_b)})
 
 
-def _group_cells(bucket: pa.Table) -> pa.Table:
-    bucket = bucket.sort_by([("component", "ascending"), ("id", "ascending")])
-    rows, cell = cells(bucket.column("component").to_numpy(), GROUP_BLOCK)
-    return pa.table({"cell": cell, "id": bucket.column("id").to_numpy()[rows]})
+def group_cells(groups: DataFrame, block: int = GROUP_BLOCK) -> DataFrame:
+    """(cell, id): members of each group, in one cell or in one for every pair of blocks."""
+    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    dealt = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    partners = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).where("blocks = 1 or partner <> block")
+    return partners.select(F.xxhash64("component", F.least("block", "partner"), F.greatest("block", "partner")).alias("cell"), "id")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -283,9 +285,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         return cells_.withColumn("bucket", F.pmod(F.xxhash64("cell"), F.lit(4 * buckets))).groupBy("bucket")
 
     maybe = by_cell(storage.stored(shared, "signatures").join(sets, "set_id").select("cell", "id", "n_shingles", "sketch")).applyInArrow(_candidates, "a long, b long")
-    groups = components(maybe)
-    placed = groups.withColumn("bucket", F.pmod(F.xxhash64("component"), F.lit(4 * buckets))).groupBy("bucket").applyInArrow(_group_cells, "cell long, id long")
-    links = by_cell(placed.join(docs, "id").select("cell", "id", "text")).applyInArrow(_verified, "a long, b long")
+    links = by_cell(group_cells(components(maybe)).join(docs, "id").select("cell", "id", "text")).applyInArrow(_verified, "a long, b long")
     found = components(links)
     of_set = sets.join(found, "id", "left").select("set_id", F.coalesce("component", "id").alias("component_id"))
     return profile.drop("sketch").join(of_set, "set_id", "left").select(F.col("id").alias(id_column), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))

@@ -107,6 +107,7 @@ def judge(docs: DataFrame, text_column: str = "text", host_column: str = "source
     """
     names = docs.columns if keep is None else keep
     measured = storage.stored(measure(docs, text_column).select(*names, *MEASURES, "base_failed"), "quality")
-    rates = host_rates(measured, host_column).select(F.col("host").alias("_host"), F.col("rate").alias("host_rate"))
+    # Written first, so that Spark knows its size: few hosts are broadcast, many are joined by shuffle.
+    rates = storage.stored(host_rates(measured, host_column).select(F.col("host").alias("_host"), F.col("rate").alias("host_rate")), "hosts")
     out = measured.join(rates, F.col(host_column) == F.col("_host"), "left").drop("_host")
     return out.withColumn("kept", ~F.col("base_failed") & (F.coalesce("host_rate", F.lit(0.0)) <= MAX_HOST_FAILURES))
