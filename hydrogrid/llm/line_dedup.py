@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrogrid.llm import text_arrays as ta
+from hydrogrid.llm.storage import stored
 from hydrogrid.session import prepare
 
 #: Words of the shortest run that is deleted.
@@ -104,9 +105,12 @@ def _common(mine: Column, first: Column) -> Column:
 
 def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """(id, first, last): runs of lines that occur earlier, as positions among the lines with words."""
-    marks = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).mapInArrow(_marks(min_words), f"mark long, id long, line long, words long, before {_LINES}, after {_LINES}")
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    marks = stored(texts.mapInArrow(_marks(min_words), f"mark long, id long, line long, words long, before {_LINES}, after {_LINES}"), "fingerprints")
     place = F.struct("id", "line")
-    origin = marks.groupBy("mark").agg(F.min_by(F.struct("id", "line", "before", "after"), place).alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n")
+    first = marks.groupBy("mark").agg(F.min_by(F.struct("id", "line", "before", "after"), place).alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Read back, so that both sides of the join are shuffled for it alone and a common line can be split.
+    origin = stored(first, "first-fingerprints")
     matches = marks.join(origin, "mark").where((F.col("id") != F.col("origin.id")) | (F.col("line") != F.col("origin.line")))
     matches = matches.withColumns({"up": _common(F.col("before"), F.col("origin.before")), "down": _common(F.col("after"), F.col("origin.after"))})
     enough = F.col("words") + F.col("up.words") + F.col("down.words") >= min_words
