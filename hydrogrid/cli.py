@@ -58,7 +58,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         water_balance.write_water_balance(water_balance.water_balance_table(spark, t), out)
     elif args.job == "refresh-water-balance":
         streaming_jobs.refresh_water_balance(
-            spark, t, t, args.state, "land_surface.parquet", "precip_monthly.parquet"
+            spark, f"{t}/land_surface.parquet", f"{t}/precip_monthly.parquet", args.state
         )
     elif args.job == "ingest-land":
         report = ingest.run_ingest_land(spark, t, out, args.start, args.end)

@@ -55,25 +55,30 @@ def missing_count(v: str) -> Column:
     ).otherwise(F.lit(0))
 
 
-def validate_granules(dense: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """One row per granule: expected size, status and share of missing values.
-
-    status is the first that applies: bad_axis_order, no_variables,
-    shape_mismatch, ok. missing_share is over all present arrays, null unless
-    the status is ok.
-    """
-    n = expected_size()
+def granule_status(variables: Sequence[str]) -> F.Column:
+    """The first fault of a granule: bad_axis_order, no_variables, shape_mismatch; or ok."""
     present = [F.col(v).isNotNull() for v in variables]
     any_present = present[0]
     for p in present[1:]:
         any_present = any_present | p
     mismatch = ~shape_ok(variables)
-    status = (
+    return (
         F.when(~F.coalesce(F.col("axis_order").isin(*AXIS_ORDERS), F.lit(False)), F.lit("bad_axis_order"))
         .when(~any_present, F.lit("no_variables"))
         .when(mismatch, F.lit("shape_mismatch"))
         .otherwise(F.lit("ok"))
     )
+
+
+def validate_granules(dense: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """One row per granule: expected size, status and share of missing values.
+
+    status is the first that applies: bad_axis_order, no_variables,
+    shape_mismatch, ok. missing_share is over all present arrays, null unless
+    the status is ok.
+    """
+    n = expected_size()
+    status = granule_status(variables)
     missing = sum((missing_count(v) for v in variables), F.lit(0)).cast("double")
     total = sum(
         (F.when(F.col(v).isNotNull(), F.size(v)).otherwise(F.lit(0)) for v in variables), F.lit(0)
@@ -83,7 +88,7 @@ def validate_granules(dense: DataFrame, variables: Sequence[str]) -> DataFrame:
         "short_name",
         n.alias("expected"),
         status.alias("status"),
-        F.when(status == "ok", missing / total).alias("missing_share"),
+        F.when(status == "ok", F.try_divide(missing, total)).alias("missing_share"),
     )
 
 

@@ -75,7 +75,8 @@ def overlapping_by_month(
     """
     ls, le = left_span
     rs, re = right_span
-    lx = left.withColumn("_m", F.explode(month_buckets(F.col(ls), F.col(le))))
+    # A reversed interval overlaps what spans it whole, so its months count too.
+    lx = left.withColumn("_m", F.explode(month_buckets(F.least(ls, le), F.greatest(ls, le))))
     rx = right.withColumn("_m", F.explode(month_buckets(F.col(rs), F.col(re))))
     joined = lx.join(rx, [*keys, "_m"])
     return joined.where(

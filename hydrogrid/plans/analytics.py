@@ -31,11 +31,13 @@ B = "balanco_hidrico"
 A = "disponibilidade_hidrica"
 
 
-def _rows(spark: SparkSession, base_dir: str, wb: DataFrame | None) -> DataFrame:
+def _rows(spark: SparkSession, base_dir: str, wb: DataFrame | None, *columns: str) -> DataFrame:
     """The water-balance rows to analyse: ``wb`` when given (for example a
     stored table read with :func:`hydrogrid.plans.water_balance.processed_input`),
-    else computed from the tables in ``base_dir``."""
-    return wb if wb is not None else analysis_input(spark, base_dir)
+    else computed from the tables in ``base_dir``. ``columns`` names what an
+    analysis needs beside precipitation, evapotranspiration and balance: land
+    variables, or the availability, which takes a further shuffle."""
+    return wb if wb is not None else analysis_input(spark, base_dir, columns, A in columns)
 
 
 def _coords(df: DataFrame) -> DataFrame:
@@ -58,7 +60,7 @@ def monthly_box_summary(
     wb: DataFrame | None = None,
 ) -> DataFrame:
     """Per month: cells, box-wide means and counts at the cap and below zero."""
-    wb = _rows(spark, base_dir, wb)
+    wb = _rows(spark, base_dir, wb, A)
     return wb.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("cells"),
         F.avg(P).alias("precip_mean"),
@@ -126,7 +128,7 @@ def coarse_grid_aggregate(
     wb: DataFrame | None = None,
 ) -> DataFrame:
     """The 0.1-degree balance aggregated to 1-degree blocks per month."""
-    wb = _rows(spark, base_dir, wb)
+    wb = _rows(spark, base_dir, wb, A)
     return wb.groupBy(
         F.floor("lon").cast("int").alias("block_lon"),
         F.floor("lat").cast("int").alias("block_lat"),
@@ -267,7 +269,7 @@ def annual_cell_balance(
     wb: DataFrame | None = None,
 ) -> DataFrame:
     """Yearly totals per cell and the availability at the year's last month."""
-    wb = _rows(spark, base_dir, wb)
+    wb = _rows(spark, base_dir, wb, A)
     out = wb.groupBy("cx", "cy", "year").agg(
         F.count(F.lit(1)).alias("months"),
         F.sum(P).alias("precip_total"),
@@ -317,7 +319,7 @@ def latest_availability(
     wb: DataFrame | None = None,
 ) -> DataFrame:
     """Each cell's most recent availability at or before the chosen month."""
-    wb = with_month_index(_rows(spark, base_dir, wb))
+    wb = with_month_index(_rows(spark, base_dir, wb, A))
     limit = as_of_year * 12 + as_of_month
     best = (
         wb.where(F.col("_mi") <= limit)
@@ -341,7 +343,7 @@ def month_over_month_change(
     wb: DataFrame | None = None,
 ) -> DataFrame:
     """Change in availability since the cell's previous available month."""
-    wb = with_month_index(_rows(spark, base_dir, wb))
+    wb = with_month_index(_rows(spark, base_dir, wb, A))
     w = Window.partitionBy(*CELL).orderBy("_mi")
     return wb.select(
         "lon",
@@ -390,7 +392,7 @@ FROM wb WINDOW w AS (PARTITION BY lon, lat ORDER BY year * 12 + month
 
 def deficit_episodes(spark: SparkSession, base_dir: str, wb: DataFrame | None = None) -> DataFrame:
     """Maximal runs of negative availability in consecutive months per cell."""
-    wb = _rows(spark, base_dir, wb)
+    wb = _rows(spark, base_dir, wb, A)
     runs = consecutive_runs(wb, CELL, F.col(A) < 0)
     episodes = runs.groupBy("cx", "cy", "_run").agg(
         F.min("_mi").alias("_s"),
@@ -515,7 +517,7 @@ def forcing_vs_satellite_correlation(
 ) -> DataFrame:
     """Per cell, Pearson correlation of the land model's rainfall forcing and
     the satellite precipitation across months."""
-    wb = _rows(spark, base_dir, wb)
+    wb = _rows(spark, base_dir, wb, "Rainf_f_tavg")
     ok = F.col("Rainf_f_tavg").isNotNull() & ~F.isnan("Rainf_f_tavg")
     x = F.when(ok, F.col("Rainf_f_tavg"))
     y = F.when(ok, F.col(P))
@@ -579,7 +581,7 @@ def availability_percentiles(
 
     Only the distinct values holding the needed positions are read; rows are
     never gathered per month."""
-    wb = _rows(spark, base_dir, wb).select("year", "month", A)
+    wb = _rows(spark, base_dir, wb, A).select("year", "month", A)
     positions = value_positions(wb, ["year", "month"], A)
     return positions.groupBy("year", "month").agg(
         interpolated_percentile(A, 0.5).alias("p50"), interpolated_percentile(A, 0.9).alias("p90")
@@ -605,7 +607,7 @@ def approx_availability_quantiles(
     1 / ``accuracy`` (well inside 1%); it aggregates partially before the
     shuffle, so a huge month costs no more than a small one.
     """
-    wb = _rows(spark, base_dir, wb)
+    wb = _rows(spark, base_dir, wb, A)
     q = F.percentile_approx(A, [0.5, 0.9], accuracy)
     return wb.groupBy("year", "month").agg(q.alias("_q")).select(
         "year", "month", F.col("_q")[0].alias("q50"), F.col("_q")[1].alias("q90")

@@ -27,6 +27,7 @@ from hydrogrid.operators.grids import flatten_granules, validate_granules
 from hydrogrid.operators.joins import bounded_broadcast, overlapping_by_month
 from hydrogrid.sources import sinks
 from hydrogrid.sources.tables import read_table
+from hydrogrid.streaming.common import read_or_empty
 
 VARIABLES = ("precipitation", "randomError", "Evap_tavg", "Tair_f_tavg")
 LAND = schemas.LAND_PRODUCT
@@ -187,6 +188,24 @@ def ingest_land_rows(
     return rows, IngestReport(unusable=report)
 
 
+def merge_granules(rows: DataFrame, path: str) -> None:
+    """Add the rows of granules to a table partitioned by year and month.
+
+    A month can hold rows of several granules, and a granule can span months.
+    Stored rows of granules outside this run stay; those of its own granules
+    are replaced, so a rerun changes nothing.
+    """
+    spark = rows.sparkSession
+    new = f"{session.scratch_dir(spark, 'ingest')}/new"
+    rows.write.parquet(new)
+    rows = spark.read.schema(rows.schema).parquet(new)
+    stored = read_or_empty(spark, path, rows.schema)
+    others = stored.join(rows.select("year", "month").distinct(), ["year", "month"], "left_semi").join(rows.select("granule_id").distinct(), "granule_id", "left_anti")
+    merged = f"{session.scratch_dir(spark, 'ingest')}/merged"
+    rows.unionByName(others.select(*rows.columns)).write.parquet(merged)
+    sinks.write_partitioned(spark.read.schema(rows.schema).parquet(merged), path)
+
+
 def ingest_land(
     spark: SparkSession, base_dir: str, start: date = date(2023, 1, 1), end: date = date(2023, 1, 31)
 ) -> DataFrame:
@@ -199,11 +218,11 @@ def ingest_land(
 def run_ingest_land(
     spark: SparkSession, base_dir: str, out_path: str, start: date, end: date
 ) -> IngestReport:
-    """Ingest and write partitioned by year and month, replacing only the
-    months written. Returns the report of entries left out."""
+    """Ingest into a table partitioned by year and month; rows that other
+    granules left in the same months stay. Returns the report of entries left out."""
     catalog, dense = _tables(spark, base_dir, "granule_catalog", "dense_granules")
     rows, report = ingest_land_rows(catalog, dense, start, end)
-    sinks.write_partitioned(rows, out_path)
+    merge_granules(rows, out_path)
     return report
 
 
@@ -292,19 +311,20 @@ class MissingMonthsError(RuntimeError):
 def run_ingest_precipitation(
     spark: SparkSession, base_dir: str, out_path: str, fail_on_missing: bool = True
 ) -> IngestReport:
-    """Ingest and write partitioned by year and month (only months written
-    are replaced). Fails naming the requested months without a usable
-    granule, unless ``fail_on_missing`` is false."""
+    """Ingest into a table partitioned by year and month; rows that other
+    granules left in the same months stay. Fails when requested months have no
+    usable granule, unless ``fail_on_missing`` is false: the error names
+    them, and the folder where they are stored."""
     requests, catalog, dense = _tables(spark, base_dir, "fetch_requests", "granule_catalog", "dense_granules")
     rows, report = ingest_precipitation_rows(requests, catalog, dense)
     if fail_on_missing:
-        named = report.missing_months.orderBy("first_day").limit(100).collect()
+        listed = session.scratch_dir(spark, "missing_months")
+        report.missing_months.write.parquet(listed)
+        # Distinct calendar months: a few hundred at most, so the message names them all.
+        named = [r.first_day.isoformat() for r in spark.read.parquet(listed).orderBy("first_day").collect()]
         if named:
-            total = report.missing_months.count()
-            listed = ", ".join(r.first_day.isoformat() for r in named)
-            more = f" and {total - len(named)} more" if total > len(named) else ""
-            raise MissingMonthsError(f"no usable granule for {total} months: {listed}{more}")
-    sinks.write_partitioned(rows, out_path)
+            raise MissingMonthsError(f"no usable granule for {len(named)} months (also in {listed}): {', '.join(named)}")
+    merge_granules(rows, out_path)
     return report
 
 

@@ -17,6 +17,8 @@ No other shuffle and no Python run.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,6 +106,8 @@ def water_balance(
     precipitation_factor=units.PRECIPITATION_FACTOR,
     evapotranspiration_factor=units.EVAPOTRANSPIRATION_FACTOR,
     keep_cell_keys: bool = False,
+    variables: Sequence[str] | None = None,
+    availability: bool = True,
 ) -> DataFrame:
     """The 36-column processed table from the long land and precipitation tables.
 
@@ -113,19 +117,27 @@ def water_balance(
     in Celsius; date = Unix seconds of the land time. Arithmetic is in double
     and narrowed to the output types once, after the running availability.
     Factors may be Columns over ``year``/``month`` for calendar-exact units.
+
+    ``variables`` limits the land variables that are passed through (default:
+    all), and without ``availability`` the running balance is left out. The
+    fold of the running balance packs a cell's rows together, which hides
+    unused columns from Spark, so readers of a few columns should name them.
     """
-    aligned = align_cell_months(
-        _land_rows(land, box), usable_precip(precip, box)
-    )
+    passed = [v for v in schemas.PASS_THROUGH_VARIABLES if variables is None or v in variables]
+    soil = [(k, c) for k, c in schemas.SOIL_TEMPERATURES if variables is None or c in variables]
+    fields = ("time", "Evap_tavg", *passed, *(k for k, _ in soil))
+    aligned = align_cell_months(_land_rows(land, box, fields), usable_precip(precip, box), fields)
     staged = aligned.select(
         *CELL_MONTH,
         "land",
         units.scale("value", precipitation_factor).alias("_precip"),
         units.scale("land.Evap_tavg", evapotranspiration_factor).alias("_evap"),
     ).withColumn("_balance", F.col("_precip") - F.col("_evap"))
-    series = capped_running_sum(
-        staged, "_balance", CELL, ["year", "month"], cap=cap, out="disponibilidade_hidrica"
-    )
+    series = staged
+    if availability:
+        series = capped_running_sum(
+            staged, "_balance", CELL, ["year", "month"], cap=cap, out="disponibilidade_hidrica"
+        )
     out = with_coordinates(series).select(
         *(["cx", "cy"] if keep_cell_keys else []),
         "lon",
@@ -133,15 +145,15 @@ def water_balance(
         "year",
         "month",
         F.col("_precip").cast("float").alias("precipitation"),
-        *(F.col(f"land.{v}").alias(v) for v in schemas.PASS_THROUGH_VARIABLES),
+        *(F.col(f"land.{v}").alias(v) for v in passed),
         *(
             units.kelvin_to_celsius(f"land.{k}").cast("float").alias(c)
-            for k, c in schemas.SOIL_TEMPERATURES
+            for k, c in soil
         ),
         unix_seconds_utc("land.time").alias("date"),
         F.col("_evap").cast("float").alias("evapotranspiracao"),
         F.col("_balance").cast("float").alias("balanco_hidrico"),
-        "disponibilidade_hidrica",
+        *(["disponibilidade_hidrica"] if availability else []),
     )
     return out
 
@@ -173,12 +185,15 @@ def write_water_balance(df: DataFrame, path: str) -> None:
     )
 
 
-def analysis_input(spark: SparkSession, base_dir: str) -> DataFrame:
+def analysis_input(
+    spark: SparkSession, base_dir: str, variables: Sequence[str] = (), availability: bool = False
+) -> DataFrame:
     """Water-balance rows with float columns widened to double, as the
-    analysis queries read them. Keeps the integer cell keys ``cx``/``cy``,
+    analysis queries read them, with only the land variables and, if asked
+    for, the running availability that an analysis needs. Keeps the integer cell keys ``cx``/``cy``,
     by which the rows are already hash-partitioned."""
     land, precip = read_inputs(spark, base_dir)
-    wb = water_balance(land, precip, keep_cell_keys=True)
+    wb = water_balance(land, precip, keep_cell_keys=True, variables=variables, availability=availability)
     return wb.select(
         *(
             F.col(f.name).cast("double").alias(f.name)

@@ -75,9 +75,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one run of a job."""
+    """A new, unique folder under the checkpoint root for one run of a job;
+    the first write creates it."""
     root = checkpoint_root(spark)
-    path = f"{root}/hydrogrid/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/hydrogrid/{name}-{uuid.uuid4().hex[:12]}"

@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from hydrogrid import session
 from hydrogrid.sources import sinks
 
 
+#: Column that names the batch in copies of rows about to be stored.
+BATCH = "_batch"
+
+
 def table_stream(
     spark: SparkSession,
     location: str,
@@ -50,26 +53,32 @@ def launch(writers, trigger: dict | None = None):
     return queries
 
 
-def table_file_stream(spark: SparkSession, base_dir: str, name: str, schema, **kwargs) -> DataFrame:
-    """Stream the table file ``<base_dir>/<name>.parquet``."""
-    return table_stream(spark, base_dir, schema, file_glob=f"{name}.parquet", **kwargs)
+def table_location(base_dir: str, name: str) -> str:
+    """Where to stream the table ``name`` from, be it one file or a folder of part files.
+
+    A file source takes folders and patterns, but not the path of a single
+    file; this pattern matches nothing but the table's own path.
+    """
+    return f"{base_dir}/{name}.parque[t]"
+
+
+def _missing(error: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in (error.getCondition() or "")
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A stored table, or an empty frame of its schema before the first write."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not _missing(error):
+            raise
         return spark.createDataFrame([], schema)
 
 
-def bounded_values(df: DataFrame, cols: Sequence[str], limit: int) -> list[tuple]:
-    """Collect the distinct values of a few partition columns, refusing more
-    than ``limit`` (used only for partition lists such as months or buckets)."""
-    rows = df.select(*cols).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise RuntimeError(f"more than {limit} partitions touched; raise the limit")
-    return [tuple(r) for r in rows]
+def distinct_values(df: DataFrame, cols: Sequence[str]) -> list[tuple]:
+    """The distinct values of a few partition columns, such as months or buckets."""
+    return [tuple(r) for r in df.select(*cols).distinct().collect()]
 
 
 def partition_filter(cols: Sequence[str], values: list[tuple]):
@@ -85,13 +94,29 @@ def partition_filter(cols: Sequence[str], values: list[tuple]):
     return key.isin(["|".join(str(x) for x in v) for v in values])
 
 
-def replace_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Replace the partitions of ``path`` present in ``df``.
-
-    ``df`` usually reads the same table it replaces, so it is first
-    checkpointed to the shared checkpoint folder (which also cuts its lineage);
-    the write then cannot observe its own output.
+def _complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` was finished."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+    except AnalysisException as error:
+        if not _missing(error):
+            raise
+        return False
+    return True
+
+
+def replace_partitions(df: DataFrame, path: str, by: Sequence[str], batch_id: int) -> None:
+    """Replace the partitions of ``path`` present in ``df``, for one batch.
+
+    The rows are first written beside the table, then over its partitions. A
+    stop during the second write can leave partitions missing; when the batch
+    is replayed, the finished first copy is used again instead of ``df``, which
+    would read the damaged table. Copies take turns in two folders, so at most
+    two are kept.
     """
-    session.checkpoint_root(df.sparkSession)
-    materialised = df.checkpoint(eager=True)
-    sinks.write_partitioned(materialised, path, by=by)
+    spark = df.sparkSession
+    copy = f"{path}-pending/{batch_id % 2}"
+    schema = T.StructType([*df.schema.fields, T.StructField(BATCH, T.LongType())])
+    if not (_complete(spark, copy) and spark.read.schema(schema).parquet(copy).where(F.col(BATCH) == batch_id).limit(1).count()):
+        df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(copy)
+    sinks.write_partitioned(spark.read.schema(schema).parquet(copy).drop(BATCH), path, by=by)

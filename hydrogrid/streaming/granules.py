@@ -17,10 +17,12 @@ from pyspark.sql import types as T
 
 from hydrogrid import schemas
 from hydrogrid.functions.coords import snap_even
-from hydrogrid.operators.grids import flatten_granules, validate_granules
+from hydrogrid.operators.grids import flatten_granules, granule_status, validate_granules
 from hydrogrid.streaming.common import launch, read_or_empty, table_stream
 
 LAYERS = ("precipitation", "Evap_tavg")
+#: Layers whose shapes decide whether a granule is sound.
+CHECKED = ("precipitation", "randomError", "Evap_tavg", "Tair_f_tavg")
 
 OUTPUT = T.StructType(
     [
@@ -70,8 +72,10 @@ class GranuleIngestStream:
     def run_available(self, spark: SparkSession, location: str, glob: str | None = None,
                       max_files_per_trigger: int | None = None, trigger: dict | None = None):
         stream = table_stream(spark, location, schemas.DENSE_GRANULES, glob, max_files_per_trigger)
-        rows = long_values(stream)
-        bad = validate_granules(stream, list(LAYERS)).where(F.col("status") != "ok")
+        # Stateless, so each stream judges the granules itself and both agree.
+        status = granule_status(list(CHECKED))
+        rows = long_values(stream.where(status == "ok"))
+        bad = validate_granules(stream, list(CHECKED)).where(F.col("status") != "ok")
         writers = [
             rows.writeStream.format("parquet").option("path", self.output)
             .option("checkpointLocation", f"{self.root}/checkpoint/rows")

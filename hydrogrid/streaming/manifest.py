@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from hydrogrid import schemas
 from hydrogrid.streaming.common import (
     launch,
-    bounded_values,
+    distinct_values,
     partition_filter,
     read_or_empty,
     replace_partitions,
@@ -74,12 +74,12 @@ class CatalogManifestStream:
             F.pmod(F.xxhash64("title"), F.lit(self.buckets)).cast("int").alias("_bucket"),
         ).persist()
         try:
-            touched = bounded_values(rows, ["_bucket"], self.buckets)
+            touched = distinct_values(rows, ["_bucket"])
             if not touched:
                 return
             old = read_or_empty(spark, self.output, MANIFEST).where(partition_filter(["_bucket"], touched))
             kept = old.join(rows.select("title"), "title", "left_anti")
-            replace_partitions(kept.unionByName(rows.select(*kept.columns)), self.output, ["_bucket"])
+            replace_partitions(kept.unionByName(rows.select(*kept.columns)), self.output, ["_bucket"], batch_id)
         finally:
             rows.unpersist()
 

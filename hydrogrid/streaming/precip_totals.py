@@ -20,14 +20,13 @@ from hydrogrid.functions.coords import STUDY_BOX
 from hydrogrid.operators.cells import best_value_per_cell_month, usable_precip
 from hydrogrid.streaming.common import (
     launch,
-    bounded_values,
+    distinct_values,
     partition_filter,
     read_or_empty,
     replace_partitions,
     table_stream,
 )
 
-MAX_MONTHS = 100_000
 
 STATE = T.StructType(
     [
@@ -71,7 +70,7 @@ class PrecipTotalsStream:
         spark = batch.sparkSession
         rows = usable_precip(batch, STUDY_BOX).persist()
         try:
-            months = bounded_values(rows, ["year", "month"], MAX_MONTHS)
+            months = distinct_values(rows, ["year", "month"])
             if not months:
                 return
             in_months = partition_filter(["year", "month"], months)
@@ -82,14 +81,14 @@ class PrecipTotalsStream:
             best = merged.groupBy("cx", "cy", "year", "month").agg(
                 F.min_by(F.struct("value", "granule_id"), F.struct(-F.col("granule_id"), F.col("value"))).alias("_b")
             ).select("cx", "cy", "_b.value", "_b.granule_id", "year", "month")
-            replace_partitions(best, self.state, ["year", "month"])
+            replace_partitions(best, self.state, ["year", "month"], batch_id)
             state = read_or_empty(spark, self.state, STATE).where(in_months)
             totals = state.groupBy("year", "month").agg(
                 F.count(F.lit(1)).alias("cells"),
                 F.avg(F.col("value").cast("double")).alias("precip_mean"),
                 F.max(F.col("value").cast("double")).alias("precip_max"),
             )
-            replace_partitions(totals, self.output, ["year", "month"])
+            replace_partitions(totals, self.output, ["year", "month"], batch_id)
         finally:
             rows.unpersist()
 

@@ -33,7 +33,7 @@ from hydrogrid.operators.cells import one_per_key, usable_land
 from hydrogrid.plans.water_balance import water_balance
 from hydrogrid.streaming.common import (
     launch,
-    bounded_values,
+    distinct_values,
     partition_filter,
     read_or_empty,
     replace_partitions,
@@ -41,7 +41,6 @@ from hydrogrid.streaming.common import (
 )
 
 BUCKETS = 64
-MAX_MONTHS = 100_000
 
 
 def _bucket(cx, cy, buckets: int):
@@ -91,9 +90,9 @@ class WaterBalanceStream:
 
         return StructType(list(schemas.PRECIP_MONTHLY.fields) + [StructField("_bucket", IntegerType())])
 
-    def _merge(self, spark, path, schema, incoming: DataFrame, cells, order) -> None:
+    def _merge(self, spark, path, schema, incoming: DataFrame, cells, order, batch_id: int) -> None:
         """Merge ``incoming`` (with ``_bucket``) into the state at ``path``."""
-        touched = bounded_values(incoming, ["_bucket"], self.buckets)
+        touched = distinct_values(incoming, ["_bucket"])
         if not touched:
             return
         old = read_or_empty(spark, path, schema).where(partition_filter(["_bucket"], touched))
@@ -101,7 +100,7 @@ class WaterBalanceStream:
         cx, cy = cells(both)
         keyed = both.withColumns({"_kx": cx, "_ky": cy})
         best = one_per_key(keyed, ["_kx", "_ky", "year", "month"], order).drop("_kx", "_ky")
-        replace_partitions(best, path, ["_bucket"])
+        replace_partitions(best, path, ["_bucket"], batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of tagged land and precipitation rows."""
@@ -131,19 +130,19 @@ class WaterBalanceStream:
             )
             self._merge(
                 spark, self.land_state, self._land_state_schema(), land_new, _land_cells,
-                [F.col("granule_id").desc(), F.col("Evap_tavg").asc()],
+                [F.col("granule_id").desc(), F.col("Evap_tavg").asc()], batch_id,
             )
             self._merge(
                 spark, self.precip_state, self._precip_state_schema(), precip_new, _precip_cells,
-                [F.col("granule_id").desc(), F.col("precipitation").asc()],
+                [F.col("granule_id").desc(), F.col("precipitation").asc()], batch_id,
             )
-            self._rebuild(spark, touched_cells)
+            self._rebuild(spark, touched_cells, batch_id)
             touched_cells.unpersist()
         finally:
             batch.unpersist()
 
-    def _rebuild(self, spark: SparkSession, touched_cells: DataFrame) -> None:
-        buckets = bounded_values(touched_cells, ["_bucket"], self.buckets)
+    def _rebuild(self, spark: SparkSession, touched_cells: DataFrame, batch_id: int) -> None:
+        buckets = distinct_values(touched_cells, ["_bucket"])
         if not buckets:
             return
         cells = touched_cells.select("cx", "cy")
@@ -157,7 +156,7 @@ class WaterBalanceStream:
             {"cx": hundredths(snap("lon")), "cy": hundredths(snap("lat"))}
         ).join(cells, ["cx", "cy"], "left_semi").drop("cx", "cy", "_bucket")
         fresh = water_balance(land, precip, keep_cell_keys=True).persist()
-        months = bounded_values(fresh, ["year", "month"], MAX_MONTHS)
+        months = distinct_values(fresh, ["year", "month"])
         if months:
             old = read_or_empty(spark, self.output, schemas.WATER_BALANCE).where(
                 partition_filter(["year", "month"], months)
@@ -167,7 +166,7 @@ class WaterBalanceStream:
             )
             cols = [f.name for f in schemas.WATER_BALANCE.fields]
             replacement = kept.select(*cols).unionByName(fresh.select(*cols))
-            replace_partitions(replacement, self.output, ["year", "month"])
+            replace_partitions(replacement, self.output, ["year", "month"], batch_id)
         fresh.unpersist()
 
     # -- running -------------------------------------------------------------

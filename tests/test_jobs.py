@@ -36,7 +36,20 @@ def test_land_ingest_reports_unusable_entries(spark, tmp_path, sf001):
     report = ingest.run_ingest_land(spark, base, out, dt.date(2023, 1, 1), dt.date(2023, 1, 31))
     rows = spark.read.parquet(out)
     assert rows.count() == ingest.ingest_land(spark, base).count() > 0
-    assert set(r.reason for r in report.unusable.collect()) <= {"no_usable_link", "not_staged"}
+    reasons = {r.reason for r in report.unusable.collect()}
+    assert reasons and reasons <= {"no_usable_link", "not_staged"}
+
+
+def test_ingesting_the_next_month_keeps_the_one_before(spark, sf001, tmp_path):
+    base, out = sf001.replace("sf0.01", "sf0.1"), str(tmp_path / "land")
+    february, march = (dt.date(2019, 2, 1), dt.date(2019, 2, 28)), (dt.date(2019, 3, 1), dt.date(2019, 3, 31))
+    ingest.run_ingest_land(spark, base, out, *february)
+    count = lambda: spark.read.parquet(out).where("year = 2019 and month = 2").count()
+    before = count()
+    assert before > 0
+    for months in (march, march, february):
+        ingest.run_ingest_land(spark, base, out, *months)
+        assert count() == before
 
 
 def test_water_balance_write_replaces_everything(spark, sf0001, tmp_path):
@@ -51,6 +64,7 @@ def test_land_checks_split_rows(spark, sf001):
     valid, bad = land_jobs.split_valid_land(spark, sf001)
     land = read_table(spark, sf001, "land_surface")
     failing_rows = bad.select("time", "lon", "lat", "granule_id").distinct().count()
+    assert failing_rows > 0 and valid.count() > 0.5 * land.count()
     assert valid.count() + failing_rows <= land.count()
     assert valid.join(bad, ["time", "lon", "lat", "granule_id"], "left_semi").count() == 0
 
@@ -98,3 +112,22 @@ def test_water_balance_partitioned_round_trip_is_lossless(spark, sf001, tmp_path
     back = spark.read.schema(schemas.WATER_BALANCE).parquet(out).select(*schemas.WATER_BALANCE.names)
     assert back.schema == df.schema or [f.dataType for f in back.schema] == [f.dataType for f in df.schema]
     assert_same_rows(back.toPandas(), df.toPandas(), rtol=0, atol=0, key=["lon", "lat", "year", "month"])
+
+
+def test_requests_with_reversed_dates(spark, tmp_path):
+    """Made-up requests: the same month asked for in order and in reverse."""
+    from hydrogrid.plans import catalog_jobs
+    from hydrogrid.schemas import FETCH_REQUESTS, GRANULE_CATALOG
+
+    day = lambda m, d: dt.datetime(2020, m, d, tzinfo=dt.timezone.utc)
+    requests = [(1, "PRECIP_M_V7", "2020-07-01", "2020-07-21", day(1, 1)), (2, "PRECIP_M_V7", "2020-07-21", "2020-07-01", day(1, 1))]
+    whole, part = (7, day(6, 1), day(8, 31)), (8, day(7, 5), day(7, 6))
+    catalog = [{"granule_id": g, "short_name": "PRECIP_M_V7", "title": str(g), "time_start": a, "time_end": b, "updated": b, "pos": g, "body": "{}"} for g, a, b in (whole, part)]
+    requests = [dict(zip(("request_id", "short_name", "start_date", "end_date", "requested_at"), r)) for r in requests]
+    spark.createDataFrame(requests, FETCH_REQUESTS).write.parquet(str(tmp_path / "fetch_requests.parquet"))
+    spark.createDataFrame(catalog, GRANULE_CATALOG).write.parquet(str(tmp_path / "granule_catalog.parquet"))
+    found = catalog_jobs.request_granules(spark, str(tmp_path)).collect()
+    assert sorted((r.request_id, r.granule_id) for r in found) == [(1, 7), (1, 8)]
+    # A page lists whatever overlaps both ends of the window: for reversed dates, what spans it.
+    page = catalog_jobs.catalog_page_limit(spark, str(tmp_path)).collect()
+    assert sorted((r.request_id, r.granule_id) for r in page) == [(1, 7), (1, 8), (2, 7)]

@@ -1,5 +1,7 @@
 """Physical plan shape of the water-balance job."""
 
+import re
+
 from hydrogrid.plans import water_balance
 
 
@@ -42,3 +44,12 @@ def test_keeping_one_delivery_is_idempotent(spark, sf001):
     once = latest_land(read_table(spark, sf001, "land_surface"), box=None)
     twice = latest_land(once, box=None)
     assert_same_rows(twice.toPandas(), once.toPandas(), rtol=0, atol=0, key=["lon", "lat", "year", "month"])
+
+
+def test_analyses_read_only_what_they_use(spark, sf001):
+    from hydrogrid.plans import analytics
+
+    plan = _plan(analytics.cell_climatology(spark, sf001))
+    land = next(x for x in re.findall(r"ReadSchema: (\S+)", plan) if "Evap_tavg" in x)
+    assert not re.search("Tair|SoilMoi|Rainf", land) and "collect_list" not in plan
+    assert "collect_list" in _plan(analytics.deficit_episodes(spark, sf001))
