@@ -105,23 +105,6 @@ def precip_cell_months(precip: DataFrame, box: Box | None = STUDY_BOX, **kwargs)
     return best_value_per_cell_month(usable_precip(precip, box, **kwargs))
 
 
-# Columns that never reach processed outputs: bounds dimensions and bounds
-# variables of the granules, the land time and the Kelvin soil temperatures.
-AUXILIARY_COLUMNS = (
-    "nv",
-    "lonv",
-    "latv",
-    "time_bnds",
-    "lon_bnds",
-    "lat_bnds",
-    "time",
-    "Evap_tavg",
-    "SoilTemp00_10cm_tavg",
-    "SoilTemp10_40cm_tavg",
-    "SoilTemp40_100cm_tavg",
-    "SoilTemp100_200cm_tavg",
-)
-
 # Alternative names of the axes and of the precipitation layer, and the
 # names used throughout the library.
 AXIS_ALIASES = {
@@ -133,11 +116,6 @@ AXIS_ALIASES = {
 }
 
 
-def drop_auxiliary(df: DataFrame, names=AUXILIARY_COLUMNS) -> DataFrame:
-    """Drop the auxiliary columns that are present; absent names are ignored."""
-    return df.drop(*[n for n in names if n in df.columns])
-
-
 def rename_axes(df: DataFrame, aliases: dict[str, str] = AXIS_ALIASES) -> DataFrame:
     """Rename alternative axis and layer names to the library's names."""
     return df.withColumnsRenamed({k: v for k, v in aliases.items() if k in df.columns})

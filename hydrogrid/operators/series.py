@@ -126,17 +126,6 @@ def consecutive_runs(
     return flagged.withColumn("_run", F.col("_mi") - F.row_number().over(w))
 
 
-def previous_in_series(
-    df: DataFrame, by: Sequence[str], cols: Sequence[str], year: str = "year", month: str = "month"
-) -> DataFrame:
-    """Add ``prev_<col>`` and ``prev__mi`` from the latest earlier row of the series."""
-    staged = with_month_index(df, year, month)
-    w = Window.partitionBy(*by).orderBy("_mi")
-    return staged.withColumns(
-        {f"prev_{c}": F.lag(c).over(w) for c in [*cols, "_mi"]}
-    )
-
-
 def apply_per_cell(
     df: DataFrame,
     fn: Callable[[pd.DataFrame], pd.DataFrame],

@@ -35,52 +35,6 @@ def npz_decoder(content: bytes) -> Decoded:
     return out
 
 
-def hdf5_decoder(
-    group: str = "Grid",
-    variables=("precipitation", "randomError", "gaugeRelativeWeighting",
-               "probabilityLiquidPrecipitation", "precipitationQualityIndex"),
-    axis_order: str = "time,lon,lat",
-    fill_value: float = -9999.9,
-    short_name: str = "PRECIP_M_V7",
-) -> Callable[[bytes], Decoded]:
-    """A decoder for HDF5 granules whose ``group`` holds 1-D ``lon`` and
-    ``lat``, ``time_bnds`` (time steps x bounds, seconds since 1980-01-06)
-    and 3-D layers stored in ``axis_order``; layers absent from a file are
-    skipped. The granule id is taken from the file's ``GranuleID`` attribute
-    when present, else from a hash of the content.
-
-    Requires ``h5py`` on the executors; it is imported when a file is
-    decoded. Not exercised by this package's tests (``h5py`` is optional).
-    """
-    import hashlib
-
-    def decode(content: bytes) -> Decoded:
-        try:
-            import h5py
-        except ImportError as err:
-            raise ImportError("hdf5_decoder needs h5py installed on the executors") from err
-        with h5py.File(io.BytesIO(content), "r") as f:
-            grid = f[group]
-            gid = f.attrs.get("GranuleID")
-            if gid is None:
-                gid = int.from_bytes(hashlib.blake2b(content, digest_size=7).digest(), "big")
-            out = {
-                "granule_id": np.int64(int(gid)),
-                "short_name": np.array(short_name),
-                "axis_order": np.array(axis_order),
-                "time_start_sec": np.asarray(grid["time_bnds"][:]).reshape(-1, 2)[:, 0].astype(np.int64),
-                "lon": np.asarray(grid["lon"][:], dtype=np.float64),
-                "lat": np.asarray(grid["lat"][:], dtype=np.float64),
-                "fill_value": np.float32(fill_value),
-            }
-            for v in variables:
-                if v in grid:
-                    out[v] = np.asarray(grid[v][:], dtype=np.float32).ravel()
-        return out
-
-    return decode
-
-
 def encode_npz(row: dict) -> bytes:
     """Encode one dense-grid row as a ``.npz`` granule (inverse of the decoder)."""
     arrays = {}

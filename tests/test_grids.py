@@ -80,17 +80,6 @@ def test_staged_npz_files_decode_to_the_same_grid(spark, tmp_path):
     assert flat.count() == 24
 
 
-def test_hdf5_decoder_needs_h5py():
-    from hydrogrid.sources.granules import hdf5_decoder
-
-    import importlib.util
-
-    decode = hdf5_decoder()
-    if importlib.util.find_spec("h5py") is None:
-        with pytest.raises(ImportError, match="h5py"):
-            decode(b"not a granule")
-
-
 @settings(max_examples=8, deadline=None)
 @given(
     nt=st.integers(1, 2),

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 from hydrogrid import schemas
 from hydrogrid.functions.timefn import from_unix_millis, to_millis
 from hydrogrid.operators.catalog import granule_paths, search, temporal_parameter
-from hydrogrid.operators.cells import drop_auxiliary, rename_axes
+from hydrogrid.operators.cells import rename_axes
 from hydrogrid.operators.grids import combine_granules
 from hydrogrid.operators.series import series_order
 from hydrogrid.sources.catalog_feed import read_catalog_feed
 from hydrogrid.sources.tables import read_table
 
 
-def test_drop_and_rename(spark):
-    df = spark.createDataFrame([(1.0, 2.0, 3, 4.0)], "X double, Y double, nv int, precipitationCal double")
-    out = rename_axes(drop_auxiliary(df))
+def test_rename_axes(spark):
+    df = spark.createDataFrame([(1.0, 2.0, 4.0)], "X double, Y double, precipitationCal double")
+    out = rename_axes(df)
     assert out.columns == ["lon", "lat", "precipitation"]
 
 
