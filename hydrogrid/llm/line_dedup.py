@@ -3,13 +3,14 @@
 Lines are hashed by their words. Every shortest run of lines that holds
 ``MIN_WORDS`` words is a window, and the line with the smallest hash in a
 window is a fingerprint (winnowing). Two texts that share a run of that many
-words share its windows, and so at least one fingerprint. Each later position
-of a fingerprint is joined with its first one, the match is extended line by
-line both ways, and runs of enough words are deleted.
-
-A fingerprint carries the lines around it up to where the next one must be, so
-extending needs no second look at the texts. First positions are found by
-partial aggregation before the shuffle; the join of a line that very many
+words share its windows, and so at least one fingerprint. Positions of one
+fingerprint are joined, each is extended both ways to runs of enough words, and
+every run that also starts at an earlier place is deleted.
+
+A fingerprint carries the hashes of the runs it stands for, so extending needs
+no second look at the texts, and a run is compared with all earlier places, not
+only with the first place of its fingerprint. Counts and first places are found
+by partial aggregation before the shuffle; the join of a line that very many
 documents have is split by adaptive execution.
 """
 
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydrogrid.llm import text_arrays as ta
@@ -29,7 +30,8 @@ from hydrogrid.session import prepare
 #: Words of the shortest run that is deleted.
 MIN_WORDS = 13
 
-_LINES = "array<struct<code:bigint,words:bigint>>"
+_RUNS = "array<struct<code:bigint,first:bigint,last:bigint>>"
+_RUN = pa.struct([("code", pa.int64()), ("first", pa.int64()), ("last", pa.int64())])
 
 
 def lines(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -49,72 +51,57 @@ def lines(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return code, last - first, use - before[text_of], np.searchsorted(text_of, np.arange(len(texts) + 1))
 
 
-def fingerprints(codes: np.ndarray, words: np.ndarray, texts: np.ndarray, min_words: int) -> np.ndarray:
-    """Lines with the smallest hash in some window of at least ``min_words`` words."""
+def fingerprints(codes: np.ndarray, words: np.ndarray, texts: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shortest runs of ``min_words`` words or more from each line on and up to each line, with their fingerprints.
+
+    Returns the first line of each run, the line after it, and the line with
+    the smallest hash in the window that the run begins with.
+    """
     total = np.concatenate([[0], np.cumsum(words)])
-    ends = np.searchsorted(total, total[:-1] + min_words)  # line after each window
-    starts = np.flatnonzero(ends <= np.repeat(texts[1:], np.diff(texts)))
-    ends, best, step = ends[starts], starts.copy(), 1
-    alive = np.arange(len(starts))
-    while len(alive := alive[starts[alive] + step < ends[alive]]):
-        other = starts[alive] + step
-        best[alive] = np.where(codes[other] < codes[best[alive]], other, best[alive])
+    after = np.searchsorted(total, total[:-1] + min_words)  # line after the window that starts at each line
+    starts = np.flatnonzero(after <= np.repeat(texts[1:], np.diff(texts)))
+    best, step, alive = np.arange(len(codes)), 1, starts
+    while len(alive := alive[alive + step < after[alive]]):
+        best[alive] = np.where(codes[alive + step] < codes[best[alive]], alive + step, best[alive])
         step += 1
-    return np.unique(best)
-
-
-def _around(codes: list[int], words: list[int], at: int, low: int, high: int, step: int, min_words: int) -> list[dict[str, int]]:
-    """The lines next to a fingerprint, until they hold ``min_words`` words."""
-    out, held = [], 0
-    at += step
-    while low <= at < high and held < min_words:
-        out.append({"code": codes[at], "words": words[at]})
-        held += words[at]
-        at += step
-    return out
+    # Shortest runs by their last line cover the short lines at the end of a longer match.
+    back = np.searchsorted(total, total[1:] - min_words, side="right") - 1
+    ends = np.flatnonzero(back >= np.repeat(texts[:-1], np.diff(texts))) + 1
+    ends = ends[after[back[ends - 1]] != ends]
+    first, end = np.concatenate([starts, back[ends - 1]]), np.concatenate([after[starts], ends])
+    return first, end, best[first]
 
 
 def _marks(min_words: int):
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("code", pa.int64()), ("words", pa.int64())]))
         for batch in batches:
             texts, ids = ta.binary_rows(batch.column(1)), batch.column(0).to_numpy()
             for s in ta.slices(texts):
-                code, count, number, begins = lines(texts[s])
-                found = fingerprints(code, count, begins, min_words)
+                code, count, _, begins = lines(texts[s])
+                first, end, best = fingerprints(code, count, begins, min_words)
+                order = np.argsort(best, kind="stable")
+                first, end, best = first[order], end[order], best[order]
+                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(code * ta.powers(ta.BASE, len(code)), dtype=np.uint64)])
+                run = ta.mix((sums[end] - sums[first]) * ta.powers(ta.BASE_INVERSE, len(code) + 1)[first] + (end - first).astype(np.uint64))
+                found, at = np.unique(best, return_index=True)
                 of = np.searchsorted(begins, found, side="right") - 1
-                codes, words = code.view(np.int64).tolist(), count.tolist()
-                low, high = begins[of].tolist(), begins[of + 1].tolist()
-                sides = [[_around(codes, words, i, a, b, step, min_words) for i, a, b in zip(found.tolist(), low, high)] for step in (-1, 1)]
-                yield pa.record_batch({"mark": code.view(np.int64)[found], "id": ids[s][of], "line": found - begins[of], "words": count[found], "before": pa.array(sides[0], kind), "after": pa.array(sides[1], kind)})
+                begin = np.repeat(begins[of], np.diff(np.append(at, len(best))))
+                runs = pa.StructArray.from_arrays([pa.array(run.view(np.int64)), pa.array(first - begin), pa.array(end - 1 - begin)], fields=list(_RUN))
+                yield pa.record_batch({"mark": code.view(np.int64)[found], "id": ids[s][of], "runs": pa.ListArray.from_arrays(pa.array(np.append(at, len(best)), pa.int32()), runs)})
 
     return mark
 
 
-def _common(mine: Column, first: Column) -> Column:
-    """Number and words of the lines that two sides of a match share, counted from the match."""
-    start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("words"), F.lit(True).alias("on"))
-
-    def extend(found: Column, pair: Column) -> Column:
-        on = found["on"] & pair["same"]
-        return F.struct((found["n"] + on.cast("long")).alias("n"), (found["words"] + F.when(on, pair["words"]).otherwise(0)).alias("words"), on.alias("on"))
-
-    pairs = F.zip_with(mine, first, lambda a, b: F.struct(F.coalesce(a["code"] == b["code"], F.lit(False)).alias("same"), F.coalesce(a["words"], F.lit(0).cast("long")).alias("words")))
-    return F.aggregate(pairs, start, extend)
-
-
 def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """(id, first, last): runs of lines that occur earlier, as positions among the lines with words."""
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    marks = stored(texts.mapInArrow(_marks(min_words), f"mark long, id long, line long, words long, before {_LINES}, after {_LINES}"), "fingerprints")
-    place = F.struct("id", "line")
-    first = marks.groupBy("mark").agg(F.min_by(F.struct("id", "line", "before", "after"), place).alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n")
-    # Read back, so that both sides of the join are shuffled for it alone and a common line can be split.
-    origin = stored(first, "first-fingerprints")
-    matches = marks.join(origin, "mark").where((F.col("id") != F.col("origin.id")) | (F.col("line") != F.col("origin.line")))
-    matches = matches.withColumns({"up": _common(F.col("before"), F.col("origin.before")), "down": _common(F.col("after"), F.col("origin.after"))})
-    enough = F.col("words") + F.col("up.words") + F.col("down.words") >= min_words
-    return matches.where(enough).select("id", (F.col("line") - F.col("up.n")).alias("first"), (F.col("line") + F.col("down.n")).alias("last"))
+    marks = stored(texts.mapInArrow(_marks(min_words), f"mark long, id long, runs {_RUNS}"), "fingerprints")
+    # Read back, so that both sides of each join are shuffled for it alone and a common line can be split.
+    shared = stored(marks.groupBy("mark").count().where("count > 1").select("mark"), "shared-fingerprints")
+    runs = stored(marks.join(shared, "mark").select("id", F.inline("runs")), "runs")
+    place = F.struct("id", "first")
+    origins = stored(runs.groupBy("code").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n"), "first-runs")
+    return runs.join(origins, "code").where(place > F.col("origin")).select("id", "first", "last")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,9 +127,8 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     The first document (by id, then by line) that has a run keeps it. Lines
     are equal when their words are. Runs with fewer than ``min_words`` words
-    stay, as do blank lines and everything else in a text. A match is extended
-    against the first occurrence of its fingerprint; lines around it that only
-    a third text shares are found by their own fingerprints. Null texts stay
+    stay, as do blank lines and everything else in a text. Where a run overlaps
+    its own copy (one line many times over), the first line stays. Null texts stay
     null. Other columns are unchanged; one named like ``removed_column`` is
     replaced. Ids must be unique and not null.
     """

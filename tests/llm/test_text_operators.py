@@ -145,6 +145,24 @@ def test_runs_of_short_lines_are_matched_together(spark):
     assert got == {1: rows[0][1], 2: "new start\nnew end", 3: rows[2][1]}
 
 
+def test_repeated_lines_match_a_plain_search(spark):
+    # Few different lines, so that every fingerprint has many unlike neighbours.
+    draw = random.Random(9)
+    kinds = [" ".join(f"{c}{k}" for k in range(n)) for c, n in zip("abcdefghijkl", [1, 2, 3, 4, 5, 6, 7, 3, 4, 13, 14, 2])]
+    texts = {i: [draw.choice(kinds) for _ in range(draw.randint(0, 14))] for i in range(60)}
+    runs: dict[tuple[str, ...], tuple[int, int]] = {}
+    gone = {i: set() for i in texts}
+    for i, own in texts.items():
+        for a in range(len(own)):
+            for b in range(a + 1, len(own) + 1):
+                if sum(len(x.split()) for x in own[a:b]) >= line_dedup.MIN_WORDS and runs.setdefault(tuple(own[a:b]), (i, a)) < (i, a):
+                    gone[i].update(range(a, b))
+    docs = spark.createDataFrame([(i, "\n".join(own)) for i, own in texts.items()], "doc_id long, text string")
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(docs).collect()}
+    for i, own in texts.items():
+        assert (got[i].text, got[i].n_removed_lines) == ("\n".join(x for k, x in enumerate(own) if k not in gone[i]), len(gone[i]))
+
+
 def test_token_ids_and_counts_match_the_tokenizers_library(docs, texts):
     path = tokenizer_path(bpe.BYTE_LEVEL_FILE)
     reference = Tokenizer.from_file(path)
