@@ -13,17 +13,18 @@ exactly once and leaves earlier months alone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrogrid import schemas, session
 from hydrogrid.functions.coords import snap_even
 from hydrogrid.functions.timefn import day_end, day_start
 from hydrogrid.operators import catalog as cat
-from hydrogrid.operators.grids import flatten_granules, validate_granules
+from hydrogrid.operators.grids import combine_granules, flatten_granules, granule_status, validate_granules
 from hydrogrid.operators.joins import bounded_broadcast, overlapping_by_month
 from hydrogrid.sources import sinks
 from hydrogrid.sources.tables import read_table
@@ -89,9 +90,9 @@ FROM s
 """
 
 
-def quarantine_granules(spark: SparkSession, base_dir: str) -> DataFrame:
+def rejected_granules(dense: DataFrame) -> DataFrame:
     """Granules whose status is not ok, kept apart before flattening."""
-    return dense_granule_validation(spark, base_dir).where(F.col("status") != "ok")
+    return validate_granules(dense, VARIABLES).where(F.col("status") != "ok")
 
 
 # Flattening in DuckDB: positions, axis indices and masked values.
@@ -158,6 +159,55 @@ def run_extract_precipitation(spark: SparkSession, base_dir: str, out_path: str)
     sinks.write_parquet(extract_precipitation(spark, base_dir), out_path, millis=True)
 
 
+# --- Mosaic ------------------------------------------------------------------
+
+
+def mosaic(*sources: DataFrame) -> DataFrame:
+    """One row per time and cell that any usable granule of the sources covers.
+
+    Each variable comes from the largest granule_id that has a value there,
+    then the smallest value. The best values are found by partial aggregation,
+    so granules that overlap in a popular cell do not gather in one task.
+    """
+    dense = combine_granules(*sources)
+    rows = _long_rows(flatten_granules(dense.where(granule_status(VARIABLES) == "ok"), VARIABLES), VARIABLES)
+
+    def best(v: str) -> Column:
+        return F.min_by(v, F.when(F.col(v).isNotNull(), F.struct(-F.col("granule_id"), F.col(v)))).alias(v)
+
+    cells = rows.groupBy("time", "lon", "lat", "granule_id").agg(*(F.min(v).alias(v) for v in VARIABLES))
+    merged = cells.groupBy("time", "lon", "lat").agg(*(best(v) for v in VARIABLES), F.count(F.lit(1)).alias("granules"))
+    return merged.select("time", "lon", "lat", *VARIABLES, F.year("time").alias("year"), F.month("time").alias("month"), "granules")
+
+
+def granule_mosaic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All staged granules of both products as one grid dataset."""
+    return mosaic(*_tables(spark, base_dir, "dense_granules"))
+
+
+def run_granule_mosaic(spark: SparkSession, base_dirs: Sequence[str], out_path: str, rejected_path: str) -> None:
+    """Combine the staged granules of several folders into one table by year
+    and month, and write the granules that are not usable, with the reason."""
+    sources = [table for base in base_dirs for table in _tables(spark, base, "dense_granules")]
+    sinks.write_parquet(rejected_granules(combine_granules(*sources)), rejected_path)
+    sinks.write_partitioned(mosaic(*sources), out_path, replace_all=True)
+
+
+GRANULE_MOSAIC_SQL = _flatten_sql(
+    "NOT (precipitation IS NULL AND randomError IS NULL AND Evap_tavg IS NULL AND Tair_f_tavg IS NULL)", VARIABLES
+) + """
+, s AS (SELECT *, round_even(lon, 2) AS x, round_even(lat, 2) AS y FROM flat)
+SELECT time, x AS lon, y AS lat,
+       first(precipitation ORDER BY granule_id DESC, precipitation) FILTER (precipitation IS NOT NULL) AS precipitation,
+       first(randomError ORDER BY granule_id DESC, randomError) FILTER (randomError IS NOT NULL) AS randomError,
+       first(Evap_tavg ORDER BY granule_id DESC, Evap_tavg) FILTER (Evap_tavg IS NOT NULL) AS Evap_tavg,
+       first(Tair_f_tavg ORDER BY granule_id DESC, Tair_f_tavg) FILTER (Tair_f_tavg IS NOT NULL) AS Tair_f_tavg,
+       CAST(year(time AT TIME ZONE 'UTC') AS INT) AS year, CAST(month(time AT TIME ZONE 'UTC') AS INT) AS month,
+       count(DISTINCT granule_id) AS granules
+FROM s GROUP BY time, x, y
+"""
+
+
 # --- Land ingest -------------------------------------------------------------
 
 

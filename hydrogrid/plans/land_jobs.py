@@ -3,10 +3,12 @@ derived land quantities, long format, statistics and quality checks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hydrogrid import schemas, session
+from hydrogrid.functions.timefn import month_index
+from hydrogrid.functions.units import EVAPOTRANSPIRATION_FACTOR
 from hydrogrid.functions.validity import is_usable
 from hydrogrid.operators import quality
 from hydrogrid.operators.cells import latest_land, one_per_key
@@ -296,6 +298,50 @@ FROM ll
 """
 
 
+#: Thickness of the soil layers in mm, from top to bottom.
+SOIL_LAYERS = {"SoilMoi00_10cm_tavg": 100, "SoilMoi10_40cm_tavg": 300, "SoilMoi40_100cm_tavg": 600, "SoilMoi100_200cm_tavg": 1000}
+
+
+def water_budget_closure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the land water budget leaves unexplained: precipitation minus
+    evapotranspiration, runoff and the change in stored water since the
+    calendar month before, in mm, for every cell-month that follows another."""
+    (land,) = _tables(spark, base_dir, "land_surface")
+
+    def mm(*rates: str) -> Column:
+        return sum((F.col(c).cast("double") for c in rates[1:]), F.col(rates[0]).cast("double")) * EVAPOTRANSPIRATION_FACTOR
+
+    stored = sum((F.col(c).cast("double") * depth for c, depth in SOIL_LAYERS.items()), F.col("SWE_inst").cast("double"))
+    rows = latest_land(land, box=None).select(
+        *KEY,
+        mm("Rainf_f_tavg").alias("precipitation"),
+        mm("Evap_tavg").alias("evapotranspiration"),
+        mm("Qs_tavg", "Qsb_tavg").alias("runoff"),
+        F.struct(month_index("year", "month").alias("at"), stored.alias("stored")).alias("now"),
+    )
+    before = F.lag("now").over(Window.partitionBy("lon", "lat").orderBy("year", "month"))
+    pairs = rows.withColumn("before", before).where(F.col("before.at") + 1 == F.col("now.at"))
+    change = F.col("now.stored") - F.col("before.stored")
+    return pairs.select(*KEY, "precipitation", "evapotranspiration", "runoff", change.alias("storage_change")).withColumn(
+        "residual", F.col("precipitation") - F.col("evapotranspiration") - F.col("runoff") - F.col("storage_change")
+    )
+
+
+WATER_BUDGET_CLOSURE_SQL = _LATEST_LAND_SQL + """
+, w AS (
+  SELECT lon, lat, year, month, CAST(Rainf_f_tavg AS DOUBLE) * 2592000 AS precipitation,
+         CAST(Evap_tavg AS DOUBLE) * 2592000 AS evapotranspiration,
+         (CAST(Qs_tavg AS DOUBLE) + CAST(Qsb_tavg AS DOUBLE)) * 2592000 AS runoff,
+         CAST(SWE_inst AS DOUBLE) + 100 * CAST(SoilMoi00_10cm_tavg AS DOUBLE) + 300 * CAST(SoilMoi10_40cm_tavg AS DOUBLE)
+         + 600 * CAST(SoilMoi40_100cm_tavg AS DOUBLE) + 1000 * CAST(SoilMoi100_200cm_tavg AS DOUBLE) AS stored
+  FROM ll
+)
+SELECT n.lon, n.lat, n.year, n.month, n.precipitation, n.evapotranspiration, n.runoff, n.stored - b.stored AS storage_change,
+       n.precipitation - n.evapotranspiration - n.runoff - (n.stored - b.stored) AS residual
+FROM w n JOIN w b ON n.lon = b.lon AND n.lat = b.lat AND n.year * 12 + n.month = b.year * 12 + b.month + 1
+"""
+
+
 # --- Long format, statistics, quality ----------------------------------------
 
 

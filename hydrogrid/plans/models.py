@@ -23,6 +23,13 @@ from hydrogrid.sources.tables import read_table
 MONTHS = list(range(1, 13))
 
 
+def _stored(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write rows that are read many times, and read them back."""
+    path = path or session.scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def seasonal_profiles(wb: DataFrame) -> DataFrame:
     """Per cell: mean precipitation and evapotranspiration of each calendar
     month (24 columns ``p_1..p_12``, ``e_1..e_12``; null where a month was
@@ -49,31 +56,33 @@ def kmeans_climate_zones(
     seed: int = 7,
     wb: DataFrame | None = None,
 ) -> DataFrame:
-    """Climate zone of every cell of the water-balance table.
+    """Climate zone of every cell that has all twelve calendar months.
 
-    Months a cell never observed are imputed with the mean over cells, the
-    24 seasonal features are standardised, and k-means (k-means|| start,
-    fixed seed) assigns each cell a zone. Also returns the cell's annual
+    The 24 seasonal features are standardised, and k-means (k-means|| start,
+    fixed seed) assigns each cell a zone. The profiles, one row per cell, are
+    stored first, since fitting reads them many times. Also returns the cell's annual
     mean precipitation and evapotranspiration for reading the zones. ``wb``
     may be a stored water-balance table read with
     :func:`hydrogrid.plans.water_balance.processed_input`.
     """
     rows = wb if wb is not None else analysis_input(spark, base_dir)
-    profiles = seasonal_profiles(rows)
     feats = [f"p_{m}" for m in MONTHS] + [f"e_{m}" for m in MONTHS]
-    filled = [f"{c}_f" for c in feats]
-    pipeline = Pipeline(
-        stages=[
-            Imputer(inputCols=feats, outputCols=filled, strategy="mean"),
-            VectorAssembler(inputCols=filled, outputCol="_raw"),
-            StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
-            KMeans(featuresCol="_x", predictionCol="zone", k=k, seed=seed),
-        ]
-    )
-    model = pipeline.fit(profiles)
-    scored = model.transform(profiles)
-    p_mean = sum((F.col(f"p_{m}_f") for m in MONTHS), F.lit(0.0)) / 12.0
-    e_mean = sum((F.col(f"e_{m}_f") for m in MONTHS), F.lit(0.0)) / 12.0
+    profiles = _stored(seasonal_profiles(rows).dropna(subset=feats).sortWithinPartitions("cx", "cy"), "seasonal_profiles")
+    # There cannot be more zones than different profiles, and fitting needs two.
+    k = min(k, profiles.select(*feats).distinct().limit(k).count())
+    if k < 2:
+        scored = profiles.withColumn("zone", F.lit(0))
+    else:
+        pipeline = Pipeline(
+            stages=[
+                VectorAssembler(inputCols=feats, outputCol="_raw"),
+                StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
+                KMeans(featuresCol="_x", predictionCol="zone", k=k, seed=seed),
+            ]
+        )
+        scored = pipeline.fit(profiles).transform(profiles)
+    p_mean = sum((F.col(f"p_{m}") for m in MONTHS), F.lit(0.0)) / 12.0
+    e_mean = sum((F.col(f"e_{m}") for m in MONTHS), F.lit(0.0)) / 12.0
     return scored.select(
         "lon",
         "lat",
@@ -83,6 +92,22 @@ def kmeans_climate_zones(
     )
 
 
+def balance_by_zone(wb: DataFrame, zones: DataFrame) -> DataFrame:
+    """Mean balance and availability of each zone and month; cells without a zone are left out."""
+    return wb.join(zones.select("lon", "lat", "zone"), ["lon", "lat"]).groupBy("zone", "year", "month").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.avg("balanco_hidrico").alias("balance_mean"),
+        F.avg("disponibilidade_hidrica").alias("availability_mean"),
+    )
+
+
+def water_balance_by_zone(spark: SparkSession, base_dir: str, zones_path: str | None = None) -> DataFrame:
+    """Monthly water balance and availability per climate zone. The zones used
+    are stored, one row per cell, at ``zones_path`` or in the shared scratch folder."""
+    zones = _stored(kmeans_climate_zones(spark, base_dir), "climate_zones", zones_path)
+    return balance_by_zone(analysis_input(spark, base_dir, availability=True), zones)
+
+
 # Features for evapotranspiration: land variables other than the target and
 # the latent heat flux (which is evapotranspiration in energy units), plus
 # position and season.
@@ -122,7 +147,7 @@ def evap_regression(spark: SparkSession, base_dir: str, last_train_year: int = 2
     """Evapotranspiration predicted for every held-out row (years after
     ``last_train_year``) by gradient-boosted trees trained on earlier years."""
     session.prepare(spark)
-    rows = evap_training_rows(read_table(spark, base_dir, "land_surface"))
+    rows = _stored(evap_training_rows(read_table(spark, base_dir, "land_surface")), "evap_rows")
     train = rows.where(F.col("year") <= last_train_year)
     test = rows.where(F.col("year") > last_train_year)
     model = fit_evap_model(train)
@@ -133,7 +158,7 @@ def evap_regression_scores(spark: SparkSession, base_dir: str, last_train_year:
     """Test root mean square error of the model and of predicting the
     training mean, for judging the model."""
     session.prepare(spark)
-    rows = evap_training_rows(read_table(spark, base_dir, "land_surface"))
+    rows = _stored(evap_training_rows(read_table(spark, base_dir, "land_surface")), "evap_rows")
     train = rows.where(F.col("year") <= last_train_year)
     test = rows.where(F.col("year") > last_train_year)
     model = fit_evap_model(train)

@@ -1,58 +1,56 @@
 """Catalog search responses as a table of entries.
 
-A search response is a JSON document ``{"feed": {"entry": [...]}}``. Each
-document becomes one row per entry, numbered in feed order, with the entry's
-fields parsed and its raw JSON kept as ``body`` (the layout of the catalog
-table).
+A search for one product and month returns one or more response documents
+``{"feed": {"entry": [...]}}``, page after page. Each entry becomes one row,
+numbered over all pages of its search, with its own JSON kept as ``body``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_LINK = T.StructType([T.StructField("rel", T.StringType()), T.StructField("href", T.StringType())])
-_ENTRY = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("title", T.StringType()),
-        T.StructField("time_start", T.StringType()),
-        T.StructField("time_end", T.StringType()),
-        T.StructField("updated", T.StringType()),
-        T.StructField("links", T.ArrayType(_LINK)),
-    ]
-)
-FEED_SCHEMA = T.StructType(
-    [T.StructField("feed", T.StructType([T.StructField("entry", T.ArrayType(_ENTRY))]))]
-)
-_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
-
-
-def read_catalog_feed(spark: SparkSession, paths: str | Sequence[str], short_name: str | None = None) -> DataFrame:
-    """One row per entry of the search responses at ``paths``.
-
-    ``pos`` is the entry's position within its document (feed order);
-    ``document`` names the source file. Times are parsed as UTC timestamps.
+
+from hydrogrid.operators.catalog import first_https_link
+
+_FEED = "feed struct<entry:array<string>>"
+_ENTRY = "id string, title string, time_start string, time_end string, updated string"
+
+
+def _entries() -> Column:
+    return F.from_json("response", _FEED)["feed"]["entry"]
+
+
+def failed_responses(responses: DataFrame) -> DataFrame:
+    """Responses without a readable list of entries, such as error pages or cut-off documents."""
+    return responses.where(_entries().isNull())
+
+
+def response_entries(responses: DataFrame) -> DataFrame:
+    """One row per entry of search responses (short_name, month, page, response).
+
+    ``position`` counts the entries of a search from 1 in feed order, on across
+    its pages. Missing fields give null. Responses that cannot be read give no
+    rows; :func:`failed_responses` reports them.
     """
-    docs = spark.read.schema(FEED_SCHEMA).option("multiLine", "true").json(
-        paths if isinstance(paths, str) else list(paths)
-    )
-    entries = docs.select(
-        F.input_file_name().alias("document"), F.posexplode("feed.entry").alias("pos", "entry")
-    )
-    out = entries.select(
-        "document",
-        F.col("pos").cast("long").alias("pos"),
-        F.col("entry.id").alias("id"),
+    pages = responses.withColumn("entries", _entries()).where(F.col("entries").isNotNull())
+    sizes = pages.select("short_name", "month", "page", F.size("entries").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("short_name", "month").orderBy("page")) - F.col("n")
+    starts = sizes.select("short_name", "month", "page", before.alias("before"))
+    rows = pages.join(starts, ["short_name", "month", "page"]).select("short_name", "month", "before", F.posexplode("entries").alias("at", "body"))
+    rows = rows.withColumn("entry", F.from_json("body", _ENTRY))
+    return rows.select(
+        "short_name",
+        "month",
+        (F.col("before") + F.col("at") + 1).cast("int").alias("position"),
+        F.col("entry.id").alias("entry_id"),
         F.col("entry.title").alias("title"),
-        F.to_timestamp("entry.time_start", _TIME).alias("time_start"),
-        F.to_timestamp("entry.time_end", _TIME).alias("time_end"),
-        F.to_timestamp("entry.updated", _TIME).alias("updated"),
-        F.to_json("entry").alias("body"),
+        *(F.try_to_timestamp(f"entry.{c}").alias(c) for c in ("time_start", "time_end", "updated")),
+        first_https_link("body").alias("link"),
+        "body",
     )
-    if short_name is not None:
-        out = out.withColumn("short_name", F.lit(short_name))
-    return out
+
+
+def load_responses(responses: DataFrame, out_path: str, failed_path: str) -> None:
+    """Write the entries of search responses, and the responses that could not be read."""
+    failed_responses(responses).write.parquet(failed_path)
+    response_entries(responses).write.parquet(out_path)

@@ -1,8 +1,10 @@
 """Queries with reference SQL, for the comparison tests."""
 
+from hydrogrid.plans import accounting as ac
 from hydrogrid.plans import analytics as an
 from hydrogrid.plans import catalog_jobs as cj
 from hydrogrid.plans import export as ex
+from hydrogrid.plans import forecasts as fc
 from hydrogrid.plans import ingest as ig
 from hydrogrid.plans import land_jobs as lj
 from hydrogrid.plans import precip_jobs as pj
@@ -79,4 +81,9 @@ WITH_SQL = {
     "stream_catalog_upsert": (sj.stream_catalog_upsert, sj.STREAM_CATALOG_UPSERT_SQL),
     "stream_extract_quarantine": (sj.stream_extract_quarantine, sj.STREAM_EXTRACT_QUARANTINE_SQL),
     "stream_granule_ingest": (sj.stream_granule_ingest, sj.STREAM_GRANULE_INGEST_SQL),
+    "rainfall_bias_correction": (fc.rainfall_bias_correction, fc.RAINFALL_BIAS_CORRECTION_SQL),
+    "water_budget_closure": (lj.water_budget_closure, lj.WATER_BUDGET_CLOSURE_SQL),
+    "delivered_row_accounting": (ac.delivered_row_accounting, ac.DELIVERED_ROW_ACCOUNTING_SQL),
+    "raw_file_reconciliation": (ac.raw_file_reconciliation, ac.RAW_FILE_RECONCILIATION_SQL),
+    "granule_mosaic": (ig.granule_mosaic, ig.GRANULE_MOSAIC_SQL),
 }

@@ -12,7 +12,7 @@ from hydrogrid.operators.catalog import granule_paths, search, temporal_paramete
 from hydrogrid.operators.cells import rename_axes
 from hydrogrid.operators.grids import combine_granules
 from hydrogrid.operators.series import series_order
-from hydrogrid.sources.catalog_feed import read_catalog_feed
+from hydrogrid.sources.catalog_feed import load_responses
 from hydrogrid.sources.tables import read_table
 
 
@@ -57,20 +57,22 @@ def test_series_order(spark):
     assert got == {(1, 2022): 0, (1, 2023): 1, (2, 2020): 0}
 
 
-def test_catalog_feed(spark, sf001, tmp_path):
-    rows = read_table(spark, sf001, "granule_catalog").orderBy("pos").collect()
-    entries = []
-    for r in rows:
-        try:
-            entries.append(json.loads(r.body))
-        except json.JSONDecodeError:
-            continue
-    path = tmp_path / "feed.json"
-    path.write_text(json.dumps({"feed": {"entry": entries[:50]}}))
-    feed = read_catalog_feed(spark, str(path), short_name="X").orderBy("pos").collect()
-    assert [f.pos for f in feed] == list(range(50))
-    assert [f.title for f in feed] == [e["title"] for e in entries[:50]]
-    assert feed[0].time_start is not None and feed[0].short_name == "X"
+def test_search_responses_become_entries(spark, tmp_path):
+    # Made-up responses: two pages of one search, one entry without fields, one error page and one empty result.
+    link = {"rel": "data", "href": "https://files.example/b"}
+    first = [{"id": "a", "title": "A", "time_start": "2020-01-01T00:00:00.000Z", "size": 1.50, "links": [{"href": "s3://x"}, link]}, {}]
+    rows = [
+        ("P", "2020-01", 0, json.dumps({"feed": {"entry": first}})),
+        ("P", "2020-01", 1, json.dumps({"feed": {"entry": [{"id": "c"}]}})),
+        ("P", "2020-02", 0, "<html>busy</html>"),
+        ("P", "2020-03", 0, json.dumps({"feed": {"entry": []}})),
+    ]
+    load_responses(spark.createDataFrame(rows, "short_name string, month string, page long, response string"), f"{tmp_path}/entries", f"{tmp_path}/failed")
+    got = spark.read.parquet(f"{tmp_path}/entries").orderBy("month", "position").collect()
+    assert [(r.month, r.position, r.entry_id, r.link) for r in got] == [("2020-01", 1, "a", link["href"]), ("2020-01", 2, None, None), ("2020-01", 3, "c", None)]
+    assert [json.loads(r.body) for r in got] == [*first, {"id": "c"}]
+    assert got[0].time_start.isoformat() == "2020-01-01T00:00:00" and got[1].time_start is None
+    assert [r.month for r in spark.read.parquet(f"{tmp_path}/failed").collect()] == ["2020-02"]
 
 
 def test_page_limit_small_pages_match_brute_force(spark, sf001):
