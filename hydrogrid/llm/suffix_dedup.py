@@ -76,9 +76,10 @@ class Pieces:
 
 def _anchors_sent(buckets: int) -> Callable[[pa.Table], pa.Table]:
     def send(chunk: pa.Table) -> pa.Table:
-        ids, texts = passages.sorted_rows(chunk)
-        parts = [(s, Pieces(texts[s])) for s in ta.slices(texts)]
-        return passages.sent_hashes(chunk.column("chunk")[0].as_py(), np.concatenate([p.anchor for _, p in parts]), np.concatenate([ids[s][p.owner] for s, p in parts]), buckets)
+        texts = ta.binary_rows(chunk.column("text"))
+        found = np.unique(np.concatenate([Pieces(texts[s]).anchor for s in ta.slices(texts)]))
+        # Only whether another chunk has an anchor matters, not which document: one id for all.
+        return passages.packed(chunk.column("chunk")[0].as_py(), found, np.zeros(len(found), np.int64), buckets)
 
     return send
 
