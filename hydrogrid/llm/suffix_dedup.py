@@ -38,6 +38,9 @@ SHALLOW = 32
 #: Bytes of text behind the pieces of one bucket; sorting takes about a hundred bytes of memory for each byte of a piece.
 BUCKET_BYTES = 4 << 20
 
+#: Lower bits of an anchor that are not sent when chunks ask which anchors they share.
+DROPPED_BITS = np.uint64(24)
+
 PIECES_SCHEMA = "bucket long, chunk long, ids binary, starts binary, lengths binary, data binary"
 SPANS_SCHEMA = "chunk long, spans binary"
 
@@ -74,23 +77,40 @@ class Pieces:
         self.content = ta.mix((sums[self.starts + size] - sums[self.starts]) * ta.powers(ta.BASE_INVERSE, len(codes) + 1)[self.starts] + size.astype(np.uint64))
 
 
+def shortened(anchors: np.ndarray) -> bytes:
+    """The upper five bytes of each anchor. Two anchors that agree in these by
+    accident only let a piece travel that need not; texts are compared later."""
+    return np.ascontiguousarray(anchors, "<u8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
+
+
+def restored(sent: bytes) -> np.ndarray:
+    """Shortened anchors as numbers, the dropped bytes zero."""
+    out = np.zeros((len(sent) // 5, 8), dtype=np.uint8)
+    out[:, 3:] = np.frombuffer(sent, np.uint8).reshape(-1, 5)
+    return out.view("<u8").ravel()
+
+
 def _anchors_sent(buckets: int) -> Callable[[pa.Table], pa.Table]:
     def send(chunk: pa.Table) -> pa.Table:
         texts = ta.binary_rows(chunk.column("text"))
         found = np.unique(np.concatenate([Pieces(texts[s]).anchor for s in ta.slices(texts)]))
-        # Only whether another chunk has an anchor matters, not which document: one id for all.
-        return passages.packed(chunk.column("chunk")[0].as_py(), found, np.zeros(len(found), np.int64), buckets)
+        bucket = (found % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        at = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        some = np.flatnonzero(np.diff(at))
+        sent = [shortened(found[order[at[b] : at[b + 1]]]) for b in some]
+        return pa.table({"bucket": pa.array(some, pa.int64()), "chunk": pa.array([chunk.column("chunk")[0].as_py()] * len(some), pa.int64()), "anchors": pa.array(sent, pa.binary())})
 
     return send
 
 
 def _shared_anchors(bucket: pa.Table) -> pa.Table:
     """Per chunk, the anchors that other chunks have too."""
-    sent, _ = passages.unpacked(bucket)
+    sent = [restored(x) for x in bucket.column("anchors").to_pylist()]
     found = np.sort(np.concatenate(sent))
     again = found[1:][found[1:] == found[:-1]]
-    out = [(c, x[passages.among(x, again)].tobytes()) for c, x in zip(bucket.column("chunk").to_pylist(), sent)]
-    return pa.table({"chunk": pa.array([c for c, x in out if x], pa.int64()), "hashes": pa.array([x for _, x in out if x], pa.binary())})
+    out = [(c, shortened(x[passages.among(x, again)])) for c, x in zip(bucket.column("chunk").to_pylist(), sent)]
+    return pa.table({"chunk": pa.array([c for c, x in out if x], pa.int64()), "anchors": pa.array([x for _, x in out if x], pa.binary())})
 
 
 def _pieces_sent(buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -109,7 +129,7 @@ def _pieces_sent(buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
             _, first, inverse = np.unique(content, return_index=True, return_inverse=True)
             # An anchor matters if this chunk has it in different pieces, or other chunks have it too.
             _, same, times = np.unique(anchor[first], return_inverse=True, return_counts=True)
-            matters = (times[same] > 1) | passages.among(anchor[first], passages.flagged(shared))
+            matters = (times[same] > 1) | np.isin(anchor[first] >> DROPPED_BITS, restored(b"".join(shared.column("anchors").to_pylist())) >> DROPPED_BITS)
             # Of equal pieces those of the smallest id go.
             first = np.flatnonzero(matters[inverse] & (id_ == id_[first][inverse]))
             bucket = (anchor[first] % np.uint64(buckets)).astype(np.int64)
@@ -284,7 +304,7 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
     chunks, total = passages.in_chunks(docs, id_column, text_column)
     buckets = storage.parts(total, BUCKET_BYTES)
     dealt = chunks.groupBy("chunk")
-    shared = dealt.applyInArrow(_anchors_sent(buckets), passages.SENT_SCHEMA).groupBy("bucket").applyInArrow(_shared_anchors, passages.SEEN_SCHEMA)
+    shared = dealt.applyInArrow(_anchors_sent(buckets), "bucket long, chunk long, anchors binary").groupBy("bucket").applyInArrow(_shared_anchors, "chunk long, anchors binary")
     pieces = dealt.cogroup(shared.groupBy("chunk")).applyInArrow(_pieces_sent(buckets), PIECES_SCHEMA)
     spans = pieces.groupBy("bucket").applyInArrow(_earlier_strings, SPANS_SCHEMA)
     return dealt.cogroup(spans.groupBy("chunk")).applyInArrow(_cut, "id long, n_bytes long, n_removed long, removed array<long>, kept binary").withColumnRenamed("id", id_column)
