@@ -49,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     add("check-land", "validated land rows and quarantined values")
     add("check-extract", "validated extracted rows and quarantined values")
     add("latest-land", "current land table, one latest delivery per cell-month")
+    add("update-latest-land", "merge new deliveries into the current land table")
     return p
 
 
@@ -85,6 +86,8 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         sinks.write_parquet(bad, f"{out}/quarantine")
     elif args.job == "latest-land":
         sinks.write_partitioned(land_jobs.land_latest_version(spark, t), out, replace_all=True)
+    elif args.job == "update-latest-land":
+        land_jobs.update_latest_land(spark, t, out)
 
 
 # Session settings for jobs started from the command line. Adaptive

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydrogrid import session
+from hydrogrid.sources.sinks import stored
 
 
 def neighbourhood_stats(
@@ -22,9 +23,11 @@ def neighbourhood_stats(
     neighbour lies in one of the 3 x 3 blocks around a row's own block. Each
     source row is sent to those 9 blocks and joined on (keys, block); the
     aggregation then groups by keys that include the join keys, so it needs
-    no second shuffle.
+    no second shuffle. Both sides read the same stored rows, so ``df`` is
+    computed once.
     """
     keys = list(keys)
+    df = stored(df.select(*keys, "cx", "cy", value), "neighbourhoods")
     offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
     src = (
         df.select(*keys, F.col("cx").alias("_sx"), F.col("cy").alias("_sy"), F.col(value).alias("_v"))
@@ -83,6 +86,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _both_ways(out)
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Number of edges and a hash of the whole set, equal for equal sets."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+
 def grid_components(df: DataFrame, step: int = 10) -> DataFrame:
     """Connected components of grid cells per (year, month) under 4-adjacency
     (same cx and cy differing by ``step``, or the reverse).
@@ -93,7 +101,8 @@ def grid_components(df: DataFrame, step: int = 10) -> DataFrame:
     in MapReduce and Beyond", 2014), which turn every component into a star
     around its smallest node in a number of rounds logarithmic in its size,
     whatever its shape. Each round is checkpointed to the shared checkpoint
-    folder to cut lineage; the loop ends when a round changes no edge.
+    folder to cut lineage; the loop ends when a round changes no edge, which
+    one small aggregate per round shows.
 
     Returns ``cx, cy, year, month, comp_cx, comp_cy, comp_size``.
     """
@@ -114,12 +123,10 @@ def grid_components(df: DataFrame, step: int = 10) -> DataFrame:
         a.join(up, ["year", "month", "cx", "cy"]).select(F.col("id").alias("u"), F.col("nid").alias("v"))
     )
     edges = _both_ways(one_way).checkpoint()
-    while True:
-        nxt = _small_star(_large_star(edges)).checkpoint()
-        changed = nxt.exceptAll(edges).limit(1).count() + edges.exceptAll(nxt).limit(1).count()
-        edges = nxt
-        if changed == 0:
-            break
+    before, now = None, _fingerprint(edges)
+    while now != before:
+        edges = _small_star(_large_star(edges)).checkpoint()
+        before, now = now, _fingerprint(edges)
     centre = edges.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("label"))
     labels = nodes.select("id").join(centre.withColumnRenamed("u", "id"), "id", "left").select(
         "id", F.coalesce("label", "id").alias("label")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hydrogrid import session
+from hydrogrid import schemas, session
 from hydrogrid.plans.water_balance import water_balance
 from hydrogrid.sources import sinks
 from hydrogrid.sources.tables import read_table
@@ -61,17 +61,23 @@ def write_slim(df: DataFrame, parquet_path: str, csv_path: str) -> None:
     sinks.write_csv(written, csv_path)
 
 
-def register_views(spark: SparkSession, base_dir: str, prefix: str = "") -> list[str]:
+def register_views(spark: SparkSession, base_dir: str, prefix: str = "", balance_path: str | None = None) -> list[str]:
     """Register the raw tables and the processed water-balance table as
-    temporary views; returns the view names."""
+    temporary views; returns the view names.
+
+    ``balance_path`` names a stored water-balance table. Without it, every
+    query on that view computes the balance again.
+    """
     session.prepare(spark)
     names = []
     for name in ("land_surface", "precip_monthly", "precip_extract", "granule_catalog", "clip_boxes"):
         read_table(spark, base_dir, name).createOrReplaceTempView(prefix + name)
         names.append(prefix + name)
-    land = read_table(spark, base_dir, "land_surface")
-    precip = read_table(spark, base_dir, "precip_monthly")
-    water_balance(land, precip).createOrReplaceTempView(prefix + "water_balance")
+    if balance_path:
+        balance = spark.read.schema(schemas.WATER_BALANCE).parquet(balance_path).select(*schemas.WATER_BALANCE.names)
+    else:
+        balance = water_balance(read_table(spark, base_dir, "land_surface"), read_table(spark, base_dir, "precip_monthly"))
+    balance.createOrReplaceTempView(prefix + "water_balance")
     names.append(prefix + "water_balance")
     return names
 
@@ -89,7 +95,7 @@ GROUP BY year, month
 """
 
 
-def sql_views(spark: SparkSession, base_dir: str) -> DataFrame:
+def sql_views(spark: SparkSession, base_dir: str, balance_path: str | None = None) -> DataFrame:
     """Register the views and run the dashboard's monthly series through SQL."""
-    register_views(spark, base_dir)
+    register_views(spark, base_dir, balance_path=balance_path)
     return spark.sql(DASHBOARD_SQL)

@@ -13,7 +13,9 @@ from hydrogrid.functions.validity import is_usable
 from hydrogrid.operators import quality
 from hydrogrid.operators.cells import latest_land, one_per_key
 from hydrogrid.operators.joins import bounded_broadcast
+from hydrogrid.sources import sinks
 from hydrogrid.sources.tables import read_table
+from hydrogrid.streaming.common import read_or_empty
 
 KEY = ["lon", "lat", "year", "month"]
 LAND = schemas.LAND_PRODUCT
@@ -59,6 +61,20 @@ def upsert_latest_land(current: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def update_latest_land(spark: SparkSession, base_dir: str, path: str) -> None:
+    """Merge the deliveries in ``base_dir`` into the current land table stored
+    at ``path`` by year and month.
+
+    Only months that were delivered are read and replaced. A delivery older
+    than the stored row changes nothing, and neither does a rerun.
+    """
+    incoming = sinks.stored(land_latest_version(spark, base_dir), "deliveries")
+    months = incoming.select(F.col("year").alias("_year"), F.col("month").alias("_month")).distinct()
+    same_month = F.col("year").eqNullSafe(F.col("_year")) & F.col("month").eqNullSafe(F.col("_month"))
+    current = read_or_empty(spark, path, incoming.schema).join(months, same_month, "left_semi")
+    sinks.write_partitioned(sinks.stored(upsert_latest_land(current, incoming), "latest_land"), path)
+
+
 LAND_LATEST_VERSION_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT l.*, c.updated,
@@ -72,11 +88,15 @@ SELECT * EXCLUDE (rn) FROM (
 def duplicate_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cell-months delivered more than once, and whether the copies agree.
 
-    Whole rows are first grouped (null equals null and NaN equals NaN in
-    grouping), then counted per key, so copies collapse before the shuffle.
+    Rows travel as two 64-bit hashes of all their columns (null equals null
+    and NaN equals NaN), so wide rows aren't shuffled, and copies collapse
+    before the shuffle.
     """
     (land,) = _tables(spark, base_dir, "land_surface")
-    distinct_rows = land.groupBy(*land.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Hashing skips nulls, so where they are is hashed too.
+    content = [*land.columns, *[F.col(c).isNull() for c in land.columns]]
+    narrow = land.select(*KEY, "granule_id", "Evap_tavg", F.xxhash64(*content).alias("_a"), F.xxhash64(F.lit(1), *content).alias("_b"))
+    distinct_rows = narrow.groupBy(*narrow.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (
         distinct_rows.groupBy(*KEY)
         .agg(

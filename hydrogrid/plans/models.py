@@ -18,18 +18,12 @@ from pyspark.sql import functions as F
 from hydrogrid import schemas, session
 from hydrogrid.operators.cells import latest_land
 from hydrogrid.plans.water_balance import analysis_input
+from hydrogrid.sources.sinks import stored
 from hydrogrid.sources.tables import read_table
 
 MONTHS = list(range(1, 13))
 
 
-def _stored(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Write rows that are read many times, and read them back."""
-    path = path or session.scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def seasonal_profiles(wb: DataFrame) -> DataFrame:
     """Per cell: mean precipitation and evapotranspiration of each calendar
     month (24 columns ``p_1..p_12``, ``e_1..e_12``; null where a month was
@@ -67,7 +61,7 @@ def kmeans_climate_zones(
     """
     rows = wb if wb is not None else analysis_input(spark, base_dir)
     feats = [f"p_{m}" for m in MONTHS] + [f"e_{m}" for m in MONTHS]
-    profiles = _stored(seasonal_profiles(rows).dropna(subset=feats).sortWithinPartitions("cx", "cy"), "seasonal_profiles")
+    profiles = stored(seasonal_profiles(rows).dropna(subset=feats).sortWithinPartitions("cx", "cy"), "seasonal_profiles")
     # There cannot be more zones than different profiles, and fitting needs two.
     k = min(k, profiles.select(*feats).distinct().limit(k).count())
     if k < 2:
@@ -104,7 +98,7 @@ def balance_by_zone(wb: DataFrame, zones: DataFrame) -> DataFrame:
 def water_balance_by_zone(spark: SparkSession, base_dir: str, zones_path: str | None = None) -> DataFrame:
     """Monthly water balance and availability per climate zone. The zones used
     are stored, one row per cell, at ``zones_path`` or in the shared scratch folder."""
-    zones = _stored(kmeans_climate_zones(spark, base_dir), "climate_zones", zones_path)
+    zones = stored(kmeans_climate_zones(spark, base_dir), "climate_zones", zones_path)
     return balance_by_zone(analysis_input(spark, base_dir, availability=True), zones)
 
 
@@ -147,7 +141,7 @@ def evap_regression(spark: SparkSession, base_dir: str, last_train_year: int = 2
     """Evapotranspiration predicted for every held-out row (years after
     ``last_train_year``) by gradient-boosted trees trained on earlier years."""
     session.prepare(spark)
-    rows = _stored(evap_training_rows(read_table(spark, base_dir, "land_surface")), "evap_rows")
+    rows = stored(evap_training_rows(read_table(spark, base_dir, "land_surface")), "evap_rows")
     train = rows.where(F.col("year") <= last_train_year)
     test = rows.where(F.col("year") > last_train_year)
     model = fit_evap_model(train)
@@ -158,7 +152,7 @@ def evap_regression_scores(spark: SparkSession, base_dir: str, last_train_year:
     """Test root mean square error of the model and of predicting the
     training mean, for judging the model."""
     session.prepare(spark)
-    rows = _stored(evap_training_rows(read_table(spark, base_dir, "land_surface")), "evap_rows")
+    rows = stored(evap_training_rows(read_table(spark, base_dir, "land_surface")), "evap_rows")
     train = rows.where(F.col("year") <= last_train_year)
     test = rows.where(F.col("year") > last_train_year)
     model = fit_evap_model(train)

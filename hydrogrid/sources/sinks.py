@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hydrogrid import session
+
 
 @contextmanager
 def _conf(spark: SparkSession, key: str, value: str):
@@ -22,6 +24,14 @@ def _conf(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, old)
 
 
+def stored(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write rows that are read more than once, and read them back; by default
+    to a new folder in the shared checkpoint location."""
+    path = path or session.scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_parquet(df: DataFrame, path: str, millis: bool = False) -> None:
     """Replace ``path`` with ``df`` as Parquet; ``millis`` stores timestamps
     with millisecond precision (zone-aware timestamp columns)."""

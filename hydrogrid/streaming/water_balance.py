@@ -5,16 +5,15 @@ State (under ``root``):
 
 * ``state/land`` and ``state/precip``: the best delivery seen so far per
   cell-month (the same choice the batch job makes), stored with the raw
-  table columns and partitioned by a hash bucket of the cell, so a batch
-  rewrites only the buckets of the cells it touches.
+  table columns by year and month.
 * ``output``: the 36-column water-balance table, partitioned by year and
   month.
 
-Per micro-batch: merge the batch into the state buckets it touches; rebuild
-the whole series of every touched cell from state (a change to one month can
-change every later month of that cell); replace the output months those
-series cover, keeping the rows of untouched cells in those months. Cells and
-months without changed input keep their stored rows.
+Per micro-batch: merge the batch into the state of the months it holds; rebuild
+the series of every touched cell from state; replace the output from the
+earliest month of the batch onwards, keeping the rows of untouched cells. A
+change to one month can change every later month of a cell, but no earlier
+one, so a new month leaves the files of all earlier months as they are.
 
 Progress is recorded by Structured Streaming's checkpoint: a stopped run
 resumes at the first unfinished batch, which is replayed idempotently.
@@ -40,11 +39,7 @@ from hydrogrid.streaming.common import (
     table_stream,
 )
 
-BUCKETS = 64
-
-
-def _bucket(cx, cy, buckets: int):
-    return F.pmod(F.xxhash64(cx, cy), F.lit(buckets)).cast("int")
+MONTH = ["year", "month"]
 
 
 def _land_cells(df: DataFrame):
@@ -60,7 +55,6 @@ class WaterBalanceStream:
     """State and output locations of one continuously maintained table."""
 
     root: str
-    buckets: int = BUCKETS
 
     @property
     def land_state(self) -> str:
@@ -80,93 +74,75 @@ class WaterBalanceStream:
 
     # -- state ---------------------------------------------------------------
 
-    def _land_state_schema(self):
-        from pyspark.sql.types import IntegerType, StructField, StructType
-
-        return StructType(list(schemas.LAND_SURFACE.fields) + [StructField("_bucket", IntegerType())])
-
-    def _precip_state_schema(self):
-        from pyspark.sql.types import IntegerType, StructField, StructType
-
-        return StructType(list(schemas.PRECIP_MONTHLY.fields) + [StructField("_bucket", IntegerType())])
-
-    def _merge(self, spark, path, schema, incoming: DataFrame, cells, order, batch_id: int) -> None:
-        """Merge ``incoming`` (with ``_bucket``) into the state at ``path``."""
-        touched = distinct_values(incoming, ["_bucket"])
-        if not touched:
-            return
-        old = read_or_empty(spark, path, schema).where(partition_filter(["_bucket"], touched))
-        both = old.unionByName(incoming.select(*old.columns))
-        cx, cy = cells(both)
-        keyed = both.withColumns({"_kx": cx, "_ky": cy})
-        best = one_per_key(keyed, ["_kx", "_ky", "year", "month"], order).drop("_kx", "_ky")
-        replace_partitions(best, path, ["_bucket"], batch_id)
+    def _merge(self, spark, path, schema, incoming: DataFrame, cells, order, batch_id: int) -> list[tuple]:
+        """Merge ``incoming`` into the state at ``path``; returns its months."""
+        months = distinct_values(incoming, MONTH)
+        if months:
+            old = read_or_empty(spark, path, schema).where(partition_filter(MONTH, months))
+            both = old.unionByName(incoming.select(*old.columns))
+            cx, cy = cells(both)
+            keyed = both.withColumns({"_kx": cx, "_ky": cy})
+            best = one_per_key(keyed, ["_kx", "_ky", *MONTH], order).drop("_kx", "_ky")
+            replace_partitions(best, path, MONTH, batch_id)
+        return months
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of tagged land and precipitation rows."""
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            land = batch.where(F.col("_kind") == "land").select("land.*")
-            precip = batch.where(F.col("_kind") == "precip").select("precip.*")
+            # Rows without a month match nothing, so they are not kept.
+            dated = F.col("year").isNotNull() & F.col("month").isNotNull()
+            land = batch.where(F.col("_kind") == "land").select("land.*").where(dated)
+            precip = batch.where(F.col("_kind") == "precip").select("precip.*").where(dated)
             land_new = usable_land(land, STUDY_BOX)
-            lx, ly = _land_cells(land_new)
-            land_new = land_new.withColumn("_bucket", _bucket(lx, ly, self.buckets))
             precip_new = precip.where(
                 F.col("precipitation").isNotNull() & ~F.isnan("precipitation")
             ).where(
                 (F.col("lon").cast("double").between(STUDY_BOX.lon_min, STUDY_BOX.lon_max))
                 & (F.col("lat").cast("double").between(STUDY_BOX.lat_min, STUDY_BOX.lat_max))
             )
+            lx, ly = _land_cells(land_new)
             px, py = _precip_cells(precip_new)
-            precip_new = precip_new.withColumn("_bucket", _bucket(px, py, self.buckets))
-
             touched_cells = (
                 land_new.select(lx.alias("cx"), ly.alias("cy"))
                 .unionByName(precip_new.select(px.alias("cx"), py.alias("cy")))
                 .distinct()
-                .withColumn("_bucket", _bucket("cx", "cy", self.buckets))
-                .persist()
             )
-            self._merge(
-                spark, self.land_state, self._land_state_schema(), land_new, _land_cells,
+            months = self._merge(
+                spark, self.land_state, schemas.LAND_SURFACE, land_new, _land_cells,
                 [F.col("granule_id").desc(), F.col("Evap_tavg").asc()], batch_id,
-            )
-            self._merge(
-                spark, self.precip_state, self._precip_state_schema(), precip_new, _precip_cells,
+            ) + self._merge(
+                spark, self.precip_state, schemas.PRECIP_MONTHLY, precip_new, _precip_cells,
                 [F.col("granule_id").desc(), F.col("precipitation").asc()], batch_id,
             )
-            self._rebuild(spark, touched_cells, batch_id)
-            touched_cells.unpersist()
+            if months:
+                self._rebuild(spark, touched_cells, min(months), batch_id)
         finally:
             batch.unpersist()
 
-    def _rebuild(self, spark: SparkSession, touched_cells: DataFrame, batch_id: int) -> None:
-        buckets = distinct_values(touched_cells, ["_bucket"])
-        if not buckets:
-            return
-        cells = touched_cells.select("cx", "cy")
-        in_buckets = partition_filter(["_bucket"], buckets)
-        land = read_or_empty(spark, self.land_state, self._land_state_schema()).where(in_buckets)
-        precip = read_or_empty(spark, self.precip_state, self._precip_state_schema()).where(in_buckets)
+    def _rebuild(self, spark: SparkSession, cells: DataFrame, since: tuple, batch_id: int) -> None:
+        """Replace the output of ``cells`` from the month ``since`` (year, month) onwards."""
+        land = read_or_empty(spark, self.land_state, schemas.LAND_SURFACE)
+        precip = read_or_empty(spark, self.precip_state, schemas.PRECIP_MONTHLY)
         land = land.withColumns({"cx": hundredths("lon"), "cy": hundredths("lat")}).join(
             cells, ["cx", "cy"], "left_semi"
-        ).drop("cx", "cy", "_bucket")
+        ).drop("cx", "cy")
         precip = precip.withColumns(
             {"cx": hundredths(snap("lon")), "cy": hundredths(snap("lat"))}
-        ).join(cells, ["cx", "cy"], "left_semi").drop("cx", "cy", "_bucket")
-        fresh = water_balance(land, precip, keep_cell_keys=True).persist()
-        months = distinct_values(fresh, ["year", "month"])
+        ).join(cells, ["cx", "cy"], "left_semi").drop("cx", "cy")
+        year, month = since
+        fresh = water_balance(land, precip, keep_cell_keys=True).where(
+            (F.col("year") > year) | ((F.col("year") == year) & (F.col("month") >= month))
+        ).persist()
+        months = distinct_values(fresh, MONTH)
         if months:
-            old = read_or_empty(spark, self.output, schemas.WATER_BALANCE).where(
-                partition_filter(["year", "month"], months)
-            )
+            old = read_or_empty(spark, self.output, schemas.WATER_BALANCE).where(partition_filter(MONTH, months))
             kept = old.withColumns({"cx": hundredths("lon"), "cy": hundredths("lat")}).join(
                 cells, ["cx", "cy"], "left_anti"
             )
-            cols = [f.name for f in schemas.WATER_BALANCE.fields]
-            replacement = kept.select(*cols).unionByName(fresh.select(*cols))
-            replace_partitions(replacement, self.output, ["year", "month"], batch_id)
+            cols = schemas.WATER_BALANCE.names
+            replace_partitions(kept.select(*cols).unionByName(fresh.select(*cols)), self.output, MONTH, batch_id)
         fresh.unpersist()
 
     # -- running -------------------------------------------------------------

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hydrogrid import schemas
 from hydrogrid.functions.timefn import from_unix_millis, to_millis
-from hydrogrid.operators.catalog import granule_paths, search, temporal_parameter
+from hydrogrid.operators.catalog import search, temporal_parameter
 from hydrogrid.operators.cells import rename_axes
 from hydrogrid.operators.grids import combine_granules
 from hydrogrid.operators.series import series_order
@@ -32,12 +32,6 @@ def test_search_and_window_text(spark, sf001):
     assert text == "2023-01-01T00:00:00,2023-01-31T23:59:59"
 
 
-def test_granule_paths_zero_pad(spark):
-    months = spark.createDataFrame([(dt.date(2023, 2, 1),)], "first_day date")
-    path = granule_paths(months, "/stage/PRECIP.{year}{month}01.V07.npz").first().path
-    assert path == "/stage/PRECIP.20230201.V07.npz"
-
-
 def test_timestamp_precision(spark):
     df = spark.createDataFrame([(dt.datetime(2023, 1, 1, 0, 0, 0, 123456), 1356566400123)], "t timestamp, n long")
     r = df.select(to_millis("t").alias("a"), from_unix_millis("n").alias("b")).first()

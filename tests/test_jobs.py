@@ -8,8 +8,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from hydrogrid import cli
-from hydrogrid.plans import ingest, land_jobs, water_balance
+from hydrogrid import cli, schemas
+from hydrogrid.plans import export, ingest, land_jobs, water_balance
 from hydrogrid.sources.tables import read_table
 from tests.oracle import assert_same_rows
 
@@ -79,6 +79,28 @@ def test_upsert_keeps_latest_delivery(spark, sf001):
     assert_same_rows(merged, full.toPandas(), rtol=0, atol=0, key=["lon", "lat", "year", "month"])
 
 
+def test_new_deliveries_update_the_stored_land_table(spark, sf0001, tmp_path):
+    land = read_table(spark, sf0001, "land_surface")
+    out = str(tmp_path / "current")
+    for part in ("granule_id % 2 = 1", "granule_id % 2 = 0", "granule_id % 2 = 1"):
+        base = str(tmp_path / f"delivery-{len(list(tmp_path.iterdir()))}")
+        land.where(part).write.parquet(f"{base}/land_surface.parquet")
+        read_table(spark, sf0001, "granule_catalog").write.parquet(f"{base}/granule_catalog.parquet")
+        cli.run(argparse.Namespace(job="update-latest-land", tables=base, out=out), spark)
+    expected = land_jobs.land_latest_version(spark, sf0001)
+    got = spark.read.schema(expected.schema).parquet(out).select(*expected.columns)
+    assert_same_rows(got.toPandas(), expected.toPandas(), rtol=0, atol=0, key=["lon", "lat", "year", "month"])
+
+
+def test_duplicate_report_tells_rows_apart_by_where_nulls_are(spark, tmp_path):
+    """Made-up copies of one cell-month: two are equal, one has its value in another column."""
+    copy = {"lon": 1.5, "lat": 2.5, "year": 2020, "month": 1, "granule_id": 7, "Evap_tavg": 3.0}
+    rows = [copy | {"Rainf_f_tavg": 1.0}, copy | {"Rainf_f_tavg": 1.0}, copy | {"Snowf_tavg": 1.0}, copy | {"lon": 9.5}]
+    spark.createDataFrame(rows, schemas.LAND_SURFACE).write.parquet(str(tmp_path / "land_surface.parquet"))
+    got = land_jobs.duplicate_key_report(spark, str(tmp_path)).collect()
+    assert [(r.lon, r.rows, r.granules, r.distinct_rows, r.evap_values) for r in got] == [(1.5, 3, 1, 2, 1)]
+
+
 def test_cli_runs_a_job(spark, sf0001, tmp_path):
     out = str(tmp_path / "requests")
     args = argparse.Namespace(job="validate-requests", tables=sf0001, out=out)
@@ -93,6 +115,9 @@ def test_analyses_on_a_stored_table(spark, sf001, tmp_path):
     out = str(tmp_path / "wb")
     water_balance.write_water_balance(water_balance.water_balance_table(spark, sf001), out)
     stored = water_balance.processed_input(spark, out)
+    series = export.sql_views(spark, sf001, balance_path=out)
+    assert "land_surface" not in series._jdf.queryExecution().toString()
+    assert_same_rows(series.toPandas(), export.sql_views(spark, sf001).toPandas(), rtol=1e-6, atol=1e-6, key=["year", "month"])
     for fn, key in (
         (analytics.monthly_box_summary, ["year", "month"]),
         (analytics.deficit_episodes, ["lon", "lat", "start_month"]),

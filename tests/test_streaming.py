@@ -43,7 +43,7 @@ def test_water_balance_stream_with_late_months_and_restart(spark, sf001, tmp_pat
     land_parts = _split(f"{sf001}/land_surface.parquet", str(tmp_path / "land_all"), 4, reverse=True)
     precip_parts = _split(f"{sf001}/precip_monthly.parquet", str(tmp_path / "precip_all"), 3)
     land_in, precip_in = str(tmp_path / "land_in"), str(tmp_path / "precip_in")
-    job = WaterBalanceStream(str(tmp_path / "wb"), buckets=8)
+    job = WaterBalanceStream(str(tmp_path / "wb"))
 
     _stage(land_parts, land_in, land_parts[:2])
     _stage(precip_parts, precip_in, precip_parts[:1])
@@ -51,7 +51,7 @@ def test_water_balance_stream_with_late_months_and_restart(spark, sf001, tmp_pat
 
     _stage(land_parts, land_in, land_parts[2:])
     _stage(precip_parts, precip_in, precip_parts[1:])
-    restarted = WaterBalanceStream(str(tmp_path / "wb"), buckets=8)
+    restarted = WaterBalanceStream(str(tmp_path / "wb"))
     restarted.run_available(spark, land_in, precip_in, max_files_per_trigger=1)
 
     expected = water_balance.water_balance_table(spark, sf001).toPandas()
@@ -63,6 +63,28 @@ def test_water_balance_stream_with_late_months_and_restart(spark, sf001, tmp_pat
     assert_same_rows(again, first, rtol=0, atol=0, key=["lon", "lat", "year", "month"])
 
 
+def test_a_new_month_leaves_earlier_months_untouched(spark, sf001, tmp_path):
+    land, precip = read_table(spark, sf001, "land_surface"), read_table(spark, sf001, "precip_monthly")
+    year, month = max(tuple(r) for r in water_balance.water_balance_table(spark, sf001).select("year", "month").distinct().collect())
+    before = f"year * 12 + month < {year * 12 + month}"
+    land_in, precip_in = str(tmp_path / "land"), str(tmp_path / "precip")
+    job = WaterBalanceStream(str(tmp_path / "wb"))
+
+    def files():
+        return {os.path.join(d, f) for top in (job.output, job.land_state, job.precip_state) for d, _, names in os.walk(top) for f in names if f.endswith(".parquet")}
+
+    land.where(before).write.parquet(land_in)
+    precip.where(before).write.parquet(precip_in)
+    job.run_available(spark, land_in, precip_in)
+    earlier = files()
+    land.where(f"not ({before})").write.mode("append").parquet(land_in)
+    precip.where(f"not ({before})").write.mode("append").parquet(precip_in)
+    job.run_available(spark, land_in, precip_in)
+    assert earlier and earlier < files()
+    expected = water_balance.water_balance_table(spark, sf001).toPandas()
+    assert_same_rows(job.table(spark).toPandas(), expected, rtol=1e-7, atol=1e-7, key=["lon", "lat", "year", "month"])
+
+
 def test_precip_totals_stream(spark, sf001, tmp_path):
     parts = _split(f"{sf001}/precip_monthly.parquet", str(tmp_path / "all"), 5, reverse=True)
     src = str(tmp_path / "in")
@@ -120,15 +142,11 @@ class _FailsOnce(WaterBalanceStream):
 
     failed = False
 
-    def _rebuild(self, spark, touched_cells):
-        if not _FailsOnce.failed and self._batch == 1:
+    def _rebuild(self, spark, cells, since, batch_id):
+        if not _FailsOnce.failed and batch_id == 1:
             _FailsOnce.failed = True
             raise RuntimeError("simulated failure")
-        super()._rebuild(spark, touched_cells)
-
-    def process(self, batch, batch_id):
-        self._batch = batch_id
-        super().process(batch, batch_id)
+        super()._rebuild(spark, cells, since, batch_id)
 
 
 def test_water_balance_stream_survives_failure_mid_batch(spark, sf001, tmp_path):
@@ -137,9 +155,9 @@ def test_water_balance_stream_survives_failure_mid_batch(spark, sf001, tmp_path)
     _split(f"{sf001}/land_surface.parquet", land_dir, 3)
     _split(f"{sf001}/precip_monthly.parquet", precip_dir, 3)
     root = str(tmp_path / "wb")
-    with pytest.raises(Exception):
-        _FailsOnce(root, buckets=8).run_available(spark, land_dir, precip_dir, max_files_per_trigger=1)
-    resumed = WaterBalanceStream(root, buckets=8)
+    with pytest.raises(Exception, match="simulated failure"):
+        _FailsOnce(root).run_available(spark, land_dir, precip_dir, max_files_per_trigger=1)
+    resumed = WaterBalanceStream(root)
     resumed.run_available(spark, land_dir, precip_dir, max_files_per_trigger=1)
     expected = water_balance.water_balance_table(spark, sf001).toPandas()
     assert_same_rows(resumed.table(spark).toPandas(), expected, rtol=1e-7, atol=1e-7, key=["lon", "lat", "year", "month"])
