@@ -10,7 +10,9 @@ Equal sets are one item from the start. Sets that share a signature are
 compared by size and by a 256-bit parity sketch, which can only rule out pairs
 that are too different; what remains linked forms candidate groups. Within
 these the shingles themselves are compared. Groups above a fixed size are cut
-into blocks, and each pair of blocks is a task of its own. Tasks report a
+into blocks. Each block is first compared with one of them, which links most of
+a group; after that only texts that are not yet connected are compared, so a
+large group of copies costs little more than its own size. Tasks report a
 spanning forest of the links, never all pairs.
 """
 
@@ -257,21 +259,43 @@ def _verified(bucket: pa.Table) -> pa.Table:
     return pa.table({"a": np.concatenate(out_a), "b": np.concatenate(out_b)})
 
 
-def group_cells(groups: DataFrame, block: int = GROUP_BLOCK) -> DataFrame:
-    """(cell, id): members of each group, in one cell or in one for every pair of blocks."""
+def in_blocks(groups: DataFrame, block: int) -> DataFrame:
+    """Members (component, id) of each group, dealt into ``blocks`` numbered blocks."""
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / block).alias("blocks"))
-    dealt = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    partners = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).where("blocks = 1 or partner <> block")
-    return partners.select(F.xxhash64("component", F.least("block", "partner"), F.greatest("block", "partner")).alias("cell"), "id")
+    return groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def first_cells(members: DataFrame) -> DataFrame:
+    """(cell, id): a small group is one cell; in others each block shares one with the first block."""
+    partners = F.when(F.expr("blocks > 1 and block = 0"), F.sequence(F.lit(1).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
+    return members.select("component", "id", F.explode(partners).alias("partner")).select(F.xxhash64("component", "partner").alias("cell"), "id")
+
+
+def other_cells(members: DataFrame, found: DataFrame, block: int) -> DataFrame:
+    """(cell, id): every pair of texts of a large group that is not yet connected meets in a cell.
+
+    The largest connected part of a group needs no comparison within itself.
+    The rest is cut into blocks, which meet each other and all blocks of that part.
+    """
+    parts = members.where("blocks > 1").select("component", "id").join(found.select("id", F.col("component").alias("part")), "id", "left").withColumn("part", F.coalesce("part", "id"))
+    sizes = parts.groupBy("component", "part").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("component").agg(F.max(F.struct("n", "part")).alias("top"), F.sum("n").alias("all")).where("top.n < all")
+    counts = largest.select("component", F.col("top.part").alias("main"), F.ceil(F.col("top.n") / block).alias("inside"), F.ceil((F.col("all") - F.col("top.n")) / block).alias("outside"))
+    rest, hashed = F.col("part") != F.col("main"), F.xxhash64("id")
+    dealt = parts.join(counts, "component").withColumn("block", F.when(rest, F.pmod(hashed, "outside")).otherwise(F.col("outside") + F.pmod(hashed, "inside")))
+    last = F.when(rest, F.col("outside") + F.col("inside")).otherwise(F.col("outside")) - 1
+    met = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), last))).where("partner <> block")
+    return met.select(F.xxhash64("component", F.least("block", "partner"), F.greatest("block", "partner")).alias("cell"), "id")
+
+
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", block: int = GROUP_BLOCK) -> DataFrame:
     """Group texts linked by 5-word shingles with a Jaccard similarity of 0.8 or more.
 
     Returns (id, n_shingles, component_id) for every document; component_id is
     the smallest id that links lead to. Null texts and texts without words
     have no shingles and stay alone; shorter texts than a shingle equal only
-    texts with the same words. Ids must be unique and not null.
+    texts with the same words. Ids must be unique and not null. At most about
+    twice ``block`` texts are compared in one task, whatever the size of a group.
     """
     prepare(docs.sparkSession)
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
@@ -285,7 +309,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         return cells_.withColumn("bucket", F.pmod(F.xxhash64("cell"), F.lit(4 * buckets))).groupBy("bucket")
 
     maybe = by_cell(storage.stored(shared, "signatures").join(sets, "set_id").select("cell", "id", "n_shingles", "sketch")).applyInArrow(_candidates, "a long, b long")
-    links = by_cell(group_cells(components(maybe)).join(docs, "id").select("cell", "id", "text")).applyInArrow(_verified, "a long, b long")
-    found = components(links)
+
+    def links(cells_: DataFrame) -> DataFrame:
+        return by_cell(cells_.join(docs, "id").select("cell", "id", "text")).applyInArrow(_verified, "a long, b long")
+
+    members = storage.stored(in_blocks(components(maybe), block), "groups")
+    found = components(links(first_cells(members)))
+    left = storage.stored(other_cells(members, found, block), "cells")
+    if left.limit(1).count():
+        found = components(found.toDF("a", "b").union(links(left)))
     of_set = sets.join(found, "id", "left").select("set_id", F.coalesce("component", "id").alias("component_id"))
     return profile.drop("sketch").join(of_set, "set_id", "left").select(F.col("id").alias(id_column), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))

@@ -108,6 +108,20 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert got[5].component_id == got[7].component_id == 3 and got[14].component_id == 13
 
 
+def test_near_duplicates_in_blocks_of_any_size(spark):
+    """Made-up texts: a chain in which only neighbours are similar, near copies of one text, and a few that only look close."""
+    words = lambda tag, n: [f"{tag}{i}" for i in range(n)]
+    chain = [words("c", 240)[4 * i : 4 * i + 60] for i in range(40)]
+    copies = [[*words("k", 80), f"end{i}"] for i in range(25)]
+    apart = [[*words("k", 80)[:40], f"x{i}", *words("k", 80)[40:], f"y{i}", f"z{i}"] for i in range(10)]
+    rows = [(i * 37 % 75, " ".join(t)) for i, t in enumerate(chain + copies + apart)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = lambda block: sorted(tuple(r) for r in jaccard_join.near_duplicates(docs, block=block).collect())
+    whole = groups(512)
+    assert len({c for _, _, c in whole}) < 75
+    assert groups(3) == whole and groups(16) == whole
+
+
 def test_signatures_never_miss_a_similar_pair():
     draw = np.random.default_rng(5)
     for size in (1, 4, 5, 9, 30, 150, 700):
