@@ -18,6 +18,7 @@ spanning forest of the links, never all pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -38,6 +39,8 @@ PERCENT = 80
 SIGNATURE_BLOCK = 4096
 GROUP_BLOCK = 512
 SKETCH_BITS = 256
+#: Ratio of sizes within a band; above 5/4, so that similar sets are in the same band or in neighbouring ones.
+SIZE_BAND = 1.26
 
 
 def bands(largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -271,13 +274,18 @@ def first_cells(members: DataFrame) -> DataFrame:
     return members.select("component", "id", F.explode(partners).alias("partner")).select(F.xxhash64("component", "partner").alias("cell"), "id")
 
 
-def other_cells(members: DataFrame, found: DataFrame, block: int) -> DataFrame:
+def other_cells(members: DataFrame, found: DataFrame, sets: DataFrame, block: int) -> DataFrame:
     """(cell, id): every pair of texts of a large group that is not yet connected meets in a cell.
 
-    The largest connected part of a group needs no comparison within itself.
+    Similar sets differ in size by a quarter at most, so a group is first split
+    into overlapping ranges of size; any similar pair shares one of them. The
+    largest connected part of a range needs no comparison within itself.
     The rest is cut into blocks, which meet each other and all blocks of that part.
     """
     parts = members.where("blocks > 1").select("component", "id").join(found.select("id", F.col("component").alias("part")), "id", "left").withColumn("part", F.coalesce("part", "id"))
+    band = F.floor(F.log("n_shingles") / math.log(SIZE_BAND))
+    ranges = parts.join(sets.select("id", "n_shingles"), "id").withColumn("range", F.explode(F.array(band, band - 1)))
+    parts = ranges.select(F.xxhash64("component", "range").alias("component"), "id", "part")
     sizes = parts.groupBy("component", "part").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("component").agg(F.max(F.struct("n", "part")).alias("top"), F.sum("n").alias("all")).where("top.n < all")
     counts = largest.select("component", F.col("top.part").alias("main"), F.ceil(F.col("top.n") / block).alias("inside"), F.ceil((F.col("all") - F.col("top.n")) / block).alias("outside"))
@@ -315,7 +323,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     members = storage.stored(in_blocks(components(maybe), block), "groups")
     found = components(links(first_cells(members)))
-    left = storage.stored(other_cells(members, found, block), "cells")
+    left = storage.stored(other_cells(members, found, sets, block), "cells")
     if left.limit(1).count():
         found = components(found.toDF("a", "b").union(links(left)))
     of_set = sets.join(found, "id", "left").select("set_id", F.coalesce("component", "id").alias("component_id"))
