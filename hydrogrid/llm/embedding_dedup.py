@@ -87,7 +87,7 @@ def _links(threshold: float) -> Callable[[pa.Table], pa.Table]:
         """Link counts of the vectors in each cell, and the smallest vector each is linked with."""
         bucket = bucket.sort_by([("size", "ascending"), ("cell", "ascending"), ("id", "ascending")])
         ids, copies, cell, sizes = (bucket.column(c).to_numpy() for c in ("id", "copies", "cell", "size"))
-        block, other, table = (bucket.column(c).to_numpy() for c in ("block", "other", "table"))
+        block, lower, other, table = (bucket.column(c).to_numpy() for c in ("block", "low", "other", "table"))
         keys = matrix(bucket.column("keys"))
         found = []
         for size in np.unique(sizes).tolist():
@@ -102,7 +102,7 @@ def _links(threshold: float) -> Callable[[pa.Table], pa.Table]:
                     found.append(np.stack([a[use] + at, b[use]]) + x + low)
         a, b = np.concatenate([np.zeros((2, 0), dtype=np.int64), *found], axis=1)
         # A pair counts once: in its first common table, and in the cell of its two blocks.
-        use = ((block[a] != block[b]) | (other[a] == block[a])) & (np.argmax(keys[a] == keys[b], axis=1) == table[a])
+        use = ((block[a] != block[b]) | (lower[a] == other[a])) & (np.argmax(keys[a] == keys[b], axis=1) == table[a])
         a, b = a[use], b[use]
         counts = np.zeros(len(ids), dtype=np.int64)
         np.add.at(counts, a, copies[b])
@@ -114,7 +114,7 @@ def _links(threshold: float) -> Callable[[pa.Table], pa.Table]:
     return compare
 
 
-def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", threshold: float = THRESHOLD) -> DataFrame:
+def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", threshold: float = THRESHOLD, block: int = BLOCK) -> DataFrame:
     """Link vectors with a cosine of ``threshold`` or more.
 
     Returns one row per vector: id, ``n_links`` (other vectors linked with it)
@@ -123,7 +123,8 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     components link with nothing, and vectors of different lengths never link.
     Every pair found is at or above the threshold; a pair exactly at it is
     missed with a chance of MISS, closer pairs far less. Ids must be unique
-    and not null.
+    and not null. Buckets of more than ``block`` vectors are cut into blocks;
+    this doesn't change the result.
     """
     prepare(vectors.sparkSession)
     value = F.col(vector_column)
@@ -137,12 +138,12 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     hashed = storage.stored(items.select("id", "vector").mapInArrow(_buckets(projections, tables), "id long, keys array<long>"), "buckets")
     placed = hashed.select("id", "keys", F.posexplode("keys").alias("table", "key"))
     # Buckets of one vector need no comparing; larger ones are cut into blocks.
-    crowds = placed.groupBy("table", "key").agg(F.count("*").alias("n")).where("n > 1").withColumn("blocks", F.ceil(F.col("n") / BLOCK))
+    crowds = placed.groupBy("table", "key").agg(F.count("*").alias("n")).where("n > 1").withColumn("blocks", F.ceil(F.col("n") / block))
     placed = placed.join(crowds, ["table", "key"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
     partner = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     placed = placed.withColumn("partner", partner).withColumns({"low": F.least("block", "partner"), "other": F.greatest("block", "partner")})
     cells = placed.join(items.select("id", F.size("vector").alias("size"), "vector", "copies"), "id").withColumn("cell", F.xxhash64("table", "key", "low", "other"))
-    dealt = cells.select("id", "keys", "table", "block", "other", "size", "vector", "copies", "cell", F.pmod("cell", F.lit(storage.parts(count * tables, TASK_ROWS))).alias("bucket")).groupBy("bucket")
+    dealt = cells.select("id", "keys", "table", "block", "low", "other", "size", "vector", "copies", "cell", F.pmod("cell", F.lit(storage.parts(count * tables, TASK_ROWS))).alias("bucket")).groupBy("bucket")
     found = storage.stored(dealt.applyInArrow(_links(threshold), "id long, n long, root long"), "vector-links")
     groups = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     of_item = items.join(found.groupBy("id").agg(F.sum("n").alias("n")), "id", "left").join(groups, "id", "left")

@@ -239,6 +239,14 @@ def test_linked_vectors_match_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i for i in range(301, 308))
 
 
+def test_links_are_counted_once_in_blocks_of_any_size(spark):
+    draw = np.random.default_rng(4)
+    rows = [(i, (np.ones(16) + draw.standard_normal(16) * 0.01).tolist()) for i in range(60)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for block in (7, 100):
+        assert {(r.n_links, r.component_id) for r in embedding_dedup.link_vectors(vectors, block=block).collect()} == {(59, 0)}
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
