@@ -20,6 +20,10 @@ MIN_WORDS = 10
 #: Most percent of words inside repeated 5-word windows.
 MAX_REPEATED = 20
 REPEAT_WORDS = 5
+#: Most symbols per hundred words. Columns of single words set apart by bars stay below it.
+MAX_SYMBOLS = 50
+#: Most percent of lines that equal an earlier one.
+MAX_DUP_LINES = 50
 #: A host is rejected when its shrunk failure rate exceeds this.
 MAX_HOST_FAILURES = 0.6
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -64,20 +68,23 @@ def measures(text: Column) -> dict[str, Column]:
         "_words": both,
         "word_chars": F.length(without(text, SPACE)).cast("long"),
         "n_symbols": (F.length(text) - F.length(without(text, "#*$%&|<>"))).cast("long"),
-        "n_dup_lines": let(lines, F.lit(0), lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
+        "_lines": let(lines, F.struct(F.lit(0).alias("n_lines"), F.lit(0).alias("n_dup_lines")), lambda x: F.struct(F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"))),
     }
 
 
 def measure(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """Append the measures and ``base_failed``: too short, or too much of it repeats itself.
+    """Append the measures, ``base_failed`` (too short, or too much of it repeats
+    itself) and ``_failed`` (that, or too many symbols or repeated lines).
 
     ``n_words``; ``word_chars``, code points in words; ``n_symbols``,
     characters of ``#*$%&|<>``; ``n_dup_lines``, lines with a word that equal
     an earlier line; ``n_repeat_words``. Null texts count as empty and fail.
     """
     found = docs.withColumns(measures(F.col(text_column)))
-    found = found.withColumns({c: F.col("_words")[c].cast("long") for c in ("n_words", "n_repeat_words")}).drop("_words")
-    return found.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")))
+    found = found.withColumns({c: F.col("_words")[c].cast("long") for c in ("n_words", "n_repeat_words")} | {"n_dup_lines": F.col("_lines")["n_dup_lines"].cast("long")})
+    found = found.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")))
+    noisy = (100 * F.col("n_symbols") > MAX_SYMBOLS * F.col("n_words")) | (100 * F.col("n_dup_lines") > MAX_DUP_LINES * F.col("_lines")["n_lines"])
+    return found.withColumn("_failed", F.col("base_failed") | noisy).drop("_words", "_lines")
 
 
 def host_rates(measured: DataFrame, host_column: str) -> DataFrame:
@@ -88,7 +95,7 @@ def host_rates(measured: DataFrame, host_column: str) -> DataFrame:
     When hosts differ no more than chance allows, the prior is so strong that
     all hosts get nearly the common rate.
     """
-    hosts = measured.where(F.col(host_column).isNotNull()).groupBy(F.col(host_column).alias("host")).agg(F.count("*").alias("n"), F.sum(F.col("base_failed").cast("long")).alias("failed"))
+    hosts = measured.where(F.col(host_column).isNotNull()).groupBy(F.col(host_column).alias("host")).agg(F.count("*").alias("n"), F.sum(F.col("_failed").cast("long")).alias("failed"))
     total = hosts.agg(F.sum("n").alias("docs"), F.count("*").alias("hosts"), (F.sum("failed") / F.sum("n")).alias("mean"), F.sum(F.col("failed") * F.col("failed") / F.col("n")).alias("squares"))
     # Variance between hosts beyond what binomial counts alone would show.
     between = total.withColumn("spread", F.col("squares") / F.col("docs") - F.col("mean") * F.col("mean") - F.col("mean") * (1 - F.col("mean")) * F.col("hosts") / F.col("docs"))
@@ -101,13 +108,14 @@ def judge(docs: DataFrame, text_column: str = "text", host_column: str = "source
     """Measures, ``base_failed``, the host's ``host_rate``, and ``kept`` for every document.
 
     ``keep`` names the columns of ``docs`` to return (default: all). A
-    document is kept when it passes itself and its host's rate is at most
-    MAX_HOST_FAILURES; documents without a host are judged on their own. The
-    measured table is written once, so that texts are measured once.
+    document is kept when it passes all rules itself, those on symbols and
+    repeated lines included, and its host's rate is at most MAX_HOST_FAILURES;
+    documents without a host are judged on their own. The measured table is
+    written once, so that texts are measured once.
     """
     names = docs.columns if keep is None else keep
-    measured = storage.stored(measure(docs, text_column).select(*names, *MEASURES, "base_failed"), "quality")
+    measured = storage.stored(measure(docs, text_column).select(*names, *MEASURES, "base_failed", "_failed"), "quality")
     # Written first, so that Spark knows its size: few hosts are broadcast, many are joined by shuffle.
     rates = storage.stored(host_rates(measured, host_column).select(F.col("host").alias("_host"), F.col("rate").alias("host_rate")), "hosts")
     out = measured.join(rates, F.col(host_column) == F.col("_host"), "left").drop("_host")
-    return out.withColumn("kept", ~F.col("base_failed") & (F.coalesce("host_rate", F.lit(0.0)) <= MAX_HOST_FAILURES))
+    return out.withColumn("kept", ~F.col("_failed") & (F.coalesce("host_rate", F.lit(0.0)) <= MAX_HOST_FAILURES)).drop("_failed")

@@ -224,6 +224,18 @@ def test_hosts_that_fail_too_often_are_rejected(spark):
     assert kept == {("bad0", False), ("bad1", False), ("good0", True), ("good1", True)}
 
 
+def test_noise_and_repeated_lines_fail(spark):
+    """Made-up noise: symbols behind every word, and short lines that return between others. A table with bars stays."""
+    noise = [re.sub(" ", "### ", _words(40, i)) for i in range(30)]
+    lines = ["\n".join(f"{w}\nshare\nreply" for w in re.findall(r"\S+ \S+ \S+", _words(60, i))) for i in range(30)]
+    tables = [_words(40, i).replace(" ", " | ") for i in range(30)]
+    rows = [(t, source) for source, texts in (("noise", noise), ("lines", lines), ("tables", tables)) for t in texts]
+    rows += [(_words(40, i), source) for i, source in enumerate(["noise", "lines", "tables"])]
+    got = quality_rules.judge(spark.createDataFrame(rows, "text string, source string")).collect()
+    assert not any(r.base_failed for r in got)
+    assert {(r.source, r.kept, r.host_rate > 0.6) for r in got} == {("noise", False, True), ("lines", False, True), ("tables", True, False)}
+
+
 def test_linked_vectors_match_all_pairs(spark):
     draw = np.random.default_rng(2)
     centres = draw.standard_normal((40, 16))
