@@ -33,12 +33,20 @@ BLOCKS = frozenset(
 #: Elements whose text is never part of an article.
 SKIPPED = frozenset("aside button canvas datalist dialog footer form head iframe input label math menu nav noframes noscript object script select style svg template textarea title".split())
 SKIPPED_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
-#: Words in a class or id that mark such elements.
+#: Names that mark such elements, as a whole class or id or with words of NAME_FILLERS: "site-footer", but not "no-sidebar".
 SKIPPED_NAMES = frozenset(
     "ad ads adsense advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr masthead menu modal"
     " nav navbar navigation newsletter notice overlay popup promo promoted promotion recommended related replies respond share sharing sidebar signup"
     " skip social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+NAME_FILLERS = frozenset(
+    "area article articles bar block body bottom box buttons container entry form global header inner item items link links list main page post posts primary"
+    " secondary section site slot text title top trail unit wrap wrapper".split()
+)
+#: Elements whose id can name a part of the page; those of headings, terms and spans are often made from their text.
+NAMED_BY_ID = frozenset("div ol section table ul".split())
+#: Whether text is skipped: no, because of a class or id, or because of what the element is.
+SHOWN, BY_NAME, BY_KIND = 0, 1, 2
 #: A new element of the first kind ends an open one of the second.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
 #: Elements that a paragraph or list item can't reach out of.
@@ -50,13 +58,20 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SIGMA = 1.0
 
 
+def names_skipped_part(name: str) -> bool:
+    """Whether a class or id names a part that is skipped, and nothing else."""
+    words = {w.lower() for w in _WORD.findall(name)}
+    return bool(words & SKIPPED_NAMES) and words <= SKIPPED_NAMES | NAME_FILLERS
+
+
 class _Page(HTMLParser):
     """Collects blocks: (text, tags inside and before it, enclosing containers)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # tag, whether its text is skipped, number of the container or -1
+        self.open: list[tuple[str, int, int]] = []  # tag, whether its text is skipped, number of the container or -1
         self.kinds: list[str] = ["body"]
+        self.doubtful: set[int] = set()  # articles in parts that their name marks as skipped
         self.text: list[str] = []
         self.tags = 0
         self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
@@ -69,19 +84,19 @@ class _Page(HTMLParser):
                 self.tags = 0
             self.text = []
 
-    def skipped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def skipped(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
         if tag in SKIPPED:
-            return True
+            return BY_KIND
         within = [t for t, _, _ in self.open]
         if tag == "header":
-            return "article" not in within
+            return SHOWN if "article" in within else BY_KIND
         if tag in {"html", "body", "main", "article"}:
-            return False
+            return SHOWN
         given = dict(attrs)
         if (given.get("role") or "").lower() in SKIPPED_ROLES or "hidden" in given:
-            return True
-        names = f"{given.get('class') or ''} {given.get('id') or ''}"
-        return names != " " and any(w.lower() in SKIPPED_NAMES for w in _WORD.findall(names))
+            return BY_KIND
+        names = (given.get("class") or "").split() + ([given.get("id") or ""] if tag in NAMED_BY_ID else [])
+        return BY_NAME if any(names_skipped_part(n) for n in names) else SHOWN
 
     def close_to(self, depth: int) -> None:
         del self.open[depth:]
@@ -104,11 +119,15 @@ class _Page(HTMLParser):
                 break
             if self.open[depth][0] in BOUNDARIES:
                 break
-        skip = bool(self.open and self.open[-1][1]) or self.skipped(tag, attrs)
+        inherited = self.open[-1][1] if self.open else SHOWN
+        ended = inherited == BY_NAME and tag in {"article", "main"}
+        skip = max(SHOWN if ended else inherited, self.skipped(tag, attrs))
         number = -1
         if tag in CONTAINERS:
             number = len(self.kinds)
             self.kinds.append(tag)
+            if ended and tag == "article":
+                self.doubtful.add(number)
         self.open.append((tag, skip, number))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -138,6 +157,20 @@ def dense(lengths: np.ndarray, tags: np.ndarray, sigma: float = SIGMA) -> np.nda
     return smooth >= 0.5 * ratio.std()
 
 
+def without_doubtful(page: _Page) -> list[tuple[str, int, tuple[int, ...]]]:
+    """The blocks of a page, without comments and teasers marked up as articles.
+
+    An article in a part named like a sidebar or comments counts only when one
+    such article is longer than all text outside of them.
+    """
+    sizes: Counter[int] = Counter()
+    for text, _, inside in page.blocks:
+        sizes[next((n for n in inside if n in page.doubtful), -1)] += len(text)
+    if max((size for n, size in sizes.items() if n >= 0), default=0) > sizes[-1]:
+        return page.blocks
+    return [b for b in page.blocks if page.doubtful.isdisjoint(b[2])]
+
+
 def main_text(html: str | None) -> str:
     """The article text of a page, its blocks joined by a blank line."""
     if not html:
@@ -146,12 +179,13 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.flush()
-    if not page.blocks:
+    blocks = without_doubtful(page)
+    if not blocks:
         return ""
-    lengths = np.array([len(t) for t, _, _ in page.blocks])
-    content = dense(lengths, np.array([n for _, n, _ in page.blocks]))
+    lengths = np.array([len(t) for t, _, _ in blocks])
+    content = dense(lengths, np.array([n for _, n, _ in blocks]))
     weight: Counter[int] = Counter()
-    for (_, _, inside), size, use in zip(page.blocks, lengths.tolist(), content.tolist()):
+    for (_, _, inside), size, use in zip(blocks, lengths.tolist(), content.tolist()):
         if use:
             weight.update(dict.fromkeys(inside, size))
     # The article with most content; without one, the innermost container that holds most of it.
@@ -160,7 +194,7 @@ def main_text(html: str | None) -> str:
         region = max(articles, key=lambda n: (weight[n], -n))
     else:
         region = max(n for n in weight if weight[n] >= 0.8 * weight[0])
-    return "\n\n".join(t for t, _, inside in page.blocks if region in inside)
+    return "\n\n".join(t for t, _, inside in blocks if region in inside)
 
 
 def extract_text(pages: DataFrame, html_column: str = "html", text_column: str = "text") -> DataFrame:

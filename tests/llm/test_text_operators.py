@@ -271,6 +271,13 @@ def test_links_are_counted_once_in_blocks_of_any_size(spark):
          "Head&line\n\nFirst boldly put.\n\nSecond line here.\n\none\n\ntwo"),
         ("<div id=content><h2>A</h2><p>Some longer text of a page without an article element.</p></div><div class='cookie-notice'>We use cookies</div>",
          "A\n\nSome longer text of a page without an article element."),
+        ("<div class='content-sidebar-wrap no-sidebar'><article><h2 id='related-work'>Related work</h2><p>What others wrote about it.</p><h2 id=comments>Comments</h2>"
+         "<p>What they said.</p></article><div class='sidebar'><p>side</p></div></div>",
+         "Related work\n\nWhat others wrote about it.\n\nComments\n\nWhat they said."),
+        ("<div class='widget'><article><p>An article in a part with a misleading name.</p></article></div>", "An article in a part with a misleading name."),
+        ("<div id=overlay><main><p>Main text in a layer.</p></main></div>", "Main text in a layer."),
+        ("<main><p>The text that readers comment on.</p><div id='comments'><article><p>First!</p></article><article><p>Second.</p></article></div></main>",
+         "The text that readers comment on."),
     ],
 )
 def test_main_text(page, text):
