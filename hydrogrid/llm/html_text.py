@@ -3,9 +3,10 @@
 A page is read once as a stream of parser events, which makes blocks of text
 (the "lines" of the page). Each block has a text-to-tag ratio; the ratios are
 smoothed with a Gaussian along the page, and blocks above a threshold mark the
-content region. The region grows to the article around it, so that short
-paragraphs and headings there stay, and to nothing outside of it. Menus,
-headers, footers, sidebars, notices, adverts, forms and comments are
+content region. The region grows to the main element or the articles around
+them, or else to the smallest container that holds them all and the title, so
+that short paragraphs and headings there stay, and to nothing outside of it.
+Menus, headers, footers, sidebars, notices, adverts, forms and comments are
 recognised by element, role and class name and never count.
 
 Pages are independent: nothing is shuffled, and a task holds one batch.
@@ -51,7 +52,8 @@ SHOWN, BY_NAME, BY_KIND = 0, 1, 2
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
 #: Elements that a paragraph or list item can't reach out of.
 BOUNDARIES = frozenset("article aside body div footer header main nav ol section table td th ul form blockquote".split())
-CONTAINERS = frozenset("article body div main section td".split())
+#: Elements that blocks name as their surroundings; all but the title can be the content region.
+CONTAINERS = frozenset("article body div h1 main section td".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Standard deviation of the smoothing, in blocks.
@@ -171,6 +173,19 @@ def without_doubtful(page: _Page) -> list[tuple[str, int, tuple[int, ...]]]:
     return [b for b in page.blocks if page.doubtful.isdisjoint(b[2])]
 
 
+def content_regions(kinds: list[str], weight: Counter[int]) -> set[int]:
+    """Numbers of the containers that hold the main text, given the dense text and titles in each.
+
+    That is the main element if it has most, or else all articles. Without
+    either, it is the smallest container that holds all of them.
+    """
+    articles = [n for n in weight if kinds[n] in {"article", "main"}]
+    if not articles:
+        return {max(n for n in weight if weight[n] == weight[0] and kinds[n] != "h1")}
+    first = max(articles, key=lambda n: (weight[n], -n))
+    return {first} if kinds[first] == "main" else set(articles)
+
+
 def main_text(html: str | None) -> str:
     """The article text of a page, its blocks joined by a blank line."""
     if not html:
@@ -186,15 +201,10 @@ def main_text(html: str | None) -> str:
     content = dense(lengths, np.array([n for _, n, _ in blocks]))
     weight: Counter[int] = Counter()
     for (_, _, inside), size, use in zip(blocks, lengths.tolist(), content.tolist()):
-        if use:
+        if use or any(page.kinds[n] == "h1" for n in inside):
             weight.update(dict.fromkeys(inside, size))
-    # The article with most content; without one, the innermost container that holds most of it.
-    articles = [n for n in weight if page.kinds[n] in {"article", "main"}]
-    if articles:
-        region = max(articles, key=lambda n: (weight[n], -n))
-    else:
-        region = max(n for n in weight if weight[n] >= 0.8 * weight[0])
-    return "\n\n".join(t for t, _, inside in blocks if region in inside)
+    regions = content_regions(page.kinds, weight)
+    return "\n\n".join(t for t, _, inside in blocks if not regions.isdisjoint(inside))
 
 
 def extract_text(pages: DataFrame, html_column: str = "html", text_column: str = "text") -> DataFrame:

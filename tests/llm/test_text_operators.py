@@ -278,6 +278,10 @@ def test_links_are_counted_once_in_blocks_of_any_size(spark):
         ("<div id=overlay><main><p>Main text in a layer.</p></main></div>", "Main text in a layer."),
         ("<main><p>The text that readers comment on.</p><div id='comments'><article><p>First!</p></article><article><p>Second.</p></article></div></main>",
          "The text that readers comment on."),
+        (f"<div><h1>Title</h1><p>Intro</p><div><p>{'long body ' * 30}</p></div></div>", f"Title\n\nIntro\n\n{'long body ' * 29}long body"),
+        (f"<h1>News</h1><p>By us</p><div><p>Short one.</p><p>{'long body ' * 90}</p><p>End.</p></div>", f"News\n\nBy us\n\nShort one.\n\n{'long body ' * 89}long body\n\nEnd."),
+        ("<article><p>The first part of the text.</p></article><article><p>The second part of it, which is longer.</p></article>",
+         "The first part of the text.\n\nThe second part of it, which is longer."),
     ],
 )
 def test_main_text(page, text):
