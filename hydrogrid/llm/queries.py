@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrogrid.llm import bpe, embedding_dedup, html_text, jaccard_join, line_dedup, mixing, quality_rules, substring_dedup, suffix_dedup, token_counts
+from hydrogrid.llm import bpe, decontamination, embedding_dedup, html_text, jaccard_join, line_dedup, mixing, quality_rules, substring_dedup, suffix_dedup, token_counts
 from hydrogrid.llm.storage import table
 from hydrogrid.llm.vocabulary import tokenizer_path
 
@@ -74,3 +74,11 @@ def line_dedup_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document without the runs of lines that an earlier one already has."""
     docs = table(spark, base_dir, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_lines(docs).select("doc_id", "n_removed_lines", "text")
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of each document that passages of benchmark items cover, and the items they come from."""
+    found = decontamination.find_leaks(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    items = F.concat_ws(",", F.array_sort(F.col("items").cast("array<string>")))
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"), F.sha2(items.cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
