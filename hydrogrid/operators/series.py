@@ -23,45 +23,92 @@ def capped_running_sum(
     order: Sequence[str],
     cap: float = 100.0,
     out: str = "capped",
+    opening: str | None = None,
 ) -> DataFrame:
-    """Per group in order: ``S[0] = min(b[0], cap)``, ``S[t] = min(S[t-1] + b[t], cap)``.
+    """Per group in order: ``S[t] = min(S[t-1] + b[t], cap)``, from ``S = 0``.
 
     Overflow above the cap is lost for good and there is no floor. The
     recurrence is folded exactly, in order, by Spark's ``aggregate`` over the
     group's rows sorted by ``order``, so results equal a sequential
     computation to the last bit. Groups are series with one row per month,
     so each group is small however large the table; the fold is one shuffle
-    by group and runs in the JVM.
+    by group and runs in the JVM. Longer series are folded in parts by
+    :func:`capped_running_sum_in_parts`.
 
-    A null or NaN value makes its row and every later row of the group null,
-    as a sequential fold would.
+    ``opening`` names a column with the sum that a group continues from, the
+    same on all its rows; it is not returned. A null or NaN value, or a null
+    opening, makes its row and every later row of the group null, as a
+    sequential fold would.
     """
     by, order = list(by), list(order)
-    rest = [c for c in df.columns if c not in by and c not in order]
+    rest = [c for c in df.columns if c not in by and c not in order and c != opening]
     items = F.sort_array(F.collect_list(F.struct(*order, *rest)))
-    grouped = df.groupBy(*by).agg(items.alias("_items"))
-    cap_col = F.lit(float(cap))
+    begin = F.max(_zero()) if opening is None else F.max(opening).cast("double")
+    grouped = df.groupBy(*by).agg(items.alias("_items"), begin.alias("_begin"))
 
     def step(acc, x):
-        b = x[value].cast("double")
-        bad = acc["bad"] | b.isNull() | F.isnan(b)
-        s = (
-            F.when(bad, F.lit(None).cast("double"))
-            .when(F.size(acc["out"]) == 0, F.least(b, cap_col))
-            .otherwise(F.least(acc["s"] + b, cap_col))
-        )
-        return F.struct(s.alias("s"), bad.alias("bad"), F.concat(acc["out"], F.array(s)).alias("out"))
-
-    init = F.struct(
-        F.lit(None).cast("double").alias("s"),
-        F.lit(False).alias("bad"),
-        F.array().cast("array<double>").alias("out"),
-    )
+        s = F.least(acc["s"] + _known(x[value]), F.lit(float(cap)))
+        s = F.when(acc["s"].isNotNull() & _known(x[value]).isNotNull(), s)
+        return F.struct(s.alias("s"), F.concat(acc["out"], F.array(s)).alias("out"))
+
+    init = F.struct(F.col("_begin").alias("s"), F.array().cast("array<double>").alias("out"))
     folded = grouped.select(*by, "_items", F.aggregate("_items", init, step)["out"].alias("_s"))
     zipped = folded.select(*by, F.explode(F.arrays_zip("_items", "_s")).alias("_z"))
     return zipped.select(*by, "_z._items.*", F.col("_z._s").alias(out))
 
 
+def _zero() -> Column:
+    """0.0 of a type that may become null while it is folded."""
+    return F.lit("0").try_cast("double")
+
+
+def _known(value: Column) -> Column:
+    """The value as double, null if it is NaN."""
+    number = value.cast("double")
+    return F.when(~F.isnan(number), number)
+
+
+def capped_running_sum_in_parts(
+    df: DataFrame,
+    value: str,
+    by: Sequence[str],
+    order: Sequence[str],
+    part: Column,
+    cap: float = 100.0,
+    out: str = "capped",
+) -> DataFrame:
+    """:func:`capped_running_sum` for series too long for one task.
+
+    One step of the recurrence maps a sum ``x`` to ``min(x + a, c)``, and two
+    such maps in a row are again one of that form. So each part of a series
+    is folded into its map on its own, the maps (one row per part) give the
+    sum that every part continues from, and the parts are then summed
+    independently. ``part`` must not decrease in ``order``; it decides how
+    many rows meet in one task, such as a year of daily rows. Equal to the
+    sequential fold up to floating-point rounding where parts meet.
+    """
+    by, order = list(by), list(order)
+    rows = df.withColumn("_part", part)
+    values = F.transform(F.sort_array(F.collect_list(F.struct(*order, F.struct(_known(F.col(value)).alias("b")).alias("_v")))), lambda x: x["_v"]["b"])
+    same = F.struct(_zero().alias("a"), F.lit(float("inf")).alias("c"))
+    # A missing value makes the map's shift null, which stays null.
+    whole = F.aggregate(values, same, lambda m, b: F.struct((m["a"] + b).alias("a"), F.least(m["c"] + b, F.lit(float(cap))).alias("c")))
+    maps = rows.groupBy(*by, "_part").agg(whole.alias("_map"))
+
+    def follow(acc, m):
+        after = F.when((acc["s"] + m["_map"]["a"]).isNotNull(), F.least(acc["s"] + m["_map"]["a"], m["_map"]["c"]))
+        return F.struct(after.alias("s"), F.concat(acc["out"], F.array(F.struct(m["_part"].alias("_part"), acc["s"].alias("_opening")))).alias("out"))
+
+    kind = f"array<struct<_part:{rows.schema['_part'].dataType.simpleString()},_opening:double>>"
+    none = F.struct(_zero().alias("s"), F.array().cast(kind).alias("out"))
+    openings = maps.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("_part", "_map"))).alias("_maps"))
+    openings = openings.select(*by, F.explode(F.aggregate("_maps", none, follow)["out"]).alias("_o")).select(*by, "_o.*")
+    keys = [*by, "_part"]
+    match = [F.col(f"r.{k}").eqNullSafe(F.col(f"o.{k}")) for k in keys]
+    opened = rows.alias("r").join(openings.alias("o"), match).select("r.*", "o._opening")
+    return capped_running_sum(opened, value, keys, order, cap, out, opening="_opening").drop("_part")
+
+
 def capped_running_sum_window(
     df: DataFrame,
     value: str,

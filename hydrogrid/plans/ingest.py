@@ -28,7 +28,7 @@ from hydrogrid.operators.grids import combine_granules, flatten_granules, granul
 from hydrogrid.operators.joins import bounded_broadcast, overlapping_by_month
 from hydrogrid.sources import sinks
 from hydrogrid.sources.tables import read_table
-from hydrogrid.streaming.common import read_or_empty
+from hydrogrid.sources.updates import update_partitions
 
 VARIABLES = ("precipitation", "randomError", "Evap_tavg", "Tair_f_tavg")
 LAND = schemas.LAND_PRODUCT
@@ -243,17 +243,17 @@ def merge_granules(rows: DataFrame, path: str) -> None:
 
     A month can hold rows of several granules, and a granule can span months.
     Stored rows of granules outside this run stay; those of its own granules
-    are replaced, so a rerun changes nothing.
+    are replaced, so a rerun changes nothing, and a run that stops at any
+    point loses nothing.
     """
-    spark = rows.sparkSession
-    new = f"{session.scratch_dir(spark, 'ingest')}/new"
-    rows.write.parquet(new)
-    rows = spark.read.schema(rows.schema).parquet(new)
-    stored = read_or_empty(spark, path, rows.schema)
-    others = stored.join(rows.select("year", "month").distinct(), ["year", "month"], "left_semi").join(rows.select("granule_id").distinct(), "granule_id", "left_anti")
-    merged = f"{session.scratch_dir(spark, 'ingest')}/merged"
-    rows.unionByName(others.select(*rows.columns)).write.parquet(merged)
-    sinks.write_partitioned(spark.read.schema(rows.schema).parquet(merged), path)
+    rows = sinks.stored(rows, "ingest")
+
+    def merged(table: DataFrame) -> DataFrame:
+        same_months = table.join(rows.select("year", "month").distinct(), ["year", "month"], "left_semi")
+        others = same_months.join(rows.select("granule_id").distinct(), "granule_id", "left_anti")
+        return rows.unionByName(others)
+
+    update_partitions(rows.sparkSession, path, rows.schema, merged)
 
 
 def ingest_land(

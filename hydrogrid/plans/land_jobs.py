@@ -15,7 +15,7 @@ from hydrogrid.operators.cells import latest_land, one_per_key
 from hydrogrid.operators.joins import bounded_broadcast
 from hydrogrid.sources import sinks
 from hydrogrid.sources.tables import read_table
-from hydrogrid.streaming.common import read_or_empty
+from hydrogrid.sources.updates import update_partitions
 
 KEY = ["lon", "lat", "year", "month"]
 LAND = schemas.LAND_PRODUCT
@@ -71,8 +71,7 @@ def update_latest_land(spark: SparkSession, base_dir: str, path: str) -> None:
     incoming = sinks.stored(land_latest_version(spark, base_dir), "deliveries")
     months = incoming.select(F.col("year").alias("_year"), F.col("month").alias("_month")).distinct()
     same_month = F.col("year").eqNullSafe(F.col("_year")) & F.col("month").eqNullSafe(F.col("_month"))
-    current = read_or_empty(spark, path, incoming.schema).join(months, same_month, "left_semi")
-    sinks.write_partitioned(sinks.stored(upsert_latest_land(current, incoming), "latest_land"), path)
+    update_partitions(spark, path, incoming.schema, lambda current: upsert_latest_land(current.join(months, same_month, "left_semi"), incoming))
 
 
 LAND_LATEST_VERSION_SQL = """

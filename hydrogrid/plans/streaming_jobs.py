@@ -53,7 +53,8 @@ def refresh_water_balance(spark: SparkSession, land_path: str, precip_path: str,
     When a file that was read before has been rewritten or removed, its old
     rows can't be told from others any more, so the table is built anew beside
     the old one. Safe to rerun and to resume after a stop: the files are noted
-    only once their rows are stored.
+    before any of their rows are stored, so the next run knows what a stopped
+    one may have read. Files must not be rewritten while a refresh runs.
     """
     session.prepare(spark)
     now = _table_files(spark, land_path, precip_path)
@@ -62,9 +63,9 @@ def refresh_water_balance(spark: SparkSession, land_path: str, precip_path: str,
     if noted.where(F.col("run") == run).join(now, ["file", "size", "modified"], "left_anti").limit(1).count():
         version += 1
     job = WaterBalanceStream(f"{root}/version-{version}")
+    now.select(F.lit(version).alias("version"), F.lit(run + 1).alias("run"), "file", "size", "modified").write.mode("append").parquet(f"{root}/files")
     patterns = [p.removesuffix("t") + "[t]" if p.endswith(".parquet") else p for p in (land_path, precip_path)]
     job.run_available(spark, *patterns)
-    now.select(F.lit(version).alias("version"), F.lit(run + 1).alias("run"), "file", "size", "modified").write.mode("append").parquet(f"{root}/files")
     return job.table(spark)
 
 

@@ -108,6 +108,7 @@ def water_balance(
     keep_cell_keys: bool = False,
     variables: Sequence[str] | None = None,
     availability: bool = True,
+    opening: DataFrame | None = None,
 ) -> DataFrame:
     """The 36-column processed table from the long land and precipitation tables.
 
@@ -122,6 +123,8 @@ def water_balance(
     all), and without ``availability`` the running balance is left out. The
     fold of the running balance packs a cell's rows together, which hides
     unused columns from Spark, so readers of a few columns should name them.
+    ``opening`` (cx, cy, opening) holds the availability that cells continue
+    from, where the tables begin later than the series; others start at 0.
     """
     passed = [v for v in schemas.PASS_THROUGH_VARIABLES if variables is None or v in variables]
     soil = [(k, c) for k, c in schemas.SOIL_TEMPERATURES if variables is None or c in variables]
@@ -135,8 +138,11 @@ def water_balance(
     ).withColumn("_balance", F.col("_precip") - F.col("_evap"))
     series = staged
     if availability:
+        if opening is not None:
+            staged = staged.join(opening, list(CELL), "left").withColumn("opening", F.coalesce("opening", F.lit(0.0)))
         series = capped_running_sum(
-            staged, "_balance", CELL, ["year", "month"], cap=cap, out="disponibilidade_hidrica"
+            staged, "_balance", CELL, ["year", "month"], cap=cap, out="disponibilidade_hidrica",
+            opening=None if opening is None else "opening",
         )
     out = with_coordinates(series).select(
         *(["cx", "cy"] if keep_cell_keys else []),

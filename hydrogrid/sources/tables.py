@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from hydrogrid import schemas
 
@@ -23,3 +25,28 @@ def read_parquet(spark: SparkSession, *paths: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(*paths)
+
+
+def _missing(error: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in (error.getCondition() or "")
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stored table, or an empty frame of its schema before the first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if not _missing(error):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` was finished."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+    except AnalysisException as error:
+        if not _missing(error):
+            raise
+        return False
+    return True

@@ -15,9 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from hydrogrid.sources import sinks
+from hydrogrid.sources.tables import complete, read_or_empty
 
 
 #: Column that names the batch in copies of rows about to be stored.
@@ -62,20 +62,6 @@ def table_location(base_dir: str, name: str) -> str:
     return f"{base_dir}/{name}.parque[t]"
 
 
-def _missing(error: AnalysisException) -> bool:
-    return "PATH_NOT_FOUND" in (error.getCondition() or "")
-
-
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A stored table, or an empty frame of its schema before the first write."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if not _missing(error):
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def distinct_values(df: DataFrame, cols: Sequence[str]) -> list[tuple]:
     """The distinct values of a few partition columns, such as months or buckets."""
     return [tuple(r) for r in df.select(*cols).distinct().collect()]
@@ -94,17 +80,6 @@ def partition_filter(cols: Sequence[str], values: list[tuple]):
     return key.isin(["|".join(str(x) for x in v) for v in values])
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
-    """Whether a write to ``path`` was finished."""
-    try:
-        spark.read.text(f"{path}/_SUCCESS")
-    except AnalysisException as error:
-        if not _missing(error):
-            raise
-        return False
-    return True
-
-
 def replace_partitions(df: DataFrame, path: str, by: Sequence[str], batch_id: int) -> None:
     """Replace the partitions of ``path`` present in ``df``, for one batch.
 
@@ -117,6 +92,6 @@ def replace_partitions(df: DataFrame, path: str, by: Sequence[str], batch_id: in
     spark = df.sparkSession
     copy = f"{path}-pending/{batch_id % 2}"
     schema = T.StructType([*df.schema.fields, T.StructField(BATCH, T.LongType())])
-    if not (_complete(spark, copy) and spark.read.schema(schema).parquet(copy).where(F.col(BATCH) == batch_id).limit(1).count()):
+    if not (complete(spark, copy) and spark.read.schema(schema).parquet(copy).where(F.col(BATCH) == batch_id).limit(1).count()):
         df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(copy)
     sinks.write_partitioned(spark.read.schema(schema).parquet(copy).drop(BATCH), path, by=by)

@@ -9,9 +9,10 @@ State (under ``root``):
 * ``output``: the 36-column water-balance table, partitioned by year and
   month.
 
-Per micro-batch: merge the batch into the state of the months it holds; rebuild
-the series of every touched cell from state; replace the output from the
-earliest month of the batch onwards, keeping the rows of untouched cells. A
+Per micro-batch: merge the batch into the state of the months it holds; continue
+the series of every touched cell from its stored availability before the
+earliest month of the batch; replace the output from that month onwards,
+keeping the rows of untouched cells. A
 change to one month can change every later month of a cell, but no earlier
 one, so a new month leaves the files of all earlier months as they are.
 
@@ -122,19 +123,27 @@ class WaterBalanceStream:
             batch.unpersist()
 
     def _rebuild(self, spark: SparkSession, cells: DataFrame, since: tuple, batch_id: int) -> None:
-        """Replace the output of ``cells`` from the month ``since`` (year, month) onwards."""
-        land = read_or_empty(spark, self.land_state, schemas.LAND_SURFACE)
-        precip = read_or_empty(spark, self.precip_state, schemas.PRECIP_MONTHLY)
+        """Replace the output of ``cells`` from the month ``since`` (year, month) onwards.
+
+        Earlier months are not folded again: each cell continues from its last
+        stored availability before ``since``.
+        """
+        year, month = since
+        later = (F.col("year") > year) | ((F.col("year") == year) & (F.col("month") >= month))
+        land = read_or_empty(spark, self.land_state, schemas.LAND_SURFACE).where(later)
+        precip = read_or_empty(spark, self.precip_state, schemas.PRECIP_MONTHLY).where(later)
         land = land.withColumns({"cx": hundredths("lon"), "cy": hundredths("lat")}).join(
             cells, ["cx", "cy"], "left_semi"
         ).drop("cx", "cy")
         precip = precip.withColumns(
             {"cx": hundredths(snap("lon")), "cy": hundredths(snap("lat"))}
         ).join(cells, ["cx", "cy"], "left_semi").drop("cx", "cy")
-        year, month = since
-        fresh = water_balance(land, precip, keep_cell_keys=True).where(
-            (F.col("year") > year) | ((F.col("year") == year) & (F.col("month") >= month))
-        ).persist()
+        before = read_or_empty(spark, self.output, schemas.WATER_BALANCE).where(~later)
+        before = before.select(hundredths("lon").alias("cx"), hundredths("lat").alias("cy"), *MONTH, "disponibilidade_hidrica")
+        opening = before.join(cells, ["cx", "cy"], "left_semi").groupBy("cx", "cy").agg(
+            F.max_by("disponibilidade_hidrica", F.struct(*MONTH)).alias("opening")
+        )
+        fresh = water_balance(land, precip, keep_cell_keys=True, opening=opening).persist()
         months = distinct_values(fresh, MONTH)
         if months:
             old = read_or_empty(spark, self.output, schemas.WATER_BALANCE).where(partition_filter(MONTH, months))

@@ -8,7 +8,7 @@ from hydrogrid.plans.water_balance import analysis_input
 
 def test_approx_quantiles_rank_error(spark, sf001):
     got = {(r.year, r.month): r for r in analytics.approx_availability_quantiles(spark, sf001).collect()}
-    values = analysis_input(spark, sf001).select("year", "month", "disponibilidade_hidrica").toPandas()
+    values = analysis_input(spark, sf001, availability=True).select("year", "month", "disponibilidade_hidrica").toPandas()
     for (y, m), g in values.groupby(["year", "month"]):
         v = g.disponibilidade_hidrica.to_numpy()
         n = len(v)

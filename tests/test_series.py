@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from hydrogrid.operators.series import capped_running_sum, capped_running_sum_window, consecutive_runs
+from hydrogrid.operators.series import capped_running_sum, capped_running_sum_in_parts, capped_running_sum_window, consecutive_runs
 
 
 def _run(spark, values, cap=100.0, fn=capped_running_sum):
@@ -63,6 +63,38 @@ def test_window_form_is_close_to_the_fold(spark, values):
         assert math.isclose(g, w, rel_tol=1e-9, abs_tol=1e-9)
 
 
+def _in_parts(df, *args, **kwargs):
+    return capped_running_sum_in_parts(df, *args, part=F.floor(F.col("step") / 7), **kwargs)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.floats(min_value=-300, max_value=300, allow_nan=False), min_size=1, max_size=60))
+def test_parts_of_a_series_agree_with_the_fold(spark, values):
+    assert _run(spark, values, fn=_in_parts) == pytest.approx(_fold(values), rel=1e-9, abs=1e-9)
+
+
+def test_parts_stay_missing_after_a_missing_value(spark):
+    values = [5.0] * 10 + [None] + [5.0] * 20
+    assert _run(spark, values, fn=_in_parts) == [min(5.0 * (i + 1), 100.0) for i in range(10)] + [None] * 21
+
+
+def test_no_task_gathers_a_long_series(spark):
+    """One series of 20,000 steps: each part's fold sees at most 500 of them."""
+    values = [((i * 7919) % 401) - 200.0 for i in range(20000)]
+    df = spark.createDataFrame([(None, i, v) for i, v in enumerate(values)], "cell int, step int, b double")
+    out = capped_running_sum_in_parts(df, "b", ["cell"], ["step"], part=F.floor(F.col("step") / 500), out="s")
+    assert [r.s for r in out.orderBy("step").collect()] == pytest.approx(_fold(values), rel=1e-9, abs=1e-9)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    series = [line for line in plan.splitlines() if "collect_list" in line and "ObjectHashAggregate" in line and "_part" not in line.split("functions=")[0]]
+    assert series and all("_map" in line and "b#" not in line.split("functions=")[1] for line in series)
+
+
+def test_a_sum_continues_from_its_opening(spark):
+    df = spark.createDataFrame([(1, 1, 5.0, 90.0), (1, 2, 30.0, 90.0), (2, 1, 5.0, None)], "cell int, step int, b double, x double")
+    out = capped_running_sum(df, "b", ["cell"], ["step"], out="s", opening="x")
+    assert sorted(map(tuple, out.collect())) == [(1, 1, 5.0, 95.0), (1, 2, 30.0, 100.0), (2, 1, 5.0, None)]
+
+
 def test_window_form_hand_cases(spark):
     assert _run(spark, [150.0, -30.0, 50.0, -120.0], fn=capped_running_sum_window) == pytest.approx([100, 70, 100, -20])
     assert _run(spark, [10.0, None, 5.0], fn=capped_running_sum_window) == [10.0, None, None]

@@ -2,14 +2,17 @@
 
 import os
 import shutil
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from hydrogrid.plans import ingest, streaming_jobs, water_balance
 from hydrogrid.sources import sinks
+from hydrogrid.sources.updates import update_partitions
 from hydrogrid.streaming import common
 from hydrogrid.streaming.granules import GranuleIngestStream
+from hydrogrid.streaming.water_balance import WaterBalanceStream
 
 from .oracle import assert_same_rows
 
@@ -52,6 +55,68 @@ def test_refresh_follows_new_and_rewritten_files(spark, sf0001, tmp_path):
     check()
 
 
+def test_refresh_after_a_stop_forgets_rows_that_are_gone(spark, sf0001, tmp_path, monkeypatch):
+    """A run stops once its rows are merged; then March leaves a file that it had read."""
+    land, precip = str(tmp_path / "land_surface.parquet"), f"{sf0001}/precip_monthly.parquet"
+    rows = spark.read.parquet(f"{sf0001}/land_surface.parquet")
+    rows.coalesce(1).write.parquet(land)
+    root = str(tmp_path / "state")
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(WaterBalanceStream, "table", stop)
+        with pytest.raises(KeyboardInterrupt):
+            streaming_jobs.refresh_water_balance(spark, land, precip, root)
+    rows.where("month <> 3").coalesce(1).write.mode("overwrite").parquet(land)
+    for _ in range(2):
+        got = streaming_jobs.refresh_water_balance(spark, land, precip, root)
+        assert got.where("month = 3").count() == 0
+        want = water_balance.water_balance(spark.read.parquet(land), spark.read.parquet(precip))
+        assert_same_rows(got.toPandas(), want.toPandas(), rtol=1e-6, atol=1e-4, key=CELL)
+
+
+def test_an_update_that_stops_is_completed_by_the_next(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "table")
+    rows = lambda *r: spark.createDataFrame(r, "v int, year int, month int")
+    schema = rows().schema
+    stored = lambda: sorted(tuple(r) for r in spark.read.schema(schema).parquet(path).collect())
+    add = lambda new: lambda table: table.join(new.select("year", "month").distinct(), ["year", "month"], "left_semi").select("v", "year", "month").union(new)
+    update_partitions(spark, path, schema, add(rows((1, 2019, 2), (2, 2019, 3))))
+
+    def stop(*args, **kwargs):
+        shutil.rmtree(os.path.join(path, "year=2019", "month=2"))
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(sinks, "write_partitioned", stop)
+        with pytest.raises(KeyboardInterrupt):
+            update_partitions(spark, path, schema, add(rows((3, 2019, 2))))
+    assert stored() == [(2, 2019, 3)]
+    update_partitions(spark, path, schema, add(rows((4, 2019, 3))))
+    assert stored() == [(1, 2019, 2), (2, 2019, 3), (3, 2019, 2), (4, 2019, 3)]
+
+
+def test_a_land_ingest_that_stops_keeps_stored_months(spark, sf001, tmp_path, monkeypatch):
+    base, out = sf001.replace("sf0.01", "sf0.1"), str(tmp_path / "land")
+    february, march = (date(2019, 2, 1), date(2019, 2, 28)), (date(2019, 3, 1), date(2019, 3, 31))
+    ingest.run_ingest_land(spark, base, out, *february)
+    count = lambda: spark.read.parquet(out).where("year = 2019 and month = 2").count()
+    before = count()
+
+    def stop(*args, **kwargs):
+        shutil.rmtree(os.path.join(out, "year=2019", "month=2"))
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(sinks, "write_partitioned", stop)
+        with pytest.raises(KeyboardInterrupt):
+            ingest.run_ingest_land(spark, base, out, *march)
+    ingest.run_ingest_land(spark, base, out, *march)
+    assert count() == before > 0
+
+
 def test_a_stop_between_removing_and_writing_partitions_loses_nothing(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "state")
     stored = lambda: sorted(tuple(r) for r in spark.read.parquet(path).select("v", "k").collect())
