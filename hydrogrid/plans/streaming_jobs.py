@@ -20,6 +20,7 @@ from hydrogrid.plans.ingest import _flatten_sql
 from hydrogrid.plans.precip_jobs import QUARANTINE_INVALID_EXTRACT_SQL
 from hydrogrid.plans.water_balance import PRECIP_BEST_CTE, WATER_BALANCE_SQL
 from hydrogrid.sources.tables import read_table
+from hydrogrid.streaming.availability import AvailabilityStream
 from hydrogrid.streaming.checks import ExtractChecksStream
 from hydrogrid.streaming.common import read_or_empty, table_location
 from hydrogrid.streaming.granules import GranuleIngestStream
@@ -85,6 +86,20 @@ def stream_water_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     return job.table(spark)
 
 
+def stream_availability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Water availability per cell and month, continued from each cell's stored state."""
+    session.prepare(spark)
+    job = AvailabilityStream(session.scratch_dir(spark, "stream_availability"))
+    job.run_available(spark, table_location(base_dir, "land_surface"), table_location(base_dir, "precip_monthly"))
+    return job.table(spark)
+
+
+STREAM_AVAILABILITY_SQL = f"""
+SELECT lon, lat, year, month, CAST(precipitation AS DOUBLE) AS precipitation, CAST(evapotranspiracao AS DOUBLE) AS evapotranspiracao,
+       CAST(balanco_hidrico AS DOUBLE) AS balanco_hidrico, disponibilidade_hidrica
+FROM ({WATER_BALANCE_SQL})
+"""
+
 WATER_BALANCE_INCREMENTAL_SQL = WATER_BALANCE_SQL
 STREAM_WATER_BALANCE_SQL = WATER_BALANCE_SQL
 

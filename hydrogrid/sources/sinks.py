@@ -11,7 +11,7 @@ from hydrogrid import session
 
 
 @contextmanager
-def _conf(spark: SparkSession, key: str, value: str):
+def setting(spark: SparkSession, key: str, value: str):
     """Set a session option for the duration of one write, then restore it."""
     old = spark.conf.get(key, None)
     spark.conf.set(key, value)
@@ -39,7 +39,7 @@ def write_parquet(df: DataFrame, path: str, millis: bool = False) -> None:
     if not millis:
         writer.parquet(path)
         return
-    with _conf(df.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MILLIS"):
+    with setting(df.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MILLIS"):
         writer.parquet(path)
 
 

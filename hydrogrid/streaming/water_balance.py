@@ -32,6 +32,7 @@ from hydrogrid.functions.coords import STUDY_BOX, hundredths, snap
 from hydrogrid.operators.cells import one_per_key, usable_land
 from hydrogrid.plans.water_balance import water_balance
 from hydrogrid.streaming.common import (
+    MONTH,
     launch,
     distinct_values,
     partition_filter,
@@ -40,9 +41,6 @@ from hydrogrid.streaming.common import (
     table_stream,
 )
 
-MONTH = ["year", "month"]
-
-
 def _land_cells(df: DataFrame):
     return hundredths("lon"), hundredths("lat")
 

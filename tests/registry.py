@@ -77,6 +77,7 @@ WITH_SQL = {
     "slim_export_precip": (ex.slim_export_precip, ex.SLIM_EXPORT_PRECIP_SQL),
     "water_balance_incremental": (sj.water_balance_incremental, sj.WATER_BALANCE_INCREMENTAL_SQL),
     "stream_water_balance": (sj.stream_water_balance, sj.STREAM_WATER_BALANCE_SQL),
+    "stream_availability": (sj.stream_availability, sj.STREAM_AVAILABILITY_SQL),
     "stream_precip_monthly_totals": (sj.stream_precip_monthly_totals, sj.STREAM_PRECIP_MONTHLY_TOTALS_SQL),
     "stream_catalog_upsert": (sj.stream_catalog_upsert, sj.STREAM_CATALOG_UPSERT_SQL),
     "stream_extract_quarantine": (sj.stream_extract_quarantine, sj.STREAM_EXTRACT_QUARANTINE_SQL),
