@@ -7,6 +7,7 @@ from hydrogrid.plans import export as ex
 from hydrogrid.plans import forecasts as fc
 from hydrogrid.plans import ingest as ig
 from hydrogrid.plans import land_jobs as lj
+from hydrogrid.plans import map_tiles as mt
 from hydrogrid.plans import precip_jobs as pj
 from hydrogrid.plans import streaming_jobs as sj
 from hydrogrid.plans import water_balance as wb
@@ -86,5 +87,6 @@ WITH_SQL = {
     "water_budget_closure": (lj.water_budget_closure, lj.WATER_BUDGET_CLOSURE_SQL),
     "delivered_row_accounting": (ac.delivered_row_accounting, ac.DELIVERED_ROW_ACCOUNTING_SQL),
     "raw_file_reconciliation": (ac.raw_file_reconciliation, ac.RAW_FILE_RECONCILIATION_SQL),
+    "balance_map_tiles": (mt.balance_map_tiles, mt.BALANCE_MAP_TILES_SQL),
     "granule_mosaic": (ig.granule_mosaic, ig.GRANULE_MOSAIC_SQL),
 }
