@@ -9,6 +9,7 @@ from hydrogrid import schemas, session
 from hydrogrid.functions.coords import STUDY_BOX, Box, in_box
 from hydrogrid.functions.validity import is_usable
 from hydrogrid.operators.cells import CELL_MONTH, usable_land, usable_precip, with_cell_keys
+from hydrogrid.operators.catalog import request_months
 from hydrogrid.sources.tables import read_table
 
 
@@ -128,3 +129,57 @@ SELECT *, CASE WHEN file_month IS NULL THEN 'bad_name' WHEN rows = 0 THEN 'not_e
                WHEN stray_rows > 0 THEN 'wrong_month' ELSE 'ok' END AS status
 FROM c
 """
+
+
+def source_file_name(day: Column, tile: Column) -> Column:
+    """Name of the raw precipitation file of a month (its first day) and tile."""
+    return F.concat(F.lit("PRECIP.M."), F.date_format(day, "yyyyMMdd"), F.lit("-S000000-E235959."), tile, F.lit(".V07.HDF5"))
+
+
+def expected_files(requests: DataFrame, catalog: DataFrame, extract: DataFrame) -> DataFrame:
+    """The raw precipitation file of every requested month and tile, and whether it is listed and extracted.
+
+    Tiles are those in the file names of the catalog. A month's requests are
+    counted first, so the months, one row of an array, meet each tile once.
+    """
+    wanted = request_months(requests).where(F.col("short_name") == schemas.PRECIP_PRODUCT)
+    months = wanted.groupBy("first_day").agg(F.count("*").alias("requests")).agg(F.collect_list(F.struct("first_day", "requests")).alias("months"))
+    entries = catalog.where(F.col("short_name") == schemas.PRECIP_PRODUCT).select("granule_id", "title")
+    tile = F.regexp_extract("title", r"^PRECIP\.M\.[0-9]{8}-S000000-E235959\.(.+)\.V07\.HDF5$", 1)
+    tiles = entries.select(tile.alias("tile")).where("tile <> ''").distinct()
+    extracted = extract.select("granule_id").distinct().withColumn("extracted", F.lit(True))
+    listed = entries.join(extracted, "granule_id", "left").groupBy("title").agg(F.max(F.coalesce("extracted", F.lit(False))).alias("extracted"))
+    expected = tiles.join(F.broadcast(months), how="cross").select("tile", F.inline("months"))
+    expected = expected.select(F.col("first_day").alias("month"), "tile", source_file_name(F.col("first_day"), F.col("tile")).alias("file_name"), "requests")
+    status = F.when(F.col("extracted").isNull(), "not_listed").when(~F.col("extracted"), "not_extracted").otherwise("ok")
+    return expected.join(listed.withColumnRenamed("title", "file_name"), "file_name", "left").select("month", "tile", "file_name", "requests", status.alias("status"))
+
+
+def expected_file_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw precipitation files that the requested months need, with those not listed or not extracted."""
+    session.prepare(spark)
+    return expected_files(*[read_table(spark, base_dir, t) for t in ("fetch_requests", "granule_catalog", "precip_extract")])
+
+
+EXPECTED_FILE_REPORT_SQL = """
+WITH r AS (
+  SELECT CAST(try_strptime(start_date, '%Y-%m-%d') AS DATE) AS lo, CAST(try_strptime(end_date, '%Y-%m-%d') AS DATE) AS hi
+  FROM fetch_requests WHERE upper(trim(short_name)) = 'PRECIP_M_V7'
+    AND regexp_full_match(start_date, '\\d{4}-\\d{2}-\\d{2}') AND regexp_full_match(end_date, '\\d{4}-\\d{2}-\\d{2}')
+), m AS (
+  SELECT CAST(d AS DATE) AS month, count(*) AS requests
+  FROM r, LATERAL (SELECT unnest(generate_series(date_trunc('month', lo), hi, INTERVAL 1 MONTH)) AS d)
+  WHERE d >= lo GROUP BY 1
+), c AS (
+  SELECT granule_id, title, regexp_extract(title, '^PRECIP\\.M\\.[0-9]{8}-S000000-E235959\\.(.+)\\.V07\\.HDF5$', 1) AS tile
+  FROM granule_catalog WHERE short_name = 'PRECIP_M_V7'
+), e AS (
+  SELECT month, tile, 'PRECIP.M.' || strftime(month, '%Y%m%d') || '-S000000-E235959.' || tile || '.V07.HDF5' AS file_name, requests
+  FROM m, (SELECT DISTINCT tile FROM c WHERE tile <> '')
+)
+SELECT month, tile, file_name, requests,
+       CASE WHEN file_name NOT IN (SELECT title FROM c) THEN 'not_listed'
+            WHEN file_name NOT IN (SELECT title FROM c WHERE granule_id IN (SELECT granule_id FROM precip_extract)) THEN 'not_extracted'
+            ELSE 'ok' END AS status
+FROM e
+"""

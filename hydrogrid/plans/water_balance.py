@@ -126,10 +126,24 @@ def water_balance(
     ``opening`` (cx, cy, opening) holds the availability that cells continue
     from, where the tables begin later than the series; others start at 0.
     """
-    passed = [v for v in schemas.PASS_THROUGH_VARIABLES if variables is None or v in variables]
-    soil = [(k, c) for k, c in schemas.SOIL_TEMPERATURES if variables is None or c in variables]
+    passed, soil = _passed_on(variables)
     fields = ("time", "Evap_tavg", *passed, *(k for k, _ in soil))
     aligned = align_cell_months(_land_rows(land, box, fields), usable_precip(precip, box), fields)
+    return balance_of_aligned(aligned, cap, precipitation_factor, evapotranspiration_factor, keep_cell_keys, variables, availability, opening)
+
+
+def balance_of_aligned(
+    aligned: DataFrame,
+    cap: float = units.AVAILABILITY_CAP,
+    precipitation_factor=units.PRECIPITATION_FACTOR,
+    evapotranspiration_factor=units.EVAPOTRANSPIRATION_FACTOR,
+    keep_cell_keys: bool = False,
+    variables: Sequence[str] | None = None,
+    availability: bool = True,
+    opening: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`water_balance` of products that are already aligned, as by :func:`align_cell_months`."""
+    passed, soil = _passed_on(variables)
     staged = aligned.select(
         *CELL_MONTH,
         "land",
@@ -164,6 +178,12 @@ def water_balance(
     return out
 
 
+def _passed_on(variables: Sequence[str] | None) -> tuple[list[str], list[tuple[str, str]]]:
+    """Land variables of the output, and soil temperatures with their output names."""
+    passed = [v for v in schemas.PASS_THROUGH_VARIABLES if variables is None or v in variables]
+    return passed, [(k, c) for k, c in schemas.SOIL_TEMPERATURES if variables is None or c in variables]
+
+
 def read_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     session.prepare(spark)
     return read_table(spark, base_dir, "land_surface"), read_table(spark, base_dir, "precip_monthly")

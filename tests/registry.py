@@ -9,6 +9,7 @@ from hydrogrid.plans import ingest as ig
 from hydrogrid.plans import land_jobs as lj
 from hydrogrid.plans import map_tiles as mt
 from hydrogrid.plans import precip_jobs as pj
+from hydrogrid.plans import stored_products as sp
 from hydrogrid.plans import streaming_jobs as sj
 from hydrogrid.plans import water_balance as wb
 
@@ -88,5 +89,8 @@ WITH_SQL = {
     "delivered_row_accounting": (ac.delivered_row_accounting, ac.DELIVERED_ROW_ACCOUNTING_SQL),
     "raw_file_reconciliation": (ac.raw_file_reconciliation, ac.RAW_FILE_RECONCILIATION_SQL),
     "balance_map_tiles": (mt.balance_map_tiles, mt.BALANCE_MAP_TILES_SQL),
+    "expected_file_report": (ac.expected_file_report, ac.EXPECTED_FILE_REPORT_SQL),
+    "water_balance_bucketed": (sp.water_balance_bucketed, sp.WATER_BALANCE_BUCKETED_SQL),
+    "land_in_named_boxes": (sp.land_in_named_boxes, sp.LAND_IN_NAMED_BOXES_SQL),
     "granule_mosaic": (ig.granule_mosaic, ig.GRANULE_MOSAIC_SQL),
 }
