@@ -1,5 +1,5 @@
-"""Join helpers: size-checked broadcasts, box membership, month-bucketed
-interval joins."""
+"""Join helpers: size-checked broadcasts, box membership, and interval joins on
+a binary tree over time."""
 
 from __future__ import annotations
 
@@ -57,30 +57,65 @@ def month_buckets(start_ts: Column, end_ts: Column) -> Column:
     ).otherwise(F.array().cast("array<date>"))
 
 
-def overlapping_by_month(
-    left: DataFrame,
-    right: DataFrame,
-    keys: list[str],
-    left_span: tuple[str, str],
-    right_span: tuple[str, str],
-) -> DataFrame:
-    """Interval-overlap join: rows of ``left`` and ``right`` with equal
-    ``keys`` whose closed intervals overlap.
-
-    Both sides are exploded into the calendar months their intervals touch
-    and equi-joined on (keys, month), so no key is compared against every
-    row of its product. A pair overlaps in a run of common months; it is kept
-    only in the month holding the later of the two starts, which makes every
-    pair appear once without a distinct.
+#: Levels of the tree over days; a node at the top covers 4096 days, some eleven years.
+TREE_LEVELS = 12
+#: Days from the year 0 to 1970, so that days count from zero.
+EPOCH_DAY = 719528
+
+
+def _node(level: int, index: Column) -> Column:
+    return index.cast("long") * 32 + level
+
+
+def day_number(time: Column) -> Column:
+    return F.unix_date(time.cast("date")) + EPOCH_DAY
+
+
+def nodes_of_span(first: Column, last: Column) -> Column:
+    """The fewest nodes of a binary tree over days that cover first to last exactly (none if reversed or unknown).
+
+    At most two of each level; only spans beyond eleven years have more, at the top.
+    """
+    nodes, end = [], last + 1
+    bounds = lambda level: (F.shiftright(first + ((1 << level) - 1), level), F.shiftright(end, level))
+    for level in range(TREE_LEVELS):
+        low, high = bounds(level)
+        nodes += [F.when((low < high) & (low % 2 == 1), _node(level, low)), F.when((low < high) & (high % 2 == 1), _node(level, high - 1))]
+    low, high = bounds(TREE_LEVELS)
+    top = F.when(low < high, F.transform(F.sequence(low, F.greatest(low, high - 1)), lambda i: _node(TREE_LEVELS, i))).otherwise(F.array().cast("array<bigint>"))
+    return F.concat(F.array_compact(F.array(*nodes)), top)
+
+
+def nodes_above(day: Column) -> Column:
+    """All nodes that a day lies under."""
+    return F.when(day.isNotNull(), F.array(*[_node(level, F.shiftright(day, level)) for level in range(TREE_LEVELS + 1)])).otherwise(F.array().cast("array<bigint>"))
+
+
+def day_span_keys(start: Column, end: Column) -> Column:
+    """Keys of a span of whole days, from 00:00:00 to 23:59:59; see :func:`interval_keys`."""
+    first = day_number(start)
+    return F.concat(nodes_of_span(first, day_number(end)), F.transform(nodes_above(first), lambda n: -n - 1))
+
+
+def interval_keys(start: Column, end: Column) -> Column:
+    """Keys of any interval: it shares one with a span of whole days exactly when they overlap, and never two.
+
+    Either the interval begins within the span, and then its first day lies
+    under one of the span's nodes; or it began before, and then one of its own
+    nodes covers the span's first day. The second kind of key is negative.
+    """
+    first = day_number(start + F.expr("INTERVAL '0.999999' SECOND"))  # spans end at a full second
+    return F.concat(F.when(start <= end, nodes_above(first)).otherwise(F.array().cast("array<bigint>")), F.transform(nodes_of_span(first + 1, day_number(end)), lambda n: -n - 1))
+
+
+def overlapping(spans: DataFrame, intervals: DataFrame, keys: list[str], span: tuple[str, str], interval: tuple[str, str]) -> DataFrame:
+    """Pairs of rows with equal ``keys`` whose times overlap, each pair once.
+
+    ``spans`` cover whole days, from 00:00:00 to 23:59:59. Both sides become a
+    few nodes of a binary tree over time, however long they are, and are
+    joined on these: an equi-join with many keys. A reversed span overlaps
+    what covers it whole.
     """
-    ls, le = left_span
-    rs, re = right_span
-    # A reversed interval overlaps what spans it whole, so its months count too.
-    lx = left.withColumn("_m", F.explode(month_buckets(F.least(ls, le), F.greatest(ls, le))))
-    rx = right.withColumn("_m", F.explode(month_buckets(F.col(rs), F.col(re))))
-    joined = lx.join(rx, [*keys, "_m"])
-    return joined.where(
-        (F.col(rs) <= F.col(le))
-        & (F.col(re) >= F.col(ls))
-        & (F.col("_m") == F.trunc(F.greatest(F.col(ls), F.col(rs)).cast("date"), "MM"))
-    ).drop("_m")
+    left = spans.withColumn("_key", F.explode(day_span_keys(F.col(span[0]), F.col(span[1]))))
+    right = intervals.withColumn("_key", F.explode(interval_keys(F.col(interval[0]), F.col(interval[1]))))
+    return left.join(right, [*keys, "_key"]).where(F.col(interval[0]) <= F.col(span[1])).drop("_key")

@@ -25,7 +25,7 @@ from hydrogrid.functions.coords import snap_even
 from hydrogrid.functions.timefn import day_end, day_start
 from hydrogrid.operators import catalog as cat
 from hydrogrid.operators.grids import combine_granules, flatten_granules, granule_status, validate_granules
-from hydrogrid.operators.joins import bounded_broadcast, overlapping_by_month
+from hydrogrid.operators.joins import overlapping
 from hydrogrid.sources import sinks
 from hydrogrid.sources.tables import read_table
 from hydrogrid.sources.updates import update_partitions
@@ -224,7 +224,7 @@ def ingest_land_rows(
     catalog: DataFrame, dense: DataFrame, start: date, end: date
 ) -> tuple[DataFrame, IngestReport]:
     entries = cat.search(catalog, LAND, start, end)
-    usable = bounded_broadcast(entries.where(F.col("link").isNotNull()).select("granule_id"))
+    usable = entries.where(F.col("link").isNotNull()).select("granule_id")
     staged = dense.join(usable, "granule_id", "left_semi")
     flat = flatten_granules(staged, ["Evap_tavg", "Tair_f_tavg"])
     rows = _long_rows(flat, ["Evap_tavg", "Tair_f_tavg"])
@@ -328,7 +328,7 @@ def chosen_precip_granules(requests: DataFrame, catalog: DataFrame, dense: DataF
         .join(staged_ids, "granule_id", "left_semi")
         .select("granule_id", "short_name", "pos", "time_start", "time_end")
     )
-    matches = overlapping_by_month(months, entries, ["short_name"], ("_lo", "_hi"), ("time_start", "time_end"))
+    matches = overlapping(months, entries, ["short_name"], ("_lo", "_hi"), ("time_start", "time_end"))
     best = matches.groupBy("first_day").agg(
         F.min_by("granule_id", F.struct("pos", "granule_id")).alias("granule_id")
     )
@@ -340,7 +340,7 @@ def ingest_precipitation_rows(
 ) -> tuple[DataFrame, IngestReport]:
     chosen = chosen_precip_granules(requests, catalog, dense)
     ids = chosen.where(F.col("granule_id").isNotNull()).select("granule_id").distinct()
-    staged = dense.join(bounded_broadcast(ids), "granule_id", "left_semi")
+    staged = dense.join(ids, "granule_id", "left_semi")
     rows = _long_rows(flatten_granules(staged, ["precipitation"]), ["precipitation"])
     missing = chosen.where(F.col("granule_id").isNull()).select("first_day")
     return rows, IngestReport(missing_months=missing)
