@@ -15,8 +15,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from hydrogrid.plans import catalog_jobs, export, ingest, land_jobs, precip_jobs, streaming_jobs, water_balance
+from hydrogrid.plans import catalog_jobs, export, ingest, land_jobs, map_tiles, precip_jobs, streaming_jobs, water_balance
 from hydrogrid.sources import sinks
+from hydrogrid.sources.catalog_feed import load_responses
 
 
 def _date(s: str) -> dt.date:
@@ -50,11 +51,17 @@ def _parser() -> argparse.ArgumentParser:
     add("check-extract", "validated extracted rows and quarantined values")
     add("latest-land", "current land table, one latest delivery per cell-month")
     add("update-latest-land", "merge new deliveries into the current land table")
+    add("balance-tiles", "monthly sums of the water balance on map tiles of every size")
+    sp = add("granule-mosaic", "staged granules of one or more folders as one grid dataset")
+    sp.add_argument("--more-tables", nargs="*", default=[], help="further folders with staged granules")
+    sp = sub.add_parser("load-responses", help="entries of catalog search responses, one row each")
+    sp.add_argument("--responses", required=True, help="Parquet table of responses (short_name, month, page, response)")
+    sp.add_argument("--out", required=True, help="output folder")
     return p
 
 
 def run(args: argparse.Namespace, spark: SparkSession) -> None:
-    t, out = args.tables, getattr(args, "out", None)
+    t, out = getattr(args, "tables", None), getattr(args, "out", None)
     if args.job == "water-balance":
         water_balance.write_water_balance(water_balance.water_balance_table(spark, t), out)
     elif args.job == "refresh-water-balance":
@@ -88,6 +95,12 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         sinks.write_partitioned(land_jobs.land_latest_version(spark, t), out, replace_all=True)
     elif args.job == "update-latest-land":
         land_jobs.update_latest_land(spark, t, out)
+    elif args.job == "balance-tiles":
+        map_tiles.write_balance_tiles(water_balance.analysis_input(spark, t, availability=True), out)
+    elif args.job == "granule-mosaic":
+        ingest.run_granule_mosaic(spark, [t, *args.more_tables], f"{out}/mosaic", f"{out}/rejected")
+    elif args.job == "load-responses":
+        load_responses(spark.read.parquet(args.responses), f"{out}/entries", f"{out}/failed")
 
 
 # Session settings for jobs started from the command line. Adaptive

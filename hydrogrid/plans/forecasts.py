@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hydrogrid.functions.validity import is_usable
 from hydrogrid.plans.water_balance import analysis_input, over_water_balance
+from hydrogrid.sources.sinks import stored
 
 CELL = ["lon", "lat"]
 
@@ -37,6 +38,8 @@ def forecast_balance(rows: DataFrame, year: int) -> DataFrame:
     """
     history = rows.where(F.col("year") < year).select(*CELL, "month", F.col("balanco_hidrico").alias("y")).where(is_usable("y"))
     per_month = history.groupBy(*CELL, "month").agg(F.count("y").alias("n"), F.avg("y").alias("mean"), F.coalesce(F.var_samp("y"), F.lit(0.0)).alias("var"))
+    # Read several times below.
+    per_month = stored(per_month, "monthly_means")
     # At most twelve rows.
     season = F.broadcast(per_month.groupBy("month").agg((F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("season")))
     departures = per_month.join(season, "month").withColumn("mean", F.col("mean") - F.col("season"))

@@ -98,8 +98,9 @@ def balance_by_zone(wb: DataFrame, zones: DataFrame) -> DataFrame:
 def water_balance_by_zone(spark: SparkSession, base_dir: str, zones_path: str | None = None) -> DataFrame:
     """Monthly water balance and availability per climate zone. The zones used
     are stored, one row per cell, at ``zones_path`` or in the shared scratch folder."""
-    zones = stored(kmeans_climate_zones(spark, base_dir), "climate_zones", zones_path)
-    return balance_by_zone(analysis_input(spark, base_dir, availability=True), zones)
+    wb = stored(analysis_input(spark, base_dir, availability=True), "zone_balance")
+    zones = stored(kmeans_climate_zones(spark, base_dir, wb=wb), "climate_zones", zones_path)
+    return balance_by_zone(wb, zones)
 
 
 # Features for evapotranspiration: land variables other than the target and

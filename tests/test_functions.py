@@ -74,7 +74,7 @@ def _body(*hrefs):
 )
 def test_links(spark, body, link, cls):
     df = spark.createDataFrame([(body,)], "body string")
-    r = df.select(first_https_link("body").alias("l"), link_class("body").alias("c")).first()
+    r = df.select(first_https_link("body").alias("l"), link_class(F.try_parse_json("body")).alias("c")).first()
     assert (r.l, r.c) == (link, cls)
 
 

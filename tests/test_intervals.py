@@ -45,3 +45,12 @@ def test_a_request_for_everything_builds_few_pairs(spark):
     assert 2000 <= (pairs.request_id == 1).sum() < 5000 and (pairs.request_id == 2).sum() == 24
     first = {r.granule_id for r in entry.orderBy("pos").limit(2000).collect()}
     assert first <= set(pairs[pairs.request_id == 1].granule_id)
+
+
+def test_link_jobs_read_parsed_entries(spark, sf0001):
+    """Bodies are stored as VARIANT; plans that read links from there parse no JSON."""
+    entries = catalog_jobs.store_catalog(spark, sf0001)
+    assert dict(entries.dtypes)["entry"] == "variant" and "body" not in entries.columns
+    for job in (catalog_jobs.catalog_link_audit, catalog_jobs.granule_manifest, catalog_jobs.request_granules):
+        plan = job(spark, sf0001, entries)._jdf.queryExecution().optimizedPlan().toString()
+        assert "parse_json" not in plan and "from_json" not in plan and "get_json" not in plan
