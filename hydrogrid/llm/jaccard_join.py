@@ -2,13 +2,15 @@
 
 Candidates come from PartEnum signatures. Sets are grouped in bands of similar
 size. A band allows two similar sets at most k differing shingles; the domain
-of shingles is cut into more than k partitions, so two similar sets agree on
-all shingles of at least one partition, and the content of a partition is a
-signature that both share. No similar pair is missed.
+of shingles is cut into more than k / 2 partitions, so in at least one of them
+two similar sets differ by one shingle or none. Each partition is cut again,
+into three parts. That one shingle lies in a single part, so the sets agree on
+the other two: every pair of parts is a signature. No similar pair is missed.
 
 Equal sets are one item from the start. Sets that share a signature are
-compared by size and by a 256-bit parity sketch, which can only rule out pairs
-that are too different; what remains linked forms candidate groups. Within
+compared by size and by a parity sketch of at least two bits a shingle, which
+can only rule out pairs that are too different; what remains linked forms
+candidate groups. Within
 these the shingles themselves are compared. Groups above a fixed size are cut
 into blocks. Each block is first compared with one of them, which links most of
 a group; after that only texts that are not yet connected are compared, so a
@@ -38,7 +40,12 @@ PERCENT = 80
 #: Sets that share a signature, and sets of one candidate group, compared in one task.
 SIGNATURE_BLOCK = 4096
 GROUP_BLOCK = 512
+#: Bits of sketches compared at once.
+SLICE_BITS = 1 << 28
+#: Fewest bits of a sketch.
 SKETCH_BITS = 256
+#: Parts of a partition; a signature covers all but one.
+PARTS = 3
 #: Ratio of sizes within a band; above 5/4, so that similar sets are in the same band or in neighbouring ones.
 SIZE_BAND = 1.26
 
@@ -56,7 +63,8 @@ def bands(largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     first.append(first[-1] * 5 // 4 + 1)
     sizes = np.array(first, dtype=np.int64)
     allowed = (sizes[1:] - 1) // 4
-    return sizes, allowed, (allowed + 1) * 11 // 10 + (allowed > 0) * 2
+    # A few more than needed, so that those with hardly any shingles can be left out.
+    return sizes, allowed, (allowed // 2 + 1) * 11 // 10 + (allowed > 0) * 2
 
 
 def shingles(texts: list[bytes | None], size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -94,21 +102,30 @@ def set_ids(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return ta.mix(sums(ta.mix(codes), counts) + counts.astype(np.uint64)).view(np.int64)
 
 
-def sketches(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Parity of the number of shingles in each of 256 parts; differing bits bound differing shingles from below."""
+def sketch_bits(counts: np.ndarray) -> np.ndarray:
+    """Bits in the sketches of sets of these sizes: a power of two, at least two for each shingle."""
+    return np.maximum(SKETCH_BITS, 2 << np.ceil(np.log2(np.maximum(counts, 1))).astype(np.int64))
+
+
+def sketches(codes: np.ndarray, counts: np.ndarray) -> list[bytes]:
+    """Parity of the number of shingles at each bit; differing bits bound differing shingles from below."""
+    bits = sketch_bits(counts)
+    ends = np.cumsum(bits)
     owner = np.repeat(np.arange(len(counts)), counts)
-    bits = np.bincount(owner * SKETCH_BITS + (codes & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=len(counts) * SKETCH_BITS)
-    return np.packbits((bits & 1).astype(np.uint8).reshape(-1, SKETCH_BITS), axis=1)
+    at = (ends - bits)[owner] + (codes & (bits[owner] - 1).astype(np.uint64)).astype(np.int64)
+    packed = np.packbits((np.bincount(at, minlength=int(bits.sum())) & 1).astype(np.uint8)).tobytes()
+    return [packed[(e - n) // 8 : e // 8] for e, n in zip(ends.tolist(), bits.tolist())]
 
 
 def signatures(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of non-empty sets, and the index of the set of each.
 
-    A set takes part in its own band and in the one below. Empty partitions
-    are left out where enough others remain: with more than k partitions in
-    use, one that is in use agrees with any similar set.
+    A set takes part in its own band and in the one below. Signatures without
+    a shingle are left out where enough partitions have shingles in two parts
+    or more: at most allowed // 2 partitions differ in two shingles, so one of
+    those partitions agrees with any similar set.
     """
-    first, allowed, parts = bands(int(counts.max(initial=1)))
+    first, allowed, partitions = bands(int(counts.max(initial=1)))
     band = np.searchsorted(first, counts, side="right") - 1
     owner, mixed = np.repeat(np.arange(len(counts)), counts), ta.mix(codes)
     out, owners = [], []
@@ -116,19 +133,23 @@ def signatures(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
         level = band - below
         use = (level >= 0) & (counts > 0)
         level = np.maximum(level, 0)
-        n = np.where(use, parts[level], 0)
+        n = np.where(use, partitions[level], 0)
         base = np.cumsum(n) - n
         mine = use[owner]
-        place = base[owner[mine]] + ((codes[mine] >> np.uint64(16)) % parts[level][owner[mine]].astype(np.uint64)).astype(np.int64)
-        content = np.zeros(int(n.sum()), dtype=np.uint64)
-        np.add.at(content, place, mixed[mine])
-        filled = np.bincount(place, minlength=len(content)) > 0
+        place = base[owner[mine]] + ((codes[mine] >> np.uint64(16)) % partitions[level][owner[mine]].astype(np.uint64)).astype(np.int64)
+        part = place * PARTS + ((codes[mine] >> np.uint64(40)) % np.uint64(PARTS)).astype(np.int64)
+        content = np.zeros(int(n.sum()) * PARTS, dtype=np.uint64)
+        np.add.at(content, part, mixed[mine])
+        filled = (np.bincount(part, minlength=len(content)) > 0).reshape(-1, PARTS)
+        content = content.reshape(-1, PARTS)
         of = np.repeat(np.arange(len(counts)), n)
-        in_use = np.bincount(of[filled], minlength=len(counts))
-        emit = filled | (in_use <= allowed[level])[of]
-        where = (level[of] << 32) + np.arange(len(content)) - base[of]
-        out.append(ta.mix(content + ta.mix(where.astype(np.uint64)))[emit])
-        owners.append(of[emit])
+        strong = np.bincount(of[filled.sum(axis=1) > 1], minlength=len(counts))
+        # All parts but one: what remains of the partition's content, and whether anything does.
+        rest, some = content.sum(axis=1, keepdims=True, dtype=np.uint64) - content, filled.sum(axis=1, keepdims=True) > filled
+        emit = some | (strong <= allowed[level] // 2)[of][:, None]
+        where = ((level[of] << 32) + np.arange(len(of)) - base[of])[:, None] * PARTS + np.arange(PARTS)
+        out.append(ta.mix(rest + ta.mix(where.astype(np.uint64)))[emit])
+        owners.append(np.repeat(of, PARTS).reshape(-1, PARTS)[emit])
     return np.concatenate(out), np.concatenate(owners)
 
 
@@ -137,7 +158,7 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = ta.binary_rows(batch.column(1))
         for s in ta.slices(texts):
             codes, counts = shingles(texts[s])
-            sketch = [x.tobytes() for x in sketches(codes, counts)]
+            sketch = sketches(codes, counts)
             yield pa.record_batch({"id": batch.column(0)[s.start : s.stop], "n_shingles": pa.array(counts, pa.int64()), "set_id": pa.array(set_ids(codes, counts)), "sketch": pa.array(sketch, pa.binary())})
 
 
@@ -192,9 +213,37 @@ def _shared(bucket: pa.Table) -> pa.Table:
     return pa.table({"cell": cell, "set_id": ids[rows]})
 
 
-def may_link(na: np.ndarray, nb: np.ndarray, sa: np.ndarray, sb: np.ndarray) -> np.ndarray:
-    """False where sizes or sketches prove that two sets are not similar."""
-    return (5 * np.minimum(na, nb) >= 4 * np.maximum(na, nb)) & (9 * np.bitwise_count(sa ^ sb).sum(axis=1, dtype=np.int64) <= na + nb)
+class Sketches:
+    """Sketches of sets of any size, compared pair by pair at the width of the smaller set."""
+
+    def __init__(self, sizes: np.ndarray, sketch: list[bytes]) -> None:
+        self.sizes, self.bits = sizes, sketch_bits(sizes)
+        self.rows, self.tables = np.zeros(len(sizes), np.int64), {}
+        for bits in np.unique(self.bits).tolist():
+            mine = np.flatnonzero(self.bits == bits)
+            self.rows[mine] = np.arange(len(mine))
+            self.tables[bits] = np.frombuffer(b"".join(sketch[i] for i in mine.tolist()), np.uint64).reshape(len(mine), -1)
+
+    def _at(self, sets: np.ndarray, bits: int) -> np.ndarray:
+        """Sketches at ``bits``: wider ones, at most twice as wide, have their halves laid over each other."""
+        out, same = np.empty((len(sets), bits // 64), np.uint64), self.bits[sets] == bits
+        out[same] = self.tables[bits][self.rows[sets[same]]]
+        if not same.all():
+            wide = self.tables[2 * bits][self.rows[sets[~same]]]
+            out[~same] = wide[:, : bits // 64] ^ wide[:, bits // 64 :]
+        return out
+
+    def may_link(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """False where sizes or sketches prove that two sets are not similar."""
+        na, nb = self.sizes[a], self.sizes[b]
+        maybe = 5 * np.minimum(na, nb) >= 4 * np.maximum(na, nb)
+        width = np.minimum(self.bits[a], self.bits[b])
+        for bits in np.unique(width[maybe]).tolist():
+            at = np.flatnonzero(maybe & (width == bits))
+            for part in np.split(at, range(SLICE_BITS // bits, len(at), SLICE_BITS // bits)):
+                apart = np.bitwise_count(self._at(a[part], bits) ^ self._at(b[part], bits)).sum(axis=1, dtype=np.int64)
+                maybe[part] = 9 * apart <= na[part] + nb[part]
+        return maybe
 
 
 def _candidates(bucket: pa.Table) -> pa.Table:
@@ -202,9 +251,10 @@ def _candidates(bucket: pa.Table) -> pa.Table:
     cell, ids = bucket.column("cell").to_numpy(), bucket.column("id").to_numpy()
     names, item = np.unique(ids, return_inverse=True)
     n = bucket.column("n_shingles").to_numpy()
-    sketch = np.frombuffer(b"".join(bucket.column("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
     order = np.lexsort((n, cell))
-    cell, item, n, sketch = cell[order], item[order], n[order], sketch[order]
+    cell, item, n = cell[order], item[order], n[order]
+    once = np.unique(ids, return_index=True)[1]
+    sketch = Sketches(bucket.column("n_shingles").to_numpy()[once], bucket.column("sketch").take(pa.array(once)).to_pylist())
     labels = np.arange(len(names))
     left = np.arange(len(cell) - 1)
     step = 1
@@ -215,7 +265,7 @@ def _candidates(bucket: pa.Table) -> pa.Table:
         a, b = left, left + step
         apart = labels[item[a]] != labels[item[b]]
         a, b = a[apart], b[apart]
-        close = may_link(n[a], n[b], sketch[a], sketch[b])
+        close = sketch.may_link(item[a], item[b])
         labels = join_labels(labels, item[a[close]], item[b[close]])
         step += 1
     linked = np.flatnonzero(labels != np.arange(len(names)))
