@@ -24,8 +24,8 @@ REPEAT_WORDS = 5
 MAX_SYMBOLS = 50
 #: Most percent of lines that equal an earlier one.
 MAX_DUP_LINES = 50
-#: A host is rejected when its shrunk failure rate exceeds this.
-MAX_HOST_FAILURES = 0.6
+#: A host is rejected when its failure rate exceeds one half with a certainty of 95 %: this many deviations of the fitted distribution.
+HOST_DEVIATIONS = 1.645
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -93,7 +93,8 @@ def host_rates(measured: DataFrame, host_column: str) -> DataFrame:
     The prior is the beta distribution whose mean and variance match the
     hosts' own rates (method of moments, hosts weighted by their documents).
     When hosts differ no more than chance allows, the prior is so strong that
-    all hosts get nearly the common rate.
+    all hosts get nearly the common rate. Of ``rejected`` hosts, prior and
+    counts together make it nearly certain that most documents fail.
     """
     hosts = measured.where(F.col(host_column).isNotNull()).groupBy(F.col(host_column).alias("host")).agg(F.count("*").alias("n"), F.sum(F.col("_failed").cast("long")).alias("failed"))
     total = hosts.agg(F.sum("n").alias("docs"), F.count("*").alias("hosts"), (F.sum("failed") / F.sum("n")).alias("mean"), F.sum(F.col("failed") * F.col("failed") / F.col("n")).alias("squares"))
@@ -101,21 +102,26 @@ def host_rates(measured: DataFrame, host_column: str) -> DataFrame:
     between = total.withColumn("spread", F.col("squares") / F.col("docs") - F.col("mean") * F.col("mean") - F.col("mean") * (1 - F.col("mean")) * F.col("hosts") / F.col("docs"))
     strength = F.greatest(F.lit(1.0), F.col("mean") * (1 - F.col("mean")) / F.greatest(F.col("spread"), F.lit(1e-6)) - 1)
     prior = between.select(F.col("mean"), strength.alias("strength"))
-    return hosts.join(F.broadcast(prior), how="cross").select("host", "n", "failed", ((F.col("failed") + F.col("mean") * F.col("strength")) / (F.col("n") + F.col("strength"))).alias("rate"))
+    rates = hosts.join(F.broadcast(prior), how="cross").withColumn("rate", (F.col("failed") + F.col("mean") * F.col("strength")) / (F.col("n") + F.col("strength")))
+    deviation = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("n") + F.col("strength") + 1))
+    return rates.select("host", "n", "failed", "rate", (F.col("rate") - HOST_DEVIATIONS * deviation > 0.5).alias("rejected"))
 
 
 def judge(docs: DataFrame, text_column: str = "text", host_column: str = "source", keep: list[str] | None = None) -> DataFrame:
-    """Measures, ``base_failed``, the host's ``host_rate``, and ``kept`` for every document.
-
-    ``keep`` names the columns of ``docs`` to return (default: all). A
-    document is kept when it passes all rules itself, those on symbols and
-    repeated lines included, and its host's rate is at most MAX_HOST_FAILURES;
-    documents without a host are judged on their own. The measured table is
-    written once, so that texts are measured once.
+    """Measures, ``base_failed``, ``failed``, the host's ``host_rate``, and ``kept`` for every document.
+
+    ``keep`` names the columns of ``docs`` to return (default: all, but those
+    whose names the results take). ``failed`` says whether the document breaks
+    any rule, those on symbols and repeated lines included; failures count
+    against its host. ``kept`` is the host's verdict, and false where
+    ``base_failed``; documents without a host have only the latter. The
+    measured table is written once, so that texts are measured once.
     """
-    names = docs.columns if keep is None else keep
-    measured = storage.stored(measure(docs, text_column).select(*names, *MEASURES, "base_failed", "_failed"), "quality")
+    results = [*MEASURES, "base_failed", "failed"]
+    names = [c for c in (docs.columns if keep is None else keep) if c not in (*results, "host_rate", "kept")]
+    measured = measure(docs.withColumns({"_host_of": F.col(host_column)}), text_column).withColumn("failed", F.col("_failed"))
+    measured = storage.stored(measured.select(*names, *results, "_failed", "_host_of"), "quality")
     # Written first, so that Spark knows its size: few hosts are broadcast, many are joined by shuffle.
-    rates = storage.stored(host_rates(measured, host_column).select(F.col("host").alias("_host"), F.col("rate").alias("host_rate")), "hosts")
-    out = measured.join(rates, F.col(host_column) == F.col("_host"), "left").drop("_host")
-    return out.withColumn("kept", ~F.col("_failed") & (F.coalesce("host_rate", F.lit(0.0)) <= MAX_HOST_FAILURES)).drop("_failed")
+    rates = storage.stored(host_rates(measured, "_host_of").select(F.col("host").alias("_host"), F.col("rate").alias("host_rate"), "rejected"), "hosts")
+    out = measured.join(rates, F.col("_host_of") == F.col("_host"), "left")
+    return out.select(*names, *results, "host_rate", (~F.col("base_failed") & ~F.coalesce("rejected", F.lit(False))).alias("kept"))

@@ -224,6 +224,22 @@ def test_hosts_that_fail_too_often_are_rejected(spark):
     assert kept == {("bad0", False), ("bad1", False), ("good0", True), ("good1", True)}
 
 
+def test_host_rates_match_a_plain_calculation(spark):
+    """Hosts of very different sizes and failure rates; some documents have no host."""
+    hosts = {"a": (40, 30), "b": (200, 10), "c": (3, 3), "d": (90, 0), None: (5, 5)}
+    rows = [("short" if i < bad else _words(40, i), h, 1) for h, (n, bad) in hosts.items() for i in range(n)]
+    got = {r.source: r for r in quality_rules.judge(spark.createDataFrame(rows, "text string, source string, n_words int")).where("not base_failed or source is null or source = 'c'").collect()}
+    known = [v for h, v in hosts.items() if h]
+    n, k = sum(v[0] for v in known), sum(v[1] for v in known)
+    mean = k / n
+    spread = sum(b * b / c for c, b in known) / n - mean**2 - mean * (1 - mean) * len(known) / n
+    strength = max(1.0, mean * (1 - mean) / max(spread, 1e-6) - 1)
+    for host, (n, bad) in hosts.items():
+        rate = (bad + mean * strength) / (n + strength) if host else None
+        assert got[host].host_rate == (rate and pytest.approx(rate))
+    assert {h: r.kept for h, r in got.items()} == {"a": False, "b": True, "c": False, "d": True, None: False}
+
+
 def test_noise_and_repeated_lines_fail(spark):
     """Made-up noise: symbols behind every word, and short lines that return between others. A table with bars stays."""
     noise = [re.sub(" ", "### ", _words(40, i)) for i in range(30)]
