@@ -26,7 +26,7 @@ def _rows(docs: DataFrame, *names: str) -> DataFrame:
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules themselves and come from hosts that do."""
-    return quality_rules.judge(_rows(docs, "text", "source"), keep=["source", "row"]).where("kept").select("row.*")
+    return quality_rules.judge(_rows(docs, "text", "source"), keep=["row"]).where("kept and not failed").select("row.*")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
