@@ -198,7 +198,13 @@ def cells(group: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shared(bucket: pa.Table) -> pa.Table:
-    """(cell, set_id) of signatures that two or more sets have."""
+    """(home, cell, set_id) of signatures that two or more sets have.
+
+    Near copies share many signatures. Cells with the same smallest set have
+    the same home, where they are compared together, so that a link between
+    near copies is found in few places. Signatures cut into several cells
+    have a home for each.
+    """
     sent, ids = passages.unpacked(bucket)
     found = np.concatenate(sent)
     order = np.lexsort((ids, found))
@@ -210,7 +216,10 @@ def _shared(bucket: pa.Table) -> pa.Table:
     many = np.concatenate([same, [False]]) | np.concatenate([[False], same])
     found, ids = found[many], ids[many]
     rows, cell = cells(found, SIGNATURE_BLOCK)
-    return pa.table({"cell": cell, "set_id": ids[rows]})
+    new = np.concatenate([np.ones(min(len(found), 1), dtype=bool), found[1:] != found[:-1]])
+    run = np.cumsum(new) - 1
+    home = np.where((np.bincount(run) <= SIGNATURE_BLOCK)[run[rows]], ids[new][run[rows]], cell) if len(rows) else cell
+    return pa.table({"home": home, "cell": cell, "set_id": ids[rows]})
 
 
 class Sketches:
@@ -361,15 +370,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     buckets = storage.parts(total, passages.BUCKET_BYTES)
     profile = storage.stored(docs.mapInArrow(_profile, "id long, n_shingles long, set_id long, sketch binary"), "shingles")
     sets = storage.stored(profile.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "sets")
-    shared = docs.select("id", "text").mapInArrow(_signed(buckets), passages.SENT_SCHEMA).groupBy("bucket").applyInArrow(_shared, "cell long, set_id long")
+    shared = docs.select("id", "text").mapInArrow(_signed(buckets), passages.SENT_SCHEMA).groupBy("bucket").applyInArrow(_shared, "home long, cell long, set_id long")
 
-    def by_cell(cells_: DataFrame) -> DataFrame:
-        return cells_.withColumn("bucket", F.pmod(F.xxhash64("cell"), F.lit(4 * buckets))).groupBy("bucket")
+    def dealt(cells_: DataFrame, by: str = "cell") -> DataFrame:
+        return cells_.withColumn("bucket", F.pmod(F.xxhash64(by), F.lit(4 * buckets))).groupBy("bucket")
 
-    maybe = by_cell(storage.stored(shared, "signatures").join(sets, "set_id").select("cell", "id", "n_shingles", "sketch")).applyInArrow(_candidates, "a long, b long")
+    maybe = dealt(storage.stored(shared, "signatures").join(sets, "set_id").select("home", "cell", "id", "n_shingles", "sketch"), "home").applyInArrow(_candidates, "a long, b long")
 
     def links(cells_: DataFrame) -> DataFrame:
-        return by_cell(cells_.join(docs, "id").select("cell", "id", "text")).applyInArrow(_verified, "a long, b long")
+        return dealt(cells_.join(docs, "id").select("cell", "id", "text")).applyInArrow(_verified, "a long, b long")
 
     members = storage.stored(in_blocks(components(maybe), block), "groups")
     found = components(links(first_cells(members)))
