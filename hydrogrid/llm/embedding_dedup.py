@@ -35,6 +35,8 @@ MISS = 0.005
 #: Unrelated vectors that a bucket may hold on average, and vectors compared in one block.
 CROWD = 64
 BLOCK = 2048
+#: Pairs compared, and linked pairs held, at once.
+PAIRS = 1 << 18
 #: Rows of several cells that one call compares, on average.
 TASK_ROWS = 16384
 
@@ -89,25 +91,36 @@ def _links(threshold: float) -> Callable[[pa.Table], pa.Table]:
         ids, copies, cell, sizes = (bucket.column(c).to_numpy() for c in ("id", "copies", "cell", "size"))
         block, lower, other, table = (bucket.column(c).to_numpy() for c in ("block", "low", "other", "table"))
         keys = matrix(bucket.column("keys"))
-        found = []
+        counts, labels, found = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids)), []
+
+        def add(labels: np.ndarray) -> np.ndarray:
+            """Turn the pairs found so far into counts and labels."""
+            a, b = np.concatenate([np.zeros((2, 0), dtype=np.int64), *found], axis=1)
+            found.clear()
+            # A pair counts once: in its first common table, and in the cell of its two blocks.
+            use = ((block[a] != block[b]) | (lower[a] == other[a])) & (np.argmax(keys[a] == keys[b], axis=1) == table[a])
+            a, b = a[use], b[use]
+            np.add.at(counts, a, copies[b])
+            np.add.at(counts, b, copies[a])
+            return join_labels(labels, a, b)
+
+        held = 0
         for size in np.unique(sizes).tolist():
             low, high = np.searchsorted(sizes, [size, size + 1]).tolist()
             vectors = unit(matrix(bucket.column("vector").slice(low, high - low)))
             edges = np.flatnonzero(np.concatenate([[True], cell[low + 1 : high] != cell[low : high - 1], [True]])).tolist()
             for x, y in zip(edges[:-1], edges[1:]):
                 mine = vectors[x:y]
-                for at in range(0, y - x, BLOCK):
-                    a, b = np.nonzero(mine[at : at + BLOCK] @ mine.T >= threshold)
-                    use = a + at < b
-                    found.append(np.stack([a[use] + at, b[use]]) + x + low)
-        a, b = np.concatenate([np.zeros((2, 0), dtype=np.int64), *found], axis=1)
-        # A pair counts once: in its first common table, and in the cell of its two blocks.
-        use = ((block[a] != block[b]) | (lower[a] == other[a])) & (np.argmax(keys[a] == keys[b], axis=1) == table[a])
-        a, b = a[use], b[use]
-        counts = np.zeros(len(ids), dtype=np.int64)
-        np.add.at(counts, a, copies[b])
-        np.add.at(counts, b, copies[a])
-        labels = join_labels(np.arange(len(ids)), a, b)
+                rows = max(1, PAIRS // (y - x))
+                for at in range(0, y - x, rows):
+                    a, b = np.nonzero(mine[at : at + rows] @ mine[at:].T >= threshold)
+                    use = a < b
+                    found.append(np.stack([a[use], b[use]]) + at + x + low)
+                    # Near copies make very many pairs, so these are never kept for a whole task.
+                    held += found[-1].shape[1]
+                    if held > PAIRS:
+                        labels, held = add(labels), 0
+        labels = add(labels)
         linked = np.flatnonzero(counts)
         return pa.table({"id": ids[linked], "n": counts[linked], "root": ids[labels[linked]]})
 
