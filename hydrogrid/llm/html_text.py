@@ -6,8 +6,12 @@ smoothed with a Gaussian along the page, and blocks above a threshold mark the
 content region. The region grows to the main element or the articles around
 them, or else to the smallest container that holds them all and the title, so
 that short paragraphs and headings there stay, and to nothing outside of it.
-Menus, headers, footers, sidebars, notices, adverts, forms and comments are
-recognised by element, role and class name and never count.
+Within it, blocks of nothing but links and labels stay only if all that follow
+each other are above it: a link between paragraphs does, a list of links does not.
+Menus, site headers, footers, sidebars, notices, adverts and comments are
+recognised by element, role and class name and never count. Where such a name
+or a form can also surround the article itself, the text in and around it
+decides.
 
 Pages are independent: nothing is shuffled, and a task holds one batch.
 """
@@ -17,7 +21,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +38,7 @@ BLOCKS = frozenset(
     " header hr html li main menu nav ol optgroup option p pre section summary table tbody tfoot thead title tr ul".split()
 )
 #: Elements whose text is never part of an article.
-SKIPPED = frozenset("aside button canvas datalist dialog footer form head iframe input label math menu nav noframes noscript object script select style svg template textarea title".split())
+SKIPPED = frozenset("annotation aside button canvas datalist dialog footer head iframe input menu nav noframes noscript object script select style svg template textarea title".split())
 SKIPPED_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
 #: Names that mark such elements, as a whole class or id or with words of NAME_FILLERS: "site-footer", but not "no-sidebar".
 SKIPPED_NAMES = frozenset(
@@ -44,6 +50,8 @@ NAME_FILLERS = frozenset(
     "area article articles bar block body bottom box buttons container entry form global header inner item items link links list main page post posts primary"
     " secondary section site slot text title top trail unit wrap wrapper".split()
 )
+#: Names of parts that readers write; a section named so is never part of the article.
+READERS = frozenset("comment comments disqus replies respond".split())
 #: Elements whose id can name a part of the page; those of headings, terms and spans are often made from their text.
 NAMED_BY_ID = frozenset("div ol section table ul".split())
 #: Whether text is skipped: no, because of a class or id, or because of what the element is.
@@ -66,32 +74,50 @@ def names_skipped_part(name: str) -> bool:
     return bool(words & SKIPPED_NAMES) and words <= SKIPPED_NAMES | NAME_FILLERS
 
 
+@dataclass
+class _Block:
+    text: str
+    tags: int  # tags before and inside it
+    container: int
+    part: int  # innermost doubtful part, 0 for none
+    control: bool  # whether it has no text outside of links and labels
+
+
 class _Page(HTMLParser):
-    """Collects blocks: (text, tags inside and before it, enclosing containers)."""
+    """Collects blocks with their containers and the doubtful parts they lie in.
+
+    Containers and parts are numbered in page order and name their parents, so
+    that sums over deeply nested elements take one pass.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, int]] = []  # tag, whether its text is skipped, number of the container or -1
-        self.kinds: list[str] = ["body"]
-        self.doubtful: set[int] = set()  # articles in parts that their name marks as skipped
+        self.open: list[tuple[str, int, int, int]] = []  # tag, whether its text is skipped, container, doubtful part
+        self.n_open: Counter[str] = Counter()
+        self.kinds, self.parents = ["body"], [0]
+        self.parts, self.part_parents = ["page"], [0]
         self.text: list[str] = []
+        self.plain = False
         self.tags = 0
-        self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
+        self.blocks: list[_Block] = []
+
+    def state(self) -> tuple[int, int, int]:
+        return self.open[-1][1:] if self.open else (SHOWN, 0, 0)
 
     def flush(self) -> None:
         if self.text:
             text = " ".join("".join(self.text).split())
             if text:
-                self.blocks.append((text, self.tags, (0, *(n for _, _, n in self.open if n >= 0))))
+                _, container, part = self.state()
+                self.blocks.append(_Block(text, self.tags, container, part, not self.plain))
                 self.tags = 0
-            self.text = []
+            self.text, self.plain = [], False
 
     def skipped(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
         if tag in SKIPPED:
             return BY_KIND
-        within = [t for t, _, _ in self.open]
         if tag == "header":
-            return SHOWN if "article" in within else BY_KIND
+            return SHOWN if self.n_open["article"] or self.n_open["main"] else BY_KIND
         if tag in {"html", "body", "main", "article"}:
             return SHOWN
         given = dict(attrs)
@@ -101,6 +127,7 @@ class _Page(HTMLParser):
         return BY_NAME if any(names_skipped_part(n) for n in names) else SHOWN
 
     def close_to(self, depth: int) -> None:
+        self.n_open.subtract(tag for tag, *_ in self.open[depth:])
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -115,22 +142,33 @@ class _Page(HTMLParser):
         if tag in VOID:
             return
         ends = CLOSES.get(tag, {"p"} if tag in BLOCKS else frozenset())
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] in ends:
-                self.close_to(depth)
-                break
-            if self.open[depth][0] in BOUNDARIES:
-                break
-        inherited = self.open[-1][1] if self.open else SHOWN
-        ended = inherited == BY_NAME and tag in {"article", "main"}
-        skip = max(SHOWN if ended else inherited, self.skipped(tag, attrs))
-        number = -1
+        if any(self.n_open[t] for t in ends):
+            for depth in range(len(self.open) - 1, -1, -1):
+                if self.open[depth][0] in ends:
+                    self.close_to(depth)
+                    break
+                if self.open[depth][0] in BOUNDARIES:
+                    break
+        inherited, container, part = self.state()
+        skip, doubt = self.skipped(tag, attrs), ""
+        if tag == "form" and inherited == SHOWN:
+            doubt = "form"
+        elif inherited == BY_NAME and tag in {"article", "main"}:
+            inherited, doubt = SHOWN, "article" if tag == "article" else ""
+        elif inherited == SHOWN and skip == BY_NAME and tag == "section" and self.n_open["article"]:
+            named = " ".join(v or "" for k, v in attrs if k in {"class", "id"}).lower()
+            if not {w.lower() for w in _WORD.findall(named)} & READERS:
+                skip, doubt = SHOWN, "section"
+        if doubt:
+            self.parts.append(doubt)
+            self.part_parents.append(part)
+            part = len(self.parts) - 1
         if tag in CONTAINERS:
-            number = len(self.kinds)
             self.kinds.append(tag)
-            if ended and tag == "article":
-                self.doubtful.add(number)
-        self.open.append((tag, skip, number))
+            self.parents.append(container)
+            container = len(self.kinds) - 1
+        self.open.append((tag, max(inherited, skip), container, part))
+        self.n_open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -139,14 +177,16 @@ class _Page(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self.flush()
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] == tag:
-                self.close_to(depth)
-                return
+        if self.n_open[tag]:
+            depth = len(self.open) - 1
+            while self.open[depth][0] != tag:
+                depth -= 1
+            self.close_to(depth)
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][1]):
+        if self.state()[0] == SHOWN:
             self.text.append(data)
+            self.plain |= not (self.n_open["a"] or self.n_open["label"]) and not data.isspace()
 
 
 def dense(lengths: np.ndarray, tags: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
@@ -159,31 +199,64 @@ def dense(lengths: np.ndarray, tags: np.ndarray, sigma: float = SIGMA) -> np.nda
     return smooth >= 0.5 * ratio.std()
 
 
-def without_doubtful(page: _Page) -> list[tuple[str, int, tuple[int, ...]]]:
-    """The blocks of a page, without comments and teasers marked up as articles.
-
-    An article in a part named like a sidebar or comments counts only when one
-    such article is longer than all text outside of them.
-    """
-    sizes: Counter[int] = Counter()
-    for text, _, inside in page.blocks:
-        sizes[next((n for n in inside if n in page.doubtful), -1)] += len(text)
-    if max((size for n, size in sizes.items() if n >= 0), default=0) > sizes[-1]:
-        return page.blocks
-    return [b for b in page.blocks if page.doubtful.isdisjoint(b[2])]
+def summed(values: list[int], parents: list[int]) -> list[int]:
+    """Add to each element's value those of all elements inside it."""
+    for n in range(len(values) - 1, 0, -1):
+        values[parents[n]] += values[n]
+    return values
 
 
-def content_regions(kinds: list[str], weight: Counter[int]) -> set[int]:
-    """Numbers of the containers that hold the main text, given the dense text and titles in each.
+def without_doubtful(page: _Page) -> list[_Block]:
+    """The blocks of a page, without the doubtful parts that aren't part of its article.
 
-    That is the main element if it has most, or else all articles. Without
-    either, it is the smallest container that holds all of them.
+    A form stays when it is wrapped around the page: it holds a title, an
+    article or a main element, or there is no text outside of forms. An
+    article in a part named like a sidebar or comments stays when the page has
+    no other article and less text outside. A section of an article that is
+    named like a list of links stays unless a fourth of its text is links.
+    """
+    n_parts = len(page.parts)
+    if n_parts == 1:
+        return page.blocks
+    size, links, main = [0] * n_parts, [0] * n_parts, [0] * n_parts
+    in_article = [False]
+    for n in range(1, len(page.kinds)):
+        in_article.append(page.kinds[n] in {"article", "main", "h1"} or in_article[page.parents[n]])
+    for b in page.blocks:
+        size[b.part] += len(b.text)
+        links[b.part] += len(b.text) * b.control
+        main[b.part] += in_article[b.container]
+    own_main = main[0]
+    outside = size[0]
+    size, links, main = (summed(v, page.part_parents) for v in (size, links, main))
+    stays = [True]
+    for n in range(1, n_parts):
+        if page.parts[n] == "form":
+            stay = outside == 0 or (main[n] > 0 and own_main == 0)
+        elif page.parts[n] == "article":
+            stay = own_main == 0 and size[n] > outside
+        else:
+            stay = 4 * links[n] < size[n]
+        stays.append(stay and stays[page.part_parents[n]])
+    return [b for b in page.blocks if stays[b.part]]
+
+
+def content_regions(kinds: list[str], parents: list[int], weight: list[int]) -> list[bool]:
+    """Whether each container lies in the main text, given the dense text and titles in each.
+
+    The main text is the main element if it has most, or else all articles.
+    Without either, it is the smallest container that holds all dense text.
     """
-    articles = [n for n in weight if kinds[n] in {"article", "main"}]
-    if not articles:
-        return {max(n for n in weight if weight[n] == weight[0] and kinds[n] != "h1")}
-    first = max(articles, key=lambda n: (weight[n], -n))
-    return {first} if kinds[first] == "main" else set(articles)
+    articles = [n for n, w in enumerate(weight) if w and kinds[n] in {"article", "main"}]
+    if articles:
+        first = max(articles, key=lambda n: (weight[n], -n))
+        regions = {first} if kinds[first] == "main" else set(articles)
+    else:
+        regions = {max(n for n, w in enumerate(weight) if w == weight[0] and kinds[n] != "h1")}
+    inside: list[bool] = []
+    for n, parent in enumerate(parents):
+        inside.append(n in regions or (n > 0 and inside[parent]))
+    return inside
 
 
 def main_text(html: str | None) -> str:
@@ -197,14 +270,21 @@ def main_text(html: str | None) -> str:
     blocks = without_doubtful(page)
     if not blocks:
         return ""
-    lengths = np.array([len(t) for t, _, _ in blocks])
-    content = dense(lengths, np.array([n for _, n, _ in blocks]))
-    weight: Counter[int] = Counter()
-    for (_, _, inside), size, use in zip(blocks, lengths.tolist(), content.tolist()):
-        if use or any(page.kinds[n] == "h1" for n in inside):
-            weight.update(dict.fromkeys(inside, size))
-    regions = content_regions(page.kinds, weight)
-    return "\n\n".join(t for t, _, inside in blocks if not regions.isdisjoint(inside))
+    content = dense(np.array([len(b.text) for b in blocks]), np.array([b.tags for b in blocks])).tolist()
+    titles = [False]
+    for n in range(1, len(page.kinds)):
+        titles.append(page.kinds[n] == "h1" or titles[page.parents[n]])
+    weight = [0] * len(page.kinds)
+    for b, use in zip(blocks, content):
+        if use or titles[b.container]:
+            weight[b.container] += len(b.text)
+    inside = content_regions(page.kinds, page.parents, summed(weight, page.parents))
+    kept: list[str] = []
+    for control, run in groupby(zip(blocks, content), key=lambda pair: pair[0].control):
+        found = list(run)
+        if not control or all(use for _, use in found):
+            kept += [b.text for b, _ in found if inside[b.container]]
+    return "\n\n".join(kept)
 
 
 def extract_text(pages: DataFrame, html_column: str = "html", text_column: str = "text") -> DataFrame:

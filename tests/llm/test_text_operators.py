@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -304,6 +305,43 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
+LINKED_PAGE = (
+    "<article><h1>Title</h1><p>" + "Long text. " * 20 + "</p><p><a>The whole report</a></p><p>" + "More text. " * 20
+    + "</p><ul><li><a>Share</a><li><a>Print</a><li><a>Mail</a><li><a>Save</a></ul></article>"
+)
+
+
+def test_text_ratio_decides_on_blocks_of_links(monkeypatch):
+    """A link between paragraphs stays and a list of links goes, by their surroundings alone."""
+    text = html_text.main_text(LINKED_PAGE)
+    assert "The whole report" in text and "Share" not in text
+    for all_alike in (True, False):
+        monkeypatch.setattr(html_text, "dense", lambda lengths, tags: np.full(len(lengths), all_alike))
+        assert html_text.main_text(LINKED_PAGE) != text
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<body><form><div id=menu>x</div><table><tr><td>All of an older page.</td></tr></table></form></body>", "All of an older page."),
+        ("<article><p>Short.</p></article><form><p>Sign up for the letter of this site, which comes every week.</p><input></form>", "Short."),
+        ("<main><header><h1>Title</h1></header><p>With <math><mi>x</mi></math> and <label>a label</label> inside.</p></main>", "Title\n\nWith x and a label inside."),
+        ("<article><p>Text.</p><section class=related><h2>Related</h2><p>What others found.</p></section></article>", "Text.\n\nRelated\n\nWhat others found."),
+        ("<article><p>Text.</p><section class=related><h2>More</h2><p><a>Other page</a></p></section><section id=comments><p>Nice text!</p></section></article>", "Text."),
+        ("<article><p>Be.</p></article><div class=comments><article><p>A comment much longer than the text.</p></article></div>", "Be."),
+    ],
+)
+def test_forms_headers_and_sections_of_the_article_stay(page, text):
+    assert html_text.main_text(page) == text
+
+
+@pytest.mark.parametrize("piece", ["<div>x", "<b>x", "</i><p><b>"])
+def test_deep_nesting_takes_linear_time(piece):
+    start = time.process_time()
+    html_text.main_text(piece * 16_000)
+    assert time.process_time() - start < 5
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert substring_dedup.remove_repeated_passages(docs).count() == 0
