@@ -68,12 +68,13 @@ def usable_precip(
     lon: str = "lon",
     lat: str = "lat",
     fill: float | None = None,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """Precipitation rows with a usable value, clipped on the raw coordinates
     and then snapped to the grid (box before rounding, as delivered).
 
-    Returns ``cx, cy, year, month, value, granule_id`` plus any extra columns
-    the caller needs downstream (``year``/``month`` must already exist).
+    Returns ``cx, cy, year, month, value, granule_id`` plus the ``extra``
+    columns (``year``/``month`` must already exist).
     """
     out = precip.where(is_usable(value, fill))
     if box is not None:
@@ -85,6 +86,7 @@ def usable_precip(
         "month",
         F.col(value).alias("value"),
         "granule_id",
+        *extra,
     )
 
 
@@ -119,3 +121,16 @@ AXIS_ALIASES = {
 def rename_axes(df: DataFrame, aliases: dict[str, str] = AXIS_ALIASES) -> DataFrame:
     """Rename alternative axis and layer names to the library's names."""
     return df.withColumnsRenamed({k: v for k, v in aliases.items() if k in df.columns})
+
+
+def best_of_both(land: DataFrame, precip: DataFrame, land_best: dict[str, Column], precip_best: dict[str, Column]) -> DataFrame:
+    """Smallest structs of land and precipitation rows per cell-month, in one aggregation.
+
+    Each entry names a column of the result and gives a struct over the rows
+    of its side; a null struct doesn't take part. Rows are combined before the
+    shuffle, so repeated deliveries of a cell-month never gather in one task.
+    """
+    sides = land.select(*CELL_MONTH, *(v.alias(k) for k, v in land_best.items())).unionByName(
+        precip.select(*CELL_MONTH, *(v.alias(k) for k, v in precip_best.items())), allowMissingColumns=True
+    )
+    return sides.groupBy(*CELL_MONTH).agg(*(F.min(k).alias(k) for k in [*land_best, *precip_best]))

@@ -91,23 +91,36 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
 
 
+def component_labels(one_way: DataFrame) -> DataFrame:
+    """The smallest node that each node of a graph is connected with.
+
+    ``one_way`` has one row ``u, v`` (numbers) per link, in either direction.
+    Components are found by alternating large-star and small-star rounds
+    (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014),
+    which turn every component into a star around its smallest node in a
+    number of rounds logarithmic in its size, whatever its shape. Each round
+    is checkpointed to the shared checkpoint folder to cut lineage; the loop
+    ends when a round changes no edge, which one small aggregate per round
+    shows. Returns ``u, label``; nodes without links are not in it.
+    """
+    session.checkpoint_root(one_way.sparkSession)
+    edges = _both_ways(one_way).checkpoint()
+    before, now = None, _fingerprint(edges)
+    while now != before:
+        edges = _small_star(_large_star(edges)).checkpoint()
+        before, now = now, _fingerprint(edges)
+    return edges.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("label"))
+
+
 def grid_components(df: DataFrame, step: int = 10) -> DataFrame:
     """Connected components of grid cells per (year, month) under 4-adjacency
     (same cx and cy differing by ``step``, or the reverse).
 
     Node ids order cells of a month by (cx, cy), so each component's label is
-    its smallest (lon, then lat) cell. Components are found by alternating
-    large-star and small-star rounds (Kiveris et al., "Connected Components
-    in MapReduce and Beyond", 2014), which turn every component into a star
-    around its smallest node in a number of rounds logarithmic in its size,
-    whatever its shape. Each round is checkpointed to the shared checkpoint
-    folder to cut lineage; the loop ends when a round changes no edge, which
-    one small aggregate per round shows.
+    its smallest (lon, then lat) cell; :func:`component_labels` finds them.
 
     Returns ``cx, cy, year, month, comp_cx, comp_cy, comp_size``.
     """
-    spark = df.sparkSession
-    session.checkpoint_root(spark)
     nodes = df.select("cx", "cy", "year", "month").distinct().withColumn(
         "id", _node_id("year", "month", "cx", "cy")
     )
@@ -122,12 +135,7 @@ def grid_components(df: DataFrame, step: int = 10) -> DataFrame:
     one_way = one_way.unionByName(
         a.join(up, ["year", "month", "cx", "cy"]).select(F.col("id").alias("u"), F.col("nid").alias("v"))
     )
-    edges = _both_ways(one_way).checkpoint()
-    before, now = None, _fingerprint(edges)
-    while now != before:
-        edges = _small_star(_large_star(edges)).checkpoint()
-        before, now = now, _fingerprint(edges)
-    centre = edges.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("label"))
+    centre = component_labels(one_way)
     labels = nodes.select("id").join(centre.withColumnRenamed("u", "id"), "id", "left").select(
         "id", F.coalesce("label", "id").alias("label")
     )

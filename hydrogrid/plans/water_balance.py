@@ -287,14 +287,14 @@ def water_balance_calendar_units(spark: SparkSession, base_dir: str) -> DataFram
     )
 
 
-def extract_precip_rows(extract: DataFrame, box: Box | None = STUDY_BOX) -> DataFrame:
+def extract_precip_rows(extract: DataFrame, box: Box | None = STUDY_BOX, extra: Sequence[str] = ()) -> DataFrame:
     """Usable extracted precipitation (fill values masked), clipped on the raw
     coordinates, snapped, with year and month from the time bound."""
     with_month = extract.withColumns(
         {"year": F.year("time_bnds"), "month": F.month("time_bnds")}
     )
     return usable_precip(
-        with_month, box, value="precipitation", lon="longitude", lat="latitude", fill=-9999.9
+        with_month, box, value="precipitation", lon="longitude", lat="latitude", fill=-9999.9, extra=extra
     )
 
 

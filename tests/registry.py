@@ -3,12 +3,14 @@
 from hydrogrid.plans import accounting as ac
 from hydrogrid.plans import analytics as an
 from hydrogrid.plans import catalog_jobs as cj
+from hydrogrid.plans import droughts as dr
 from hydrogrid.plans import export as ex
 from hydrogrid.plans import forecasts as fc
 from hydrogrid.plans import ingest as ig
 from hydrogrid.plans import land_jobs as lj
 from hydrogrid.plans import map_tiles as mt
 from hydrogrid.plans import precip_jobs as pj
+from hydrogrid.plans import revisions as rv
 from hydrogrid.plans import stored_products as sp
 from hydrogrid.plans import streaming_jobs as sj
 from hydrogrid.plans import water_balance as wb
@@ -92,5 +94,7 @@ WITH_SQL = {
     "expected_file_report": (ac.expected_file_report, ac.EXPECTED_FILE_REPORT_SQL),
     "water_balance_bucketed": (sp.water_balance_bucketed, sp.WATER_BALANCE_BUCKETED_SQL),
     "land_in_named_boxes": (sp.land_in_named_boxes, sp.LAND_IN_NAMED_BOXES_SQL),
+    "drought_events": (dr.drought_events, dr.DROUGHT_EVENTS_SQL),
+    "reprocessing_impact": (rv.reprocessing_impact, rv.REPROCESSING_IMPACT_SQL),
     "granule_mosaic": (ig.granule_mosaic, ig.GRANULE_MOSAIC_SQL),
 }
