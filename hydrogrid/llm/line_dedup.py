@@ -3,11 +3,12 @@
 Lines are hashed by their words. Every shortest run of lines that holds
 ``MIN_WORDS`` words is a window, and the line with the smallest hash in a
 window is a fingerprint (winnowing). Two texts that share a run of that many
-words share its windows, and so at least one fingerprint. Positions of one
-fingerprint are joined, each is extended both ways to runs of enough words, and
-every run that also starts at an earlier place is deleted.
+words share its windows, and so at least one fingerprint. Positions of shared
+fingerprints are joined, the shortest runs around them are compared, and every
+run that also starts at an earlier place is deleted; a longer match goes as the
+overlapping runs that make it up.
 
-A fingerprint carries the hashes of the runs it stands for, so extending needs
+A fingerprint carries the hashes of the runs it stands for, so comparing needs
 no second look at the texts, and a run is compared with all earlier places, not
 only with the first place of its fingerprint. Counts and first places are found
 by partial aggregation before the shuffle; the join of a line that very many
