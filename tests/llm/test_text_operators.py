@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hydrogrid.llm import bpe, embedding_dedup, html_text, jaccard_join, line_dedup, mixing, quality_rules, substring_dedup, suffix_dedup, token_counts
+from hydrogrid.llm import bpe, embedding_dedup, html_text, jaccard_join, line_dedup, mixing, quality_rules, storage, substring_dedup, suffix_dedup, token_counts
 from hydrogrid.llm.graph import components
 from hydrogrid.llm.vocabulary import tokenizer_path
 
@@ -276,6 +276,33 @@ def test_links_are_counted_once_in_blocks_of_any_size(spark):
         assert {(r.n_links, r.component_id) for r in embedding_dedup.link_vectors(vectors, block=block).collect()} == {(59, 0)}
 
 
+@pytest.mark.parametrize("block", [300, 8192])
+def test_few_copies_of_the_vectors_are_sent_at_once(spark, monkeypatch, block):
+    draw = np.random.default_rng(5)
+    rows = [(i, v.tolist()) for i, v in enumerate(draw.standard_normal((3000, 8)))]
+    sent, after, links, stored = spark.sparkContext.accumulator(0), [0], embedding_dedup._links, storage.stored
+
+    def counted(*settings):
+        compare = links(*settings)
+
+        def count(bucket):
+            sent.add(bucket.num_rows)
+            return compare(bucket)
+
+        return count
+
+    def noted(df, name):
+        out = stored(df, name)
+        after.append(sent.value)
+        return out
+
+    monkeypatch.setattr(embedding_dedup, "_links", counted)
+    monkeypatch.setattr(storage, "stored", noted)
+    embedding_dedup.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), block=block)
+    assert 3000 < after[-1]
+    assert max(np.diff(after)) <= 4 * len(rows)
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
