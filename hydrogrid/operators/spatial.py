@@ -5,13 +5,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrogrid import session
 from hydrogrid.sources.sinks import stored
 
 
+#: Rows whose neighbourhoods one task computes, on average.
+TASK_ROWS = 50_000
+
+
 def neighbourhood_stats(
     df: DataFrame, value: str, keys: Sequence[str] = ("year", "month"), radius: int = 10
 ) -> DataFrame:
@@ -19,31 +23,36 @@ def neighbourhood_stats(
     ``keys`` whose cx and cy both differ from its own by at most ``radius``
     (itself included).
 
-    A bucketed self-join: blocks are ``radius`` hundredths wide, so every
-    neighbour lies in one of the 3 x 3 blocks around a row's own block. Each
-    source row is sent to those 9 blocks and joined on (keys, block); the
-    aggregation then groups by keys that include the join keys, so it needs
-    no second shuffle. Both sides read the same stored rows, so ``df`` is
-    computed once.
+    A self-join on square tiles, each four times ``radius`` wide. A row is
+    looked up in its own tile only; as a neighbour it is sent to every tile
+    that its surroundings touch, on a full grid 2.25 on average. The number of
+    partitions follows from the number of rows, so a task needs as much memory
+    for a large table as for a small one. The aggregation groups by keys that
+    include the join keys, so it needs no second shuffle. Both sides read the
+    same stored rows, so ``df`` is computed once.
     """
-    keys = list(keys)
+    keys, width = list(keys), 4 * radius
     df = stored(df.select(*keys, "cx", "cy", value), "neighbourhoods")
-    offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
-    src = (
-        df.select(*keys, F.col("cx").alias("_sx"), F.col("cy").alias("_sy"), F.col(value).alias("_v"))
-        .withColumn("_bx", F.explode(F.transform(offsets, lambda d: F.floor(F.col("_sx") / radius) + d)))
-        .withColumn("_by", F.explode(F.transform(offsets, lambda d: F.floor(F.col("_sy") / radius) + d)))
-    )
+    parts = max(1, -(-df.count() // TASK_ROWS))
+
+    def touched(c: str) -> Column:
+        return F.explode(F.sequence(F.floor((F.col(c) - radius) / width), F.floor((F.col(c) + radius) / width)))
+
+    src = df.select(*keys, F.col("cx").alias("_sx"), F.col("cy").alias("_sy"), F.col(value).alias("_v"))
+    src = src.withColumn("_tx", touched("_sx")).withColumn("_ty", touched("_sy"))
     dst = df.select(*keys, "cx", "cy").withColumns(
-        {"_bx": F.floor(F.col("cx") / radius), "_by": F.floor(F.col("cy") / radius)}
+        {"_tx": F.floor(F.col("cx") / width), "_ty": F.floor(F.col("cy") / width)}
     )
+    tile = [*keys, "_tx", "_ty"]
     near = (F.abs(F.col("_sx") - F.col("cx")) <= radius) & (F.abs(F.col("_sy") - F.col("cy")) <= radius)
+    # These rows take far more room in memory than in files, so neither side is broadcast.
     return (
-        dst.join(src, [*keys, "_bx", "_by"])
+        dst.repartition(parts, *tile)
+        .join(src.repartition(parts, *tile).hint("merge"), tile)
         .where(near)
-        .groupBy(*keys, "_bx", "_by", "cx", "cy")
+        .groupBy(*tile, "cx", "cy")
         .agg(F.count(F.lit(1)).cast("int").alias("neighbours"), F.avg("_v").alias("mean"))
-        .drop("_bx", "_by")
+        .drop("_tx", "_ty")
     )
 
 
